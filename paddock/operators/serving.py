@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.functions import bands, odds
 from paddock.operators import history
@@ -57,7 +58,7 @@ def day_summary(scored: DataFrame) -> DataFrame:
         F.count("model_prob").alias("scored"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _pick_summary(p: pd.Series, implied: pd.Series, edge: pd.Series) -> pd.Series:
     """One explanatory sentence per pick (Python formatting: exact ties to even)."""
     out = []
