@@ -45,6 +45,7 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str],
     deterministic.  Implemented as ``max(struct(order..., rest...))`` grouped
     by the key: a partial aggregate runs before the shuffle.
     """
+    order = [c for c in order if c not in key]
     rest = [c for c in (columns if columns is not None else df.columns)
             if c not in key and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])

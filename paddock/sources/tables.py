@@ -122,3 +122,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """A path a file-stream source accepts for one table.
+
+    A folder of files is used as is.  A table stored as a single file is
+    addressed through a glob that matches exactly that file, because stream
+    sources list folders or globs, not plain files.
+    """
+    return f"{data_dir.rstrip('/')}/{name}[.]parquet"
