@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "paddock", checkpoint_dir: str | None = None) -> SparkSession:
+                  app_name: str = "paddock", checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings every paddock job assumes.
 
     UTC session time (dates derived from instants never depend on the host),
@@ -20,6 +21,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder
     if checkpoint_dir is not None:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory is not None:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
         builder.master(master)
         .appName(app_name)
