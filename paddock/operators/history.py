@@ -54,10 +54,22 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str],
 
 
 def current_rows(market_history: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """The current row per runner, restricted to ``columns`` (plus the core set)."""
+    """The current row per runner, restricted to ``columns`` (plus the core set).
+
+    Copies of one delivery can share ``ingested_at`` and ``source_file`` yet
+    miss different fields.  Among such copies the most complete one wins
+    (most non-NULL fields), then the greatest content in column order, so
+    every job sees the same current row.  That decision needs the whole
+    row, so all columns are read here; jobs that only need a few columns
+    read the landed runner table instead, where pruning applies.
+    """
+    body = [c for c in market_history.columns if c not in KEY and c not in ("ingested_at", "source_file")]
+    filled = sum((F.col(c).isNotNull().cast("int") for c in body), F.lit(0))
+    staged = market_history.withColumn("_filled", filled)
+    kept = latest_per_key(staged, KEY, ["ingested_at", "source_file", "_filled"], body)
     wanted = list(dict.fromkeys([*CORE_COLUMNS, *(columns or market_history.columns)]))
-    wanted = [c for c in wanted if c not in KEY and c not in ("ingested_at", "source_file")]
-    return latest_per_key(market_history, KEY, ["ingested_at", "source_file"], wanted)
+    return kept.select(*KEY, "ingested_at", "source_file",
+                       *[c for c in wanted if c not in KEY and c not in ("ingested_at", "source_file")])
 
 
 def clean_doubles(df: DataFrame) -> DataFrame:

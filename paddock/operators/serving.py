@@ -112,16 +112,17 @@ def value_selections(scored: DataFrame, margin: float = 1.05, top: int | None =
     return rows
 
 
-SELECTION_ORDER = [F.col("event_date").asc(), F.col("edge_margin").desc(),
-                   F.col("win_market_id").asc(), F.col("selection_id").asc()]
+def selection_order() -> list:
+    return [F.col("event_date").asc(), F.col("edge_margin").desc(),
+            F.col("win_market_id").asc(), F.col("selection_id").asc()]
 
 
 def selections(scored: DataFrame, margin: float = 1.05, top: int | None = None,
                limit: int = 5000) -> DataFrame:
     """The first ``limit`` value selections in date then edge order, numbered."""
-    rows = value_selections(scored, margin, top).orderBy(*SELECTION_ORDER).limit(limit)
+    rows = value_selections(scored, margin, top).orderBy(*selection_order()).limit(limit)
     return rows.select(
-        F.row_number().over(Window.orderBy(*SELECTION_ORDER)).cast("int").alias("position"),
+        F.row_number().over(Window.orderBy(*selection_order())).cast("int").alias("position"),
         "event_date", "track", "race_no", "win_market_id", "selection_id", "selection_name",
         "win_odds", "model_prob", "implied_prob", "edge_margin")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,9 +49,14 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for "
-            "checkpoints and staged tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for "
+                "checkpoints and staged tables")
+        # Local mode: driver and executors share this machine, so a fresh
+        # folder in the system temp location is the shared work folder.
+        root = tempfile.mkdtemp(prefix="paddock-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -61,5 +67,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext checkpoint at the shared work root."""
+    root = work_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(work_root(spark))
+        spark.sparkContext.setCheckpointDir(root)
