@@ -14,7 +14,7 @@ rewritten with dynamic partition overwrite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import dates, keys, odds
@@ -28,30 +28,55 @@ COLUMNS = ["runner_id", "win_market_id", "selection_id", "win_result", "win_bsp"
            "ingested_at"]
 
 
+BODY = [c for c in MARKET_HISTORY.fieldNames()
+        if c not in ("win_market_id", "selection_id", "ingested_at", "source_file")]
+
+
 def keyed_rows(rows: DataFrame) -> DataFrame:
-    """Raw delivered rows with runner key, event month and NaN read as NULL."""
+    """Raw delivered rows with runner key, completeness count and a start month.
+
+    The whole raw row is kept so that ties between copies of one delivery
+    are broken exactly as the batch current-row rule does (most complete
+    copy, then content order).
+    """
     race_id = keys.race_key(F.col("win_market_id"))
-    event_date = dates.event_date(F.col("local_meeting_date"), F.col("market_start_time"))
+    start_date = dates.local_date(F.col("market_start_time"))
+    filled = sum((F.col(c).isNotNull().cast("int") for c in BODY), F.lit(0))
     return rows.select(
         keys.runner_key(race_id, F.col("selection_id")).alias("runner_id"), "win_market_id",
-        "selection_id", "win_result", odds.nan_to_null(F.col("win_bsp")).alias("win_bsp"),
-        "source_file", "ingested_at",
-        F.coalesce(dates.month_key(event_date), F.lit("unknown")).alias("event_month"))
+        "selection_id", "ingested_at", "source_file", filled.alias("_filled"), *BODY,
+        F.coalesce(dates.month_key(start_date), F.lit("unknown")).alias("event_month"))
+
+
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table_dir)
+    except Exception:
+        return None
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
-    """Merge one batch of raw rows into the month-partitioned runner table."""
-    rows = keyed_rows(batch)
+    """Merge one batch of raw rows into the month-partitioned runner table.
+
+    A runner keeps the partition it was first stored in (looked up from the
+    key column), and new keys take the earliest month among their copies, so
+    every copy of a key is merged in one partition.
+    """
+    rows = keyed_rows(batch).withColumn(
+        "event_month", F.min("event_month").over(Window.partitionBy(*KEY)))
+    stored = _stored(spark, table_dir)
+    if stored is not None:
+        homes = stored.select(*KEY, F.col("event_month").alias("_home")).distinct()
+        rows = (rows.join(homes, KEY, "left")
+                .withColumn("event_month", F.coalesce("_home", "event_month")).drop("_home"))
     months = [r[0] for r in rows.select("event_month").distinct().collect()]
     if not months:
         return
-    try:
-        stored = spark.read.parquet(table_dir).filter(F.col("event_month").isin(months))
-        both = stored.select(*rows.columns).unionByName(rows)
-    except Exception:
-        both = rows
-    merged = latest_per_key(both, KEY + ["event_month"], ORDER,
-                            [c for c in rows.columns]).select(*rows.columns)
+    both = rows
+    if stored is not None:
+        both = stored.filter(F.col("event_month").isin(months)).select(*rows.columns).unionByName(rows)
+    merged = latest_per_key(both, KEY + ["event_month"], ORDER + ["_filled"],
+                            ["win_market_id", "selection_id", *BODY]).select(*rows.columns)
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -73,4 +98,5 @@ def start_append_stream(spark: SparkSession, source: str, table_dir: str, checkp
 
 
 def read_runner_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*COLUMNS)
+    t = spark.read.parquet(table_dir)
+    return t.withColumn("win_bsp", odds.nan_to_null(F.col("win_bsp"))).select(*COLUMNS)
