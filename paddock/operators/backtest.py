@@ -25,7 +25,7 @@ from paddock.operators.scores import latest_scores
 # Runner columns a strategy filter may name; other filter keys are ignored.
 FILTER_COLUMNS = ["track", "state_code", "racing_type", "race_type", "distance"]
 
-# Strategies inlined into one generator expression; larger grids are chunked.
+# Ranking groups inlined into one generator expression; larger grids are chunked.
 STRATEGY_CHUNK = 512
 # Largest grid accepted: the grid is configuration read on the driver.
 MAX_STRATEGIES = 100_000
@@ -108,15 +108,29 @@ def scored_runners(market_history: DataFrame, runner_scores: DataFrame,
                     odds.won_flag(F.col("win_result")).alias("won_flag"), "model_prob"))
 
 
-def require_values(df: DataFrame, columns: list[str]) -> None:
-    """Fail when a column holds no value at all.
+def require_values(df: DataFrame, checks: dict[str, DataFrame]) -> DataFrame:
+    """``df`` that fails when it is read and a checked input holds no value.
 
-    Each probe stops at the first non-NULL row, so on healthy data it reads a
-    single split rather than the table.
+    ``checks`` maps a label to a one-column DataFrame; when that column has
+    no non-NULL value the query raises.  Each check is a scalar subquery over
+    the raw input (a scan and a partial count, no shuffle) evaluated inside
+    the same query instead of as extra jobs.
     """
-    for c in columns:
-        if df.filter(F.col(c).isNotNull()).limit(1).count() == 0:
-            raise ValueError(f"every {c} is NULL: nothing to back-test")
+    cond = F.lit(True)
+    for label, values in checks.items():
+        n = values.select(F.count(values.columns[0])).scalar()
+        cond = cond & F.when(n == 0, F.raise_error(F.lit(f"every {label} is NULL: nothing to back-test"))
+                             .cast("boolean")).otherwise(F.lit(True))
+    return df.filter(cond)
+
+
+def value_checks(market_history: DataFrame, runner_scores: DataFrame, model_version: str) -> dict:
+    """Raw-input probes: any stored probability of the version, any usable price."""
+    p = odds.nan_to_null(F.col("model_prob"))
+    probs = runner_scores.filter(F.col("model_version") == model_version).select(p.alias("model_prob"))
+    prices = market_history.select(history.win_odds(F.col("win_preplay_last_price_taken"),
+                                                    F.col("win_bsp")).alias("win_odds"))
+    return {"model_prob": probs, "win_odds": prices}
 
 
 def strategy_params(row: dict) -> str:
@@ -128,32 +142,56 @@ def strategy_params(row: dict) -> str:
     return json.dumps(params, sort_keys=True)
 
 
-def _strategy_struct(row: dict) -> Column:
+def _known_filters(row: dict) -> tuple:
     filt = json.loads(row["filters"]) if row["filters"] else {}
-    known = {k: ("" if v is None else str(v)) for k, v in filt.items() if k in FILTER_COLUMNS}
+    return tuple((k, "" if v is None else str(v)) for k, v in filt.items() if k in FILTER_COLUMNS)
+
+
+def ranking_groups(rows: list[dict]) -> list[dict]:
+    """Strategies that rank runners identically, grouped.
+
+    Margin, probability and odds bounds and filters decide which runners
+    qualify and in what order; top_n and stake only cut and size that order.
+    So each group is ranked once and its strategies read their bets off it.
+    """
+    groups: dict[tuple, dict] = {}
+    for r in rows:
+        key = (r["margin"], r["min_model_prob"], r["max_win_odds"], _known_filters(r))
+        g = groups.setdefault(key, {"gid": len(groups), "key": key, "members": []})
+        g["members"].append(r)
+    return list(groups.values())
+
+
+def _group_struct(g: dict) -> Column:
+    margin, min_p, max_o, filters = g["key"]
     return F.struct(
-        F.lit(strategy_params(row)).alias("params"),
-        F.lit(row["grid_id"]).alias("grid_id"),
-        F.lit(row["strategy_id"]).alias("strategy_id"),
-        F.lit(row["margin"]).cast("double").alias("margin"),
-        F.lit(row["top_n"]).cast("int").alias("top_n"),
-        F.lit(row["stake"]).cast("double").alias("stake"),
-        F.lit(row["min_model_prob"]).cast("double").alias("min_model_prob"),
-        F.lit(row["max_win_odds"]).cast("double").alias("max_win_odds"),
-        F.create_map(*[x for k, v in known.items() for x in (F.lit(k), F.lit(v))]
-                     ).cast("map<string,string>").alias("filters"))
-
-
-def _qualifies(s: Column) -> Column:
-    """Does the current runner row pass strategy ``s``'s bounds and filters?"""
+        F.lit(g["gid"]).alias("gid"),
+        F.lit(margin).cast("double").alias("margin"),
+        F.lit(min_p).cast("double").alias("min_model_prob"),
+        F.lit(max_o).cast("double").alias("max_win_odds"),
+        F.lit(max(m["top_n"] for m in g["members"])).cast("int").alias("max_top"),
+        F.create_map(*[x for k, v in filters for x in (F.lit(k), F.lit(v))])
+        .cast("map<string,string>").alias("filters"))
+
+
+def _member_struct(r: dict) -> Column:
+    return F.struct(F.lit(r["grid_id"]).alias("grid_id"), F.lit(r["strategy_id"]).alias("strategy_id"),
+                    F.lit(r["top_n"]).cast("int").alias("top_n"),
+                    F.lit(r["stake"]).cast("double").alias("stake"),
+                    F.lit(strategy_params(r)).alias("params"))
+
+
+def _qualifies(g: str) -> Column:
+    """Does the runner row pass group ``g``'s bounds, filters and positive edge?"""
     p, o = F.col("model_prob"), F.col("win_odds")
+    s = F.col(g)
     checks = [F.coalesce(p >= s["min_model_prob"], s["min_model_prob"].isNull()),
               F.coalesce(o <= s["max_win_odds"], s["max_win_odds"].isNull()),
               odds.edge_odds(p, o, s["margin"]) > 0]
     for c in FILTER_COLUMNS:
         want = F.try_element_at(s["filters"], F.lit(c))
         col = F.col(c)
-        eq = (col == (want).try_cast("double")) if c == "distance" else (col == want)
+        eq = (col == want.try_cast("double")) if c == "distance" else (col == want)
         checks.append(want.isNull() | F.coalesce(eq, F.lit(False)))
     out = checks[0]
     for ch in checks[1:]:
@@ -161,13 +199,21 @@ def _qualifies(s: Column) -> Column:
     return out
 
 
-def _apply_strategies(runners: DataFrame, strategies: list[dict]) -> DataFrame:
-    arr = F.array(*[_strategy_struct(r) for r in strategies])
-    return (runners
-            .withColumn("s", F.explode(F.filter(arr, _qualifies)))
-            .select("*", "s.grid_id", "s.strategy_id", "s.margin", "s.top_n", "s.stake",
-                    "s.params")
-            .drop("s"))
+def _apply_groups(base: DataFrame, groups: list[dict]) -> DataFrame:
+    """Bets of the strategies in ``groups`` (ids are local to this call)."""
+    group_arr = F.array(*[_group_struct(g) for g in groups])
+    members = F.array(*[F.array(*[_member_struct(m) for m in g["members"]]) for g in groups])
+    cand = (base.select("*", F.explode(group_arr).alias("g")).filter(_qualifies("g"))
+            .withColumn("edge", odds.edge_odds(F.col("model_prob"), F.col("win_odds"), F.col("g.margin"))))
+    w = Window.partitionBy("g.gid", "win_market_id").orderBy(F.col("edge").desc(), F.col("selection_id").asc())
+    ranked = cand.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= F.col("g.max_top"))
+    bets = (ranked.select("*", F.explode(F.element_at(members, F.col("g.gid") + 1)).alias("s"))
+            .filter(F.col("_rank") <= F.col("s.top_n")))
+    return bets.select(
+        "s.grid_id", "s.strategy_id", "win_market_id", "selection_id", "event_date", "track",
+        "model_prob", "win_odds", "edge", "won_flag", "s.stake",
+        odds.settle(F.col("won_flag"), F.col("win_odds"), F.col("s.stake")).alias("profit"),
+        "state_code", "distance", "racing_type", "race_type", "s.params")
 
 
 def backtest(scored: DataFrame, strategies: DataFrame) -> DataFrame:
@@ -175,6 +221,8 @@ def backtest(scored: DataFrame, strategies: DataFrame) -> DataFrame:
 
     Besides the bet columns the rows keep the race context (state_code,
     distance, racing_type, race_type) and the strategy's ``params`` JSON.
+    The grid is configuration: its size is counted before it is read on
+    the driver, and ranking groups are inlined in bounded chunks.
     """
     n = strategies.count()
     if n > MAX_STRATEGIES:
@@ -182,27 +230,22 @@ def backtest(scored: DataFrame, strategies: DataFrame) -> DataFrame:
     rows = [r.asDict() for r in
             strategies.select(*STRATEGY_COLUMNS).orderBy("grid_id", "strategy_id").collect()]
     base = (scored.filter(F.col("model_prob").isNotNull() & F.col("win_odds").isNotNull())
-            # Per-race ranking below reuses this partitioning: one shuffle of
-            # runner rows instead of one of runner x strategy rows.
+            # The per-race ranking reuses this partitioning: one shuffle of
+            # runner rows, none of runner x strategy rows.
             .repartition("win_market_id"))
     if not rows:
         placeholder = {"grid_id": "", "strategy_id": "", "margin": 1.0, "top_n": 0, "stake": 0.0,
                        "min_model_prob": None, "max_win_odds": None, "filters": "{}", "version": ""}
         base, rows = base.filter(F.lit(False)), [placeholder]
-    parts = [_apply_strategies(base, rows[i:i + STRATEGY_CHUNK])
-             for i in range(0, len(rows), STRATEGY_CHUNK)]
-    cand = parts[0]
+    groups = ranking_groups(rows)
+    parts = []
+    for i in range(0, len(groups), STRATEGY_CHUNK):
+        chunk = [dict(g, gid=j) for j, g in enumerate(groups[i:i + STRATEGY_CHUNK])]
+        parts.append(_apply_groups(base, chunk))
+    out = parts[0]
     for p in parts[1:]:
-        cand = cand.unionByName(p)
-    cand = cand.withColumn("edge", odds.edge_odds(F.col("model_prob"), F.col("win_odds"), F.col("margin")))
-    w = Window.partitionBy("grid_id", "strategy_id", "win_market_id").orderBy(
-        F.col("edge").desc(), F.col("selection_id").asc())
-    picked = cand.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= F.col("top_n"))
-    return picked.select(
-        "grid_id", "strategy_id", "win_market_id", "selection_id", "event_date", "track",
-        "model_prob", "win_odds", "edge", "won_flag", "stake",
-        odds.settle(F.col("won_flag"), F.col("win_odds"), F.col("stake")).alias("profit"),
-        "state_code", "distance", "racing_type", "race_type", "params")
+        out = out.unionByName(p)
+    return out
 
 
 def backtest_metrics(bets: DataFrame, strategies: DataFrame) -> DataFrame:

@@ -23,9 +23,10 @@ def strategy_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def strategy_bets(spark: SparkSession, data_dir: str,
                   model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
     """Every bet of every strategy of the grid against the scored runners."""
-    scored = bt.scored_runners(read_table(spark, data_dir, "market_history"),
-                               read_table(spark, data_dir, "runner_scores"), model_version)
-    bt.require_values(scored, ["model_prob", "win_odds"])
+    mh = read_table(spark, data_dir, "market_history")
+    rs = read_table(spark, data_dir, "runner_scores")
+    scored = bt.require_values(bt.scored_runners(mh, rs, model_version),
+                               bt.value_checks(mh, rs, model_version))
     return bt.backtest(scored, strategy_grid(spark, data_dir))
 
 
