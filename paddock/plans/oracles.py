@@ -457,6 +457,193 @@ IMPUTE_GLOBAL_MEDIAN = "WITH " + CURRENT + ",\niv AS (SELECT win_market_id, sele
     f"quantile_cont({c}, 0.5) AS m_{c}" for c in IMPUTE_COLUMNS) + " FROM iv)\nSELECT win_market_id, selection_id, " + ", ".join(
     f"COALESCE({c}, m_{c}) AS {c}" for c in IMPUTE_COLUMNS) + " FROM iv, med"
 
+DAY_CTE = MODEL_FREE_CTE + """,
+day AS (
+  SELECT * FROM mfs
+  WHERE event_date = (SELECT max(event_date) FROM mfs WHERE model_prob IS NOT NULL)
+)"""
+
+DAY_RACES = "WITH " + DAY_CTE + " SELECT * FROM day"
+
+CARD_TOP3 = "WITH " + DAY_CTE + """
+SELECT win_market_id, CAST(card_rank AS INTEGER) AS card_rank, selection_id, selection_name,
+       model_prob, win_odds
+FROM (SELECT *, row_number() OVER (PARTITION BY win_market_id
+                                   ORDER BY model_prob DESC, selection_id) AS card_rank
+      FROM day WHERE model_prob IS NOT NULL)
+WHERE card_rank <= 3"""
+
+TOP_PICKS = "WITH " + DAY_CTE + """,
+tp AS (
+  SELECT * FROM day WHERE model_prob IS NOT NULL
+  ORDER BY model_prob DESC, win_market_id, selection_id LIMIT 10
+)
+SELECT CAST(row_number() OVER (ORDER BY model_prob DESC, win_market_id, selection_id) AS INTEGER) AS pick_rank,
+       event_date, track, race_no, win_market_id, selection_id, selection_name, model_prob,
+       CASE WHEN model_prob >= 0.25 THEN 'Very High' WHEN model_prob >= 0.15 THEN 'High'
+            WHEN model_prob >= 0.10 THEN 'Medium' ELSE 'Low' END AS confidence,
+       win_odds, implied_prob, edge,
+       'Model rates this horse at ' || printf('%.1f', 100 * model_prob) || '% chance to win'
+       || CASE WHEN implied_prob > 0 THEN
+            '. Market odds imply ' || printf('%.1f', 100 * implied_prob) || '% chance'
+            || CASE WHEN edge > 0 THEN '. +' || printf('%.1f', 100 * edge) || '% edge over market'
+                    WHEN edge < 0 THEN '. ' || printf('%.1f', 100 * edge) || '% below market expectations'
+                    ELSE '' END
+          ELSE '' END || '.' AS summary
+FROM tp"""
+
+SELECTION_CTE = MODEL_FREE_CTE + """,
+sel AS (
+  SELECT *, model_prob - implied_prob * 1.05 AS edge_margin FROM mfs
+  WHERE model_prob - implied_prob * 1.05 > 0
+),
+picked AS (
+  SELECT CAST(row_number() OVER (ORDER BY event_date, edge_margin DESC, win_market_id, selection_id) AS INTEGER) AS position,
+         event_date, track, race_no, win_market_id, selection_id, selection_name, win_odds,
+         model_prob, implied_prob, edge_margin
+  FROM sel
+  ORDER BY event_date, edge_margin DESC, win_market_id, selection_id LIMIT 5000
+)"""
+
+SELECTIONS = "WITH " + SELECTION_CTE + " SELECT * FROM picked"
+
+RACE_GROUPS = "WITH " + SELECTION_CTE + """
+SELECT event_date, track, race_no, win_market_id, count(*) AS n_selections,
+       max(edge_margin) AS best_edge,
+       list(selection_id ORDER BY edge_margin DESC, selection_id) AS selection_ids
+FROM picked GROUP BY event_date, track, race_no, win_market_id"""
+
+DASHBOARD_COUNTS = "WITH " + SELECTION_CTE + """
+SELECT count(*) AS n_total, count(*) FILTER (WHERE model_prob >= 0.20) AS n_prob_20,
+       count(*) FILTER (WHERE edge_margin >= 0.10) AS n_edge_10,
+       count(DISTINCT win_market_id) AS n_races, count(DISTINCT track) AS n_tracks
+FROM picked"""
+
+SNAPSHOT_SUMMARY = "WITH " + BOOK_ROWS + ",\n" + CATALOGUE + """,
+lo AS (
+  SELECT * FROM br QUALIFY row_number() OVER (PARTITION BY market_id, selection_id
+                                              ORDER BY fetched_at DESC, snapshot_id DESC) = 1
+),
+j AS (SELECT lo.*, cat.event.venue AS venue FROM lo LEFT JOIN cat USING (market_id))
+SELECT count(DISTINCT venue) AS tracks, count(DISTINCT market_id) AS markets, count(*) AS runners,
+       count(*) FILTER (WHERE runner_status = 'ACTIVE') AS active,
+       count(*) FILTER (WHERE market_status = 'OPEN') AS open_runners
+FROM j"""
+
+SPLIT_DATE = "DATE '2025-01-01'"
+
+RATINGS_BEFORE = SETTLED.replace(
+    "FROM u WHERE horse_name_norm IS NOT NULL",
+    f"FROM u WHERE event_date < {SPLIT_DATE} AND horse_name_norm IS NOT NULL") + """,
+hs AS (
+  SELECT horse_name_norm, CAST(sum(won) AS BIGINT) AS total_wins, avg(won) AS win_rate,
+         count(*) AS total_starts, avg(placed) AS place_rate, avg(odds) AS avg_odds,
+         avg(win_bsp_volume) AS avg_volume
+  FROM s2 GROUP BY horse_name_norm HAVING count(*) >= 3
+)""" + RATINGS[len(STATS):]
+
+INTERSECT_RATED_HORSES = "WITH " + RATINGS_BEFORE + f""",
+rated AS (SELECT DISTINCT horse_name_norm FROM hr),
+curr AS (SELECT DISTINCT horse_name_norm FROM u
+         WHERE event_date >= {SPLIT_DATE} AND horse_name_norm IS NOT NULL)
+SELECT (SELECT count(*) FROM rated) AS n_rated, (SELECT count(*) FROM curr) AS n_current,
+       (SELECT count(*) FROM rated JOIN curr USING (horse_name_norm)) AS n_common,
+       CASE WHEN (SELECT count(*) FROM curr) > 0 THEN
+         (SELECT count(*) FROM rated JOIN curr USING (horse_name_norm)) / (SELECT count(*) FROM curr) END
+         AS expected_join_rate"""
+
+APPLY_RATINGS = "WITH " + RATINGS_BEFORE + f""",
+later AS (SELECT win_market_id, selection_id, horse_name_norm FROM u WHERE event_date >= {SPLIT_DATE}),
+j AS (
+  SELECT l.win_market_id, l.selection_id, l.horse_name_norm,
+         CASE WHEN hr.horse_name_norm IS NULL THEN 0 ELSE 1 END AS rated,
+         COALESCE(hr.market_rating, (SELECT quantile_cont(market_rating, 0.5) FROM hr)) AS market_rating,
+         COALESCE(hr.win_rate, 0.10) AS win_rate, COALESCE(hr.place_rate, 0.30) AS place_rate,
+         COALESCE(hr.total_starts, 5) AS total_starts
+  FROM later l LEFT JOIN hr ON l.horse_name_norm = hr.horse_name_norm
+)
+SELECT *, market_rating - avg(market_rating) OVER (PARTITION BY win_market_id) AS rating_advantage,
+       (total_starts >= 10)::INTEGER AS is_experienced, (total_starts <= 3)::INTEGER AS is_novice,
+       (win_rate > 0.20)::INTEGER AS is_strong_form, (place_rate > 0.50)::INTEGER AS is_consistent
+FROM j"""
+
+STAR_CTE = UNIFIED + f""",
+st AS (
+  SELECT u.*, 'bfm_' || substr(sha1(COALESCE(track_name_norm, 'None') || '|'
+                                    || COALESCE(strftime(event_date, '%Y-%m-%d'), 'NaT')), 1, 10) AS meeting_id
+  FROM u
+),
+races AS (
+  SELECT st.race_id, st.meeting_id, st.win_market_id, c.win_market_name, st.race_no, st.distance,
+         st.racing_type, st.race_type,
+         TRY_CAST(strftime(st.event_date, '%Y-%m-%d') || ' ' || COALESCE(c.scheduled_race_time, '00:00:00') AS TIMESTAMP)
+           AS scheduled_start,
+         {utc('c.actual_off_time')} AS actual_off_time, st.event_date, st.selection_id
+  FROM st JOIN cur c USING (win_market_id, selection_id)
+  QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY selection_id) = 1
+),
+meetings AS (
+  SELECT meeting_id, event_date, track, track_name_norm, state_code FROM st
+  QUALIFY row_number() OVER (PARTITION BY meeting_id ORDER BY win_market_id, selection_id) = 1
+)"""
+
+BUILD_STAR_SCHEMA = "WITH " + STAR_CTE + """
+SELECT race_id, meeting_id, win_market_id, win_market_name, race_no, distance, racing_type,
+       race_type, scheduled_start, actual_off_time
+FROM races"""
+
+ROW_MANIFEST = "WITH " + STAR_CTE + """
+SELECT 'meetings' AS table_name, count(*) AS rows, CAST(NULL AS BIGINT) AS distinct_races,
+       min(event_date) AS min_date, max(event_date) AS max_date FROM meetings
+UNION ALL
+SELECT 'races', count(*), count(DISTINCT r.race_id), min(m.event_date), max(m.event_date)
+FROM races r LEFT JOIN meetings m USING (meeting_id)
+UNION ALL
+SELECT 'runners', count(*), count(DISTINCT s.race_id), min(m.event_date), max(m.event_date)
+FROM st s LEFT JOIN meetings m USING (meeting_id)"""
+
+FLAT_CTE = """,
+fd AS (SELECT * FROM book_snapshots
+       QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY received_at) = 1),
+fr AS (
+  SELECT b.snapshot_id, b.market_id, b.fetched_at, r.selection_id, r.status AS runner_status,
+         CASE WHEN COALESCE(len(r.available_to_back), 0) > 0 THEN r.available_to_back[1].price
+              ELSE r.last_price_traded END AS win_odds,
+         COALESCE(list_sum([COALESCE(t.size, 0) FOR t IN r.traded_volume]), 0.0) AS runner_matched,
+         b.total_matched, b.status AS market_status, b.inplay
+  FROM fd b, unnest(b.runners) AS u(r)
+),
+names AS (SELECT c.market_id, x.selection_id, x.runner_name FROM cat c, unnest(c.runners) AS t(x)),
+rno AS (SELECT market_id, TRY_CAST(NULLIF(regexp_extract(market_name, '^R(\\d+)', 1), '') AS INTEGER) AS race_no
+        FROM cat),
+flat AS (
+  SELECT fr.snapshot_id, fr.market_id, fr.fetched_at, fr.selection_id,
+         names.runner_name AS selection_name, rno.race_no, fr.runner_status, fr.win_odds,
+         fr.runner_matched, fr.total_matched, fr.market_status, fr.inplay
+  FROM fr LEFT JOIN names ON names.market_id = fr.market_id AND names.selection_id = fr.selection_id
+  LEFT JOIN rno ON rno.market_id = fr.market_id
+)"""
+
+FLATTEN_MARKET_BOOK = "WITH " + CATALOGUE + FLAT_CTE + f"""
+SELECT snapshot_id, market_id, {utc('fetched_at')} AS fetched_at, selection_id, selection_name,
+       race_no, runner_status, win_odds, runner_matched, total_matched, market_status, inplay
+FROM flat"""
+
+SOURCE_PRECEDENCE = "WITH " + UNIFIED + ",\n" + CATALOGUE + FLAT_CTE + f""",
+live AS (
+  SELECT {local_date('c.market_start_time')} AS event_date, f.market_id, f.selection_id,
+         'live' AS source, f.win_odds
+  FROM (SELECT * FROM flat QUALIFY row_number() OVER (PARTITION BY market_id, selection_id
+                                                      ORDER BY fetched_at DESC, snapshot_id DESC) = 1) f
+  JOIN cat c ON c.market_id = f.market_id
+),
+hist AS (SELECT event_date, win_market_id AS market_id, selection_id, 'history' AS source, win_odds FROM u)
+SELECT * FROM live WHERE event_date IS NOT NULL
+UNION ALL
+SELECT * FROM hist
+WHERE event_date IS NULL OR event_date NOT IN (SELECT event_date FROM live WHERE event_date IS NOT NULL)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -487,4 +674,17 @@ def reference_sql() -> dict[str, str]:
         "runner_name_lookup": RUNNER_NAME_LOOKUP,
         "link_unmatched": LINK_UNMATCHED,
         "impute_global_median": IMPUTE_GLOBAL_MEDIAN,
+        "day_races": DAY_RACES,
+        "card_top3": CARD_TOP3,
+        "top_picks": TOP_PICKS,
+        "selections": SELECTIONS,
+        "race_groups": RACE_GROUPS,
+        "dashboard_counts": DASHBOARD_COUNTS,
+        "snapshot_summary": SNAPSHOT_SUMMARY,
+        "intersect_rated_horses": INTERSECT_RATED_HORSES,
+        "apply_ratings": APPLY_RATINGS,
+        "build_star_schema": BUILD_STAR_SCHEMA,
+        "row_manifest": ROW_MANIFEST,
+        "flatten_market_book": FLATTEN_MARKET_BOOK,
+        "source_precedence": SOURCE_PRECEDENCE,
     }
