@@ -41,17 +41,22 @@ def unit_bucket(x: Column, buckets: int = 4096) -> Column:
     return F.least(F.greatest(F.floor(x * buckets), F.lit(0)), F.lit(buckets)).cast("long")
 
 
+def _window(group: list[str]) -> Window:
+    return Window.partitionBy(*group) if group else Window.partitionBy()
+
+
 def prefix_sums(df: DataFrame, group: list[str], value: str, weights: list[str],
                 bucket: Column | None = None) -> DataFrame:
     """Add ``<w>_below`` = sum of ``w`` over rows of the group with a smaller value.
 
     ``df`` must hold one row per (group, value).  ``bucket`` must be a
-    non-decreasing function of the value; it only spreads the work.
+    non-decreasing function of the value; it only spreads the work.  The
+    bucket-offset window runs over the small (group, bucket) totals table.
     """
     b = bucket if bucket is not None else order_bucket(F.col(value))
     staged = df.withColumn("_bucket", b)
     totals = staged.groupBy(*group, "_bucket").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = _window(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "_bucket", *[
         F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights])
     local = Window.partitionBy(*group, "_bucket").orderBy(value).rowsBetween(
@@ -69,23 +74,19 @@ def value_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def _with_group(df: DataFrame, group: list[str]) -> tuple[DataFrame, list[str]]:
-    """Give an ungrouped computation one constant group key."""
+def _with_group_size(ranked: DataFrame, counts: DataFrame, group: list[str]) -> DataFrame:
+    """Attach the group's non-NULL count ``n``: a join on real keys, else a scalar."""
     if group:
-        return df, group
-    return df.withColumn("_all", F.lit(0)), ["_all"]
+        return ranked.join(counts.groupBy(*group).agg(F.sum("cnt").alias("n")), group, "inner")
+    return ranked.withColumn("n", counts.select(F.sum("cnt")).scalar())
 
 
 def average_rank_pct(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Per (group, value): rows and (rows below + (rows + 1) / 2) / n."""
-    keep = list(group)
-    df, group = _with_group(df, group)
     counts = value_counts(df, group, value)
-    ranked = prefix_sums(counts, group, value, ["cnt"])
-    total = counts.groupBy(*group).agg(F.sum("cnt").alias("_n"))
-    return ranked.join(total, group, "inner").select(
-        *keep, value, F.col("cnt").alias("rows"),
-        ((F.col("cnt_below") + (F.col("cnt") + 1) / 2.0) / F.col("_n")).alias("pct"))
+    ranked = _with_group_size(prefix_sums(counts, group, value, ["cnt"]), counts, group)
+    return ranked.select(*group, value, F.col("cnt").alias("rows"),
+                         ((F.col("cnt_below") + (F.col("cnt") + 1) / 2.0) / F.col("n")).alias("pct"))
 
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str,
@@ -93,29 +94,24 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str,
     """Exact quantiles with linear interpolation at position q*(n-1).
 
     One row per (group, q) with columns q, n and the value; groups without
-    non-NULL values are absent.  Only the two order statistics around each
-    position are located, from the prefix sums of the value counts.
+    non-NULL values are absent.  Each distinct value is checked against the
+    requested positions (a constant number of quantiles), so only the two
+    order statistics around each position survive.
     """
-    keep = list(group)
-    df, group = _with_group(df, group)
     counts = value_counts(df, group, value)
-    ranked = prefix_sums(counts, group, value, ["cnt"])
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    ranked = _with_group_size(prefix_sums(counts, group, value, ["cnt"]), counts, group)
     pos = F.col("q") * (F.col("n") - 1)
-    targets = (counts.groupBy(*group).agg(F.sum("cnt").alias("n"))
-               .withColumn("q", F.explode(qs))
-               .select(*group, "q", "n", pos.alias("pos"),
-                       F.floor(pos).alias("r_lo"), F.ceil(pos).alias("r_hi")))
+    staged = (ranked.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in quantiles])))
+              .withColumn("pos", pos).withColumn("r_lo", F.floor("pos")).withColumn("r_hi", F.ceil("pos")))
     below, cnt = F.col("cnt_below"), F.col("cnt")
     hit_lo = (below <= F.col("r_lo")) & (F.col("r_lo") < below + cnt)
     hit_hi = (below <= F.col("r_hi")) & (F.col("r_hi") < below + cnt)
-    # targets has (groups x quantiles) rows: a size bounded by the request.
-    picks = (ranked.join(F.broadcast(targets), group, "inner").filter(hit_lo | hit_hi)
+    picks = (staged.filter(hit_lo | hit_hi)
              .groupBy(*group, "q", "n", "pos", "r_lo").agg(
                  F.max(F.when(hit_lo, F.col(value))).alias("v_lo"),
                  F.max(F.when(hit_hi, F.col(value))).alias("v_hi")))
-    return picks.select(*keep, "q", "n", (F.col("v_lo") + (F.col("pos") - F.col("r_lo"))
-                                          * (F.col("v_hi") - F.col("v_lo"))).alias(value))
+    return picks.select(*group, "q", "n", (F.col("v_lo") + (F.col("pos") - F.col("r_lo"))
+                                           * (F.col("v_hi") - F.col("v_lo"))).alias(value))
 
 
 def auc_by_group(df: DataFrame, group: list[str], score: str, label: str) -> DataFrame:
@@ -124,17 +120,11 @@ def auc_by_group(df: DataFrame, group: list[str], score: str, label: str) -> Dat
     Scores are probabilities; positives and negatives are counted per
     distinct score, then negatives below each score come from prefix sums.
     """
-    keep = list(group)
-    df, group = _with_group(df, group)
     counts = (df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
               .groupBy(*group, score).agg(
                   F.sum(F.col(label).cast("long")).alias("pos"),
                   F.sum((1 - F.col(label)).cast("long")).alias("neg")))
     ranked = prefix_sums(counts, group, score, ["neg"], unit_bucket(F.col(score)))
-    if not keep:
-        return ranked.agg(
-            F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)),
-                         F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("auc"))
-    return ranked.groupBy(*keep).agg(
-        F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)),
-                     F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("auc"))
+    auc = F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)),
+                       F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("auc")
+    return ranked.groupBy(*group).agg(auc) if group else ranked.agg(auc)
