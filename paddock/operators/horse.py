@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import odds
-from paddock.operators import history
+from paddock.operators import history, ranking
 
 DEFAULT_SPLIT_DATE = "2025-01-01"
 
@@ -198,34 +198,55 @@ def intersect_rated_horses(market_history: DataFrame, split_date: str = DEFAULT_
         F.try_divide(n_common.cast("double"), n_current).alias("expected_join_rate"))
 
 
+def _run_rows(market_history: DataFrame) -> DataFrame:
+    """A horse's runs (removed runners excluded) in (event_date, market) order.
+
+    ``_ord`` is the run order and ``_week`` a non-decreasing week bucket of
+    it, so running totals split a horse's history into (horse, week) pieces:
+    a horse with a huge history never lands in one task.
+    """
+    rn = history.runners(market_history).filter(history.not_removed(F.col("win_result")))
+    week = F.coalesce(F.floor(F.unix_date(F.col("event_date")) / 7), F.lit(-(2 ** 40))).cast("long")
+    return rn.select("win_market_id", "selection_id", "event_date",
+                     odds.won_flag(F.col("win_result")).alias("won"),
+                     F.struct("event_date", "win_market_id").alias("_ord"),
+                     F.lit(1).alias("_one"), week.alias("_week"))
+
+
 def spell_features(market_history: DataFrame) -> DataFrame:
     """Gap since the last run, spell index and run number within the preparation.
 
     A horse's first run counts as a 90+ day spell (gap 999), so its spell
-    index starts at 2; run_in_prep restarts at 1 after every spell.
+    index starts at 2; run_in_prep restarts at 1 after every spell.  Computed
+    with two bucketed running-aggregate passes (see ``ranking.prefix_sums``):
+    earlier runs and the latest earlier date, then earlier spells and the
+    position where the current spell started.
     """
-    rn = history.runners(market_history).filter(history.not_removed(F.col("win_result")))
-    w = Window.partitionBy("selection_id").orderBy("event_date", "win_market_id")
-    days = F.when(F.row_number().over(w) == 1, F.lit(999)).otherwise(
-        F.date_diff(F.col("event_date"), F.lag("event_date").over(w)))
-    staged = (rn.select("win_market_id", "selection_id", "event_date")
-              .withColumn("days_since_last_run", days.cast("int"))
+    runs = _run_rows(market_history)
+    week = F.col("_week")
+    p1 = ranking.prefix_sums(runs, ["selection_id"], "_ord", ["_one"], week, maxes=["event_date"])
+    days = F.when(F.col("_one_below") == 0, F.lit(999)).otherwise(
+        F.date_diff(F.col("event_date"), F.col("event_date_before")))
+    staged = (p1.withColumn("days_since_last_run", days.cast("int"))
               .withColumn("is_spell", F.coalesce((F.col("days_since_last_run") >= 90).cast("int"), F.lit(0)))
-              .withColumn("spell_index", (F.sum("is_spell").over(
-                  w.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int")))
-    prep = Window.partitionBy("selection_id", "spell_index").orderBy("event_date", "win_market_id")
-    return staged.withColumn("run_in_prep", F.row_number().over(prep))
+              .withColumn("_start", F.when(F.col("is_spell") == 1, F.col("_one_below"))))
+    p2 = ranking.prefix_sums(staged.drop("_bucket"), ["selection_id"], "_ord", ["is_spell"], week,
+                             maxes=["_start"])
+    start = F.greatest(F.col("_start_before"), F.col("_start"))
+    return p2.select("win_market_id", "selection_id", "event_date", "days_since_last_run", "is_spell",
+                     (F.col("is_spell_below") + F.col("is_spell") + 1).cast("int").alias("spell_index"),
+                     (F.col("_one_below") - start + 1).cast("int").alias("run_in_prep"))
 
 
 def career_to_date(market_history: DataFrame) -> DataFrame:
-    """Run number, wins before this run and win rate before this run, per horse."""
-    rn = history.runners(market_history).filter(history.not_removed(F.col("win_result")))
-    w = Window.partitionBy("selection_id").orderBy("event_date", "win_market_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    run = F.row_number().over(w)
-    prior = F.coalesce(F.sum(odds.won_flag(F.col("win_result"))).over(before), F.lit(0))
-    return (rn.select("win_market_id", "selection_id", "event_date",
-                      run.alias("run_number"), prior.cast("bigint").alias("prior_wins"))
-            .withColumn("prior_win_rate", F.when(F.col("run_number") > 1,
-                                                 F.col("prior_wins") / (F.col("run_number") - 1))))
+    """Run number, wins before this run and win rate before this run, per horse.
 
+    Running totals come from bucketed prefix sums over (horse, week), so the
+    work for one horse spreads over its weeks.
+    """
+    runs = _run_rows(market_history)
+    p = ranking.prefix_sums(runs, ["selection_id"], "_ord", ["_one", "won"], F.col("_week"))
+    run = (F.col("_one_below") + 1).cast("int")
+    return p.select("win_market_id", "selection_id", "event_date", run.alias("run_number"),
+                    F.col("won_below").cast("bigint").alias("prior_wins"),
+                    F.when(run > 1, F.col("won_below") / (run - 1)).alias("prior_win_rate"))

@@ -46,26 +46,33 @@ def _window(group: list[str]) -> Window:
 
 
 def prefix_sums(df: DataFrame, group: list[str], value: str, weights: list[str],
-                bucket: Column | None = None) -> DataFrame:
-    """Add ``<w>_below`` = sum of ``w`` over rows of the group with a smaller value.
-
-    ``df`` must hold one row per (group, value).  ``bucket`` must be a
-    non-decreasing function of the value; it only spreads the work.  The
-    bucket-offset window runs over the small (group, bucket) totals table.
+                bucket: Column | None = None, maxes: list[str] = ()) -> DataFrame:
+    """Running aggregates over strictly smaller values of the group.
+
+    Adds ``<w>_below`` = sum of ``w`` for each of ``weights`` and
+    ``<m>_before`` = max of ``m`` for each of ``maxes``.  ``df`` must hold
+    one row per (group, value).  ``bucket`` must be a non-decreasing function
+    of the value; it only spreads the work: a window over the small
+    (group, bucket) table gives each bucket's offset, and a window inside
+    each (group, bucket) adds the local part, so no task holds a whole group.
     """
     b = bucket if bucket is not None else order_bucket(F.col(value))
     staged = df.withColumn("_bucket", b)
-    totals = staged.groupBy(*group, "_bucket").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    totals = staged.groupBy(*group, "_bucket").agg(
+        *[F.sum(w).alias(f"_t_{w}") for w in weights], *[F.max(m).alias(f"_x_{m}") for m in maxes])
     before = _window(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, "_bucket", *[
-        F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights])
+    offsets = totals.select(
+        *group, "_bucket",
+        *[F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights],
+        *[F.max(f"_x_{m}").over(before).alias(f"_y_{m}") for m in maxes])
     local = Window.partitionBy(*group, "_bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
     out = staged.join(offsets, [*group, "_bucket"], "inner")
     return out.select(
         *[c for c in df.columns],
         *[(F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(local), F.lit(0))).alias(f"{w}_below")
-          for w in weights])
+          for w in weights],
+        *[F.greatest(F.col(f"_y_{m}"), F.max(m).over(local)).alias(f"{m}_before") for m in maxes])
 
 
 def value_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
