@@ -1,7 +1,9 @@
-"""Per-market and per-horse feature windows.
+"""Per-market windows and per-horse preparation cycles.
 
-Race-level windows share one partitioning (the market id) and horse-level
-windows another (the selection id), so each family costs one exchange.
+Race-level windows share one partitioning (the market id), so they cost one
+exchange; a race holds a bounded number of runners.  Per-horse running
+values use bucketed prefix aggregates over (horse, week) instead of one
+window per horse, so a horse with a very long history spreads over tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import odds
-from paddock.operators import history
+from paddock.operators import history, ranking
 
 # Result texts read as a win for the market-only label.
 WIN_WORDS = ["winner", "win", "won", "1", "true", "yes"]
@@ -49,14 +51,24 @@ def market_features(market_history: DataFrame) -> DataFrame:
 
 
 def horse_cycle(df: DataFrame, horse: str, order: list[str]) -> DataFrame:
-    """Days since last run (999 first), spell flag and preparation counter."""
-    w = Window.partitionBy(horse).orderBy(*order)
-    days = F.when(F.row_number().over(w) == 1, F.lit(999)).otherwise(
-        F.date_diff(F.col("event_date"), F.lag("event_date").over(w)))
-    out = (df.withColumn("days_since_last_run", days.cast("int"))
-           .withColumn("is_spell", F.coalesce((F.col("days_since_last_run") >= 90).cast("int"), F.lit(0)))
-           .withColumn("prep_run_number", (F.sum("is_spell").over(
-               w.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int")))
+    """Days since last run (999 first), spell flag and preparation counter.
+
+    ``order`` starts with event_date and is unique per horse.  Running
+    values come from bucketed prefix aggregates over (horse, week), so a
+    horse with a very long history is spread over many tasks.
+    """
+    week = F.coalesce(F.floor(F.unix_date(F.col("event_date")) / 7), F.lit(-(2 ** 40))).cast("long")
+    cols = df.columns
+    staged = df.withColumn("_ord", F.struct(*order)).withColumn("_one", F.lit(1))
+    p1 = ranking.prefix_sums(staged, [horse], "_ord", ["_one"], week, maxes=["event_date"])
+    days = F.when(F.col("_one_below") == 0, F.lit(999)).otherwise(
+        F.date_diff(F.col("event_date"), F.col("event_date_before")))
+    flagged = (p1.withColumn("days_since_last_run", days.cast("int"))
+               .withColumn("is_spell", F.coalesce((F.col("days_since_last_run") >= 90).cast("int"), F.lit(0)))
+               .drop("_one_below", "event_date_before"))
+    p2 = ranking.prefix_sums(flagged, [horse], "_ord", ["is_spell"], week)
+    out = p2.select(*cols, "days_since_last_run", "is_spell",
+                    (F.col("is_spell_below") + F.col("is_spell") + 1).cast("int").alias("prep_run_number"))
     return out.select("*", *[(F.col("prep_run_number") == n).cast("int").alias(name)
                              for n, name in [(1, "is_first_up"), (2, "is_second_up"), (3, "is_third_up")]])
 
