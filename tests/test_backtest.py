@@ -137,6 +137,17 @@ def test_roi_and_significance(spark, data_root):
     assert all(r["bets"] >= 100 and r["p_value"] < alpha for r in sig)
 
 
+def test_playbook_summary_matches_its_parts(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    row = pb.playbook(spark, data_dir).first()
+    exp = pb.experience_table(spark, data_dir)
+    agg = exp.agg(F.count(F.lit(1)).alias("n"), F.sum("profit").alias("p"), F.sum("stake").alias("s")).first()
+    assert row["total_bets"] == agg["n"]
+    assert row["total_profit"] == pytest.approx(agg["p"])
+    assert row["total_staked"] == pytest.approx(agg["s"])
+    assert row["n_strategies"] == pb.strategy_grid(spark, data_dir).count()
+
+
 def test_experience_ids_are_stable(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     exp = pb.experience_table(spark, data_dir)
