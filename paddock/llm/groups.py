@@ -70,6 +70,21 @@ def pair_blocks(df: DataFrame, row_id: Column, size: Column, block: int) -> Data
             .drop("blocks", "other_block"))
 
 
+def keep_likely(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` may be among the keys of ``wanted``, and few others.
+
+    One bit per hashed key, 2**26 in all, goes to every task (8 MB at most,
+    whatever the size of ``wanted``), so that a join moves hardly any row
+    that finds no partner.
+    """
+    slot = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 26))
+    part, bit = F.floor(slot / 32768), F.pmod(slot, F.lit(32768))
+    bits = wanted.groupBy(part.alias("bits_part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))), F.lit(2)) == 1
+    return df.join(F.broadcast(bits), part == F.col("bits_part")).where(is_set).select(*df.columns)
+
+
 def local_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest index that each of n nodes reaches over the given links."""
     root = np.arange(n)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.groups import components, local_roots, pair_blocks, stage, whole_groups
+from paddock.llm.groups import components, keep_likely, local_roots, pair_blocks, stage, whole_groups
 from paddock.llm.words import WordHashes, shingles
 
 SKETCH = 32
@@ -176,8 +176,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     sized = families.join(families.groupBy("component").agg(F.count("*").alias("members")), "component")
     keys = ["family", "left_block", "right_block"]
-    members = all_docs.join(sized.select(F.col("id").alias("doc_id"), F.col("component").alias("family"), "members"),
-                            "doc_id")
+    sized = sized.select(F.col("id").alias("doc_id"), F.col("component").alias("family"), "members")
+    members = keep_likely(all_docs, "doc_id", sized).join(sized, "doc_id")
     links = (pair_blocks(members, F.col("doc_id"), F.col("members"), FAMILY_BLOCK)
              .select(*keys, "doc_id", "text")
              .repartition(*keys).sortWithinPartitions(*keys, "doc_id")

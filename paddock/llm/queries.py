@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from paddock.llm.language import fit_languages, identify_languages
 from paddock.llm.mixing import mix_sources
 from paddock.llm.near_dedup import near_duplicates
+from paddock.llm.nearest import nearest_neighbours
 from paddock.llm.packing import pack_documents
+from paddock.llm.pages import extract_pages
+from paddock.llm.similar_vectors import similar_vectors
+from paddock.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +46,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
     model = fit_languages(docs.where("not held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greedy word-piece counts of ``documents``, by the vocabulary in $TOKENIZER_DIR."""
+    return count_tokens(_table(spark, data_dir, "documents"),
+                        os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest rows of ``embeddings`` for every twentieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate components of ``embeddings`` within each label at a cosine of 0.93."""
+    return similar_vectors(_table(spark, data_dir, "embeddings"), least=0.93)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every row of ``pages``."""
+    return extract_pages(_table(spark, data_dir, "pages"))
