@@ -13,6 +13,7 @@ from paddock.llm.near_dedup import near_duplicates
 from paddock.llm.nearest import nearest_neighbours
 from paddock.llm.packing import pack_documents
 from paddock.llm.pages import extract_pages
+from paddock.llm.pitman_yor import score_texts
 from paddock.llm.similar_vectors import similar_vectors
 from paddock.llm.token_counts import count_tokens
 
@@ -68,3 +69,8 @@ def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every row of ``pages``."""
     return extract_pages(_table(spark, data_dir, "pages"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of ``documents``, learned from six of seven folds."""
+    return score_texts(_table(spark, data_dir, "documents"), held_out=_fold(7) == 2)
