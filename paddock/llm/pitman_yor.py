@@ -29,70 +29,66 @@ from paddock.llm.groups import stage, whole_groups
 from paddock.llm.words import WordHashes, words
 
 CONTEXT_BITS, DOC_BITS = 18, 14
-CONTEXTS, BLOCK_DOCS = 1 << CONTEXT_BITS, 1 << DOC_BITS
+CONTEXTS, BLOCK_DOCS = 1 << CONTEXT_BITS, 1 << 10
 CONTEXT_PART = 1 << 12
-SHARD_CHARACTERS = 30_000_000
+# A task takes the words that this many characters hold, a slice after the other.
+TASK_CHARACTERS, SLICES = 20_000_000, 6
+# Documents whose sums a scoring task gathers before it passes them on.
+DOCS_GATHERED = 2_000_000
 _END = b" end "  # no word holds a space
 
-_MESSAGE = ("shard int, block long, words binary, counts binary, places binary, held binary, doc_ids binary, "
-            "tokens binary")
+_COLUMNS = ["words", "counts", "places", "held", "doc_ids", "tokens"]
+_MESSAGE = pa.schema([("slice", pa.int32()), ("block", pa.int64()), *((x, pa.binary()) for x in _COLUMNS)])
+_SHARD = pa.schema([("slice", pa.int32()), *((x, pa.binary()) for x in [*_COLUMNS, "blocks"])])
+_SUMMED = pa.schema([("block", pa.int64()), *((x, pa.binary()) for x in ("score", "base", "known", "doc_ids", "held", "tokens"))])
 
 
-def _binary(batch: pa.RecordBatch | pa.Table, name: str, kind: str) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in batch.column(name).to_pylist()]
+def _ddl(schema: pa.Schema) -> str:
+    return ", ".join(f"{f.name} {dict(int32='int', int64='long')[str(f.type)] if f.type != pa.binary() else 'binary'}" for f in schema)
 
 
-def _dealt(shards: int):
-    """For each block of documents and each shard: the shard's words and where they occur."""
+def _dealt(slices: int):
+    """For each block of documents and each slice of the words: the words and where they occur."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, block = WordHashes(), TaskContext.get().partitionId() << 24
+        hashes, block = WordHashes(150_000), TaskContext.get().partitionId() << 24
         for whole in batches:
             for start in range(0, whole.num_rows, BLOCK_DOCS):
                 batch = whole.slice(start, BLOCK_DOCS)
-                found = [hashes.of(words(t) + [_END]) for t in batch.column("text").to_pylist()]
+                found = [hashes.of(words(t.as_py()) + [_END]) for t in batch.column("text")]
                 tokens = np.array([len(x) for x in found], np.int32)
                 word, doc = np.concatenate(found), np.repeat(np.arange(len(found)), tokens)
                 before = np.concatenate([word[-1:], word[:-1]])  # a text's first word follows an end
                 place = ((before >> np.uint64(64 - CONTEXT_BITS)).astype(np.uint32) << np.uint32(DOC_BITS)) | doc.astype(np.uint32)
                 distinct, which, counts = np.unique(word, return_inverse=True, return_counts=True)
-                shard = (distinct % np.uint64(shards)).astype(np.int64)
-                order = np.argsort(shard, kind="stable")
+                part = (distinct % np.uint64(slices)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
                 rank = np.empty(len(order), np.int64)
                 rank[order] = np.arange(len(order))
                 place = place[np.argsort(rank[which], kind="stable")]
-                distinct, counts, shard = distinct[order], counts[order].astype(np.uint32), shard[order]
-                ends = np.searchsorted(shard, np.arange(shards + 1))
+                distinct, counts = distinct[order], counts[order].astype(np.uint32)
+                ends = np.searchsorted(part[order], np.arange(slices + 1))
                 place_ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[ends]
                 held = np.array(batch.column("held_out").to_pylist(), np.uint8).tobytes()
                 ids = np.array(batch.column("row").to_pylist(), np.int64).tobytes()
-                for s in range(shards):
-                    a, b = ends[s], ends[s + 1]
+                for k in range(slices):
+                    a, b = ends[k], ends[k + 1]
                     yield pa.RecordBatch.from_pylist([dict(
-                        shard=s, block=block, words=distinct[a:b].tobytes(), counts=counts[a:b].tobytes(),
-                        places=place[place_ends[s]:place_ends[s + 1]].tobytes(), held=held,
-                        doc_ids=ids if s == 0 else b"", tokens=tokens.tobytes() if s == 0 else b"")], schema=_schema())
+                        slice=k, block=block, words=distinct[a:b].tobytes(), counts=counts[a:b].tobytes(),
+                        places=place[place_ends[k]:place_ends[k + 1]].tobytes(), held=held,
+                        doc_ids=ids if k == 0 else b"", tokens=tokens.tobytes() if k == 0 else b"")], schema=_MESSAGE)
                 block += 1
     return run
 
 
-def _schema() -> pa.Schema:
-    return pa.schema([("shard", pa.int32()), ("block", pa.int64()),
-                      *((x, pa.binary()) for x in ("words", "counts", "places", "held", "doc_ids", "tokens"))])
-
-
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each shard, in which its blocks follow each other."""
-    for table, starts in whole_groups(batches, ["shard"]):
+    """One row for each slice, in which its blocks follow each other."""
+    for table, starts in whole_groups(batches, ["slice"]):
         for low, high in zip(starts[:-1], starts[1:]):
             rows = table.slice(low, high - low)
-            joined = {x: b"".join(rows[x].to_pylist()) for x in ("words", "counts", "places", "held")}
             blocks = np.array([rows["block"].to_pylist(), [len(x) // 8 for x in rows["words"].to_pylist()],
                                [len(x) for x in rows["held"].to_pylist()]], np.int64)
-            yield pa.RecordBatch.from_pylist([joined | {"shard": rows["shard"][0].as_py(), "blocks": blocks.tobytes()}],
-                                             schema=_MERGED)
-
-
-_MERGED = pa.schema([("shard", pa.int32()), *((x, pa.binary()) for x in ("words", "counts", "places", "held", "blocks"))])
+            yield pa.RecordBatch.from_pylist([{x: b"".join(rows[x].to_pylist()) for x in _COLUMNS}
+                                              | {"slice": rows["slice"][0].as_py(), "blocks": blocks.tobytes()}], schema=_SHARD)
 
 
 def seat(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -138,16 +134,16 @@ class Model:
 
 
 class Shard:
-    """All occurrences of the shard's words, as (word, context) cells."""
+    """All occurrences of a slice's words, as (word, context) cells."""
 
     def __init__(self, row: dict):
-        self.number = row["shard"]
+        self.number = row["slice"]
         self.blocks, per_block, docs = np.frombuffer(row["blocks"], np.int64).reshape(3, -1)
         self.doc_ends = np.cumsum(docs)
         counts, places = np.frombuffer(row["counts"], np.uint32), np.frombuffer(row["places"], np.uint32)
         distinct, which = np.unique(np.frombuffer(row["words"], np.uint64), return_inverse=True)
         block = np.repeat(np.repeat(np.arange(len(docs)), per_block), counts)
-        doc = (places & np.uint32(BLOCK_DOCS - 1)).astype(np.int64) + (self.doc_ends - docs)[block]
+        doc = (places & np.uint32((1 << DOC_BITS) - 1)).astype(np.int64) + (self.doc_ends - docs)[block]
         key = (np.repeat(which, counts) << CONTEXT_BITS) | (places >> np.uint32(DOC_BITS)).astype(np.int64)
         order = np.argsort(key, kind="stable")
         key, self.doc = key[order], doc[order]
@@ -209,19 +205,27 @@ class Shard:
 _SUMS = ["shared", "shared_tables", "vocabulary", "tokens", "pairs_once", "pairs_twice", "words_once", "words_twice"]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+            pa.default_memory_pool().release_unused()
+
+
 def _sweep(shards: DataFrame, history: list[Totals]) -> Totals:
-    """Seat every shard's words once more and add up the totals, a range of contexts at a time."""
+    """Seat all words once more and add up the totals, a range of contexts at a time."""
     shared = shards.sparkSession.sparkContext.broadcast(Model(history))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                customers, tables, sums = Shard(batch.slice(i, 1).to_pylist()[0]).totals(shared.value, len(history))
-                parts = np.stack([customers, tables]).reshape(2, -1, CONTEXT_PART).transpose(1, 0, 2).reshape(-1, 2 * CONTEXT_PART)
-                values = [*parts, np.array([sums[k] for k in _SUMS])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(len(values)), pa.int32()), pa.array([v.astype(np.int64) for v in values], pa.list_(pa.int64()))],
-                    ["part", "values"])
+        contexts, sums = np.zeros((2, CONTEXTS), np.int64), np.zeros(len(_SUMS), np.int64)
+        for row in _slices(batches):
+            customers, tables, own = Shard(row).totals(shared.value, len(history))
+            contexts += np.stack([customers, tables])
+            sums += np.array([own[k] for k in _SUMS])
+        if sums.any():
+            values = [*contexts.reshape(2, -1, CONTEXT_PART).transpose(1, 0, 2).reshape(-1, 2 * CONTEXT_PART), sums]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values, pa.list_(pa.int64()))],
+                                             ["part", "values"])
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -235,6 +239,7 @@ def _sweep(shards: DataFrame, history: list[Totals]) -> Totals:
     # As many rows as there are ranges of contexts, whatever the corpus.
     rows = {r["part"]: np.array(r["values"]) for r in
             shards.mapInArrow(run, schema).repartition("part").mapInArrow(added, schema).toArrow().to_pylist()}
+    shared.destroy()
     last = CONTEXTS // CONTEXT_PART
     if not rows:
         return Totals(np.zeros(CONTEXTS), np.zeros(CONTEXTS), dict.fromkeys(_SUMS, 0))
@@ -243,33 +248,45 @@ def _sweep(shards: DataFrame, history: list[Totals]) -> Totals:
 
 
 def _scored(shards: DataFrame, model: Model) -> DataFrame:
-    """For each block and shard, the documents' sums over the shard's words."""
+    """The documents' sums over each task's words, block by block."""
     shared = shards.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                s = Shard(batch.slice(i, 1).to_pylist()[0])
-                docs = int(s.doc_ends[-1])
-                seen = s.seen[s.word][s.cell]
-                sums = [np.bincount(s.doc, w, docs) for w in (np.log10(s.probabilities(shared.value))[s.cell],
-                                                              np.log10(seen + 1), seen > 0)]
-                parts = [np.split(x, s.doc_ends[:-1]) for x in sums]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(s.blocks), *(pa.array([x.tobytes() for x in p], pa.binary()) for p in parts)],
-                    ["block", "score", "base", "known"])
+        sums: dict[int, np.ndarray] = {}
 
-    return shards.mapInArrow(run, "block long, score binary, base binary, known binary")
+        def passed_on() -> pa.RecordBatch:
+            rows = [{"block": k} | {x: v.tobytes() for x, v in zip(("score", "base", "known"), s)}
+                    | dict.fromkeys(("doc_ids", "held", "tokens"), b"") for k, s in sums.items()]
+            sums.clear()
+            return pa.RecordBatch.from_pylist(rows, schema=_SUMMED)
+
+        for row in _slices(batches):
+            s = Shard(row)
+            seen = s.seen[s.word][s.cell]
+            own = np.stack([np.bincount(s.doc, w, s.doc_ends[-1]) for w in (
+                np.log10(s.probabilities(shared.value))[s.cell], np.log10(seen + 1), seen > 0)])
+            for block, part in zip(s.blocks.tolist(), np.split(own, s.doc_ends[:-1], axis=1)):
+                sums[block] = sums.get(block, 0) + part
+            if row["slice"] == 0:
+                split = lambda x, size: [row[x][size * a:size * b] for a, b in zip([0, *s.doc_ends[:-1]], s.doc_ends)]
+                yield pa.RecordBatch.from_pylist(
+                    [{"block": k, "doc_ids": i, "held": h, "tokens": t} | dict.fromkeys(("score", "base", "known"), b"")
+                     for k, i, h, t in zip(s.blocks.tolist(), split("doc_ids", 8), split("held", 1), split("tokens", 4))], schema=_SUMMED)
+            if sum(x.shape[1] for x in sums.values()) >= DOCS_GATHERED:
+                yield passed_on()
+        yield passed_on()
+
+    return shards.mapInArrow(run, _ddl(_SUMMED))
 
 
 def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The blocks' documents, each with its sums over all shards."""
+    """The blocks' documents, each with its sums over all words."""
     for table, starts in whole_groups(batches, ["block"]):
         for low, high in zip(starts[:-1], starts[1:]):
             rows = table.slice(low, high - low)
-            total = {x: np.sum([v for v in _binary(rows, x, "f8") if len(v)], axis=0) for x in ("score", "base", "known")}
-            ids, held, tokens = (next(v for v in _binary(rows, x, k) if len(v))
-                                 for x, k in (("doc_ids", "i8"), ("held", "u1"), ("tokens", "i4")))
+            found = lambda name, kind: [np.frombuffer(x, kind) for x in rows[name].to_pylist() if x]
+            total = {x: np.sum(found(x, "f8"), axis=0) for x in ("score", "base", "known")}
+            ids, held, tokens = found("doc_ids", "i8")[0], found("held", "u1")[0], found("tokens", "i4")[0]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(held.astype(bool)), pa.array(tokens, pa.int64()), pa.array(total["known"].astype(np.int64)),
                  pa.array(total["base"]), pa.array(total["score"])],
@@ -290,20 +307,15 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 3) -> DataFrame
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(no_id)).alias("row"), "text",
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     characters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = 1 + characters // SHARD_CHARACTERS
-    dealt = stage(rows.mapInArrow(_dealt(count), _MESSAGE), "word-places")
-    shards = stage(dealt.select("shard", "block", "words", "counts", "places", "held")
-                   .repartition(count, "shard").sortWithinPartitions("shard", "block")
-                   .mapInArrow(_merged, "shard int, words binary, counts binary, places binary, held binary, blocks binary"),
-                   "word-shards")
+    tasks = 1 + characters // TASK_CHARACTERS
+    shards = stage(rows.mapInArrow(_dealt(tasks * SLICES), _ddl(_MESSAGE))
+                   .repartitionById(tasks, F.col("slice") % tasks).sortWithinPartitions("slice", "block")
+                   .mapInArrow(_merged, _ddl(_SHARD)), "word-slices")
     history: list[Totals] = []
     for _ in range(sweeps + 1):
         history.append(_sweep(shards, history))
-    nothing = F.lit(b"")
-    about = dealt.where("shard = 0").select("block", *[nothing.alias(x) for x in ("score", "base", "known")], "doc_ids", "held", "tokens")
     sums = history[0].sums
-    return (_scored(shards, Model(history)).select("*", *[nothing.alias(x) for x in ("doc_ids", "held", "tokens")])
-            .unionByName(about).repartition("block").sortWithinPartitions("block")
+    return (_scored(shards, Model(history)).repartition("block").sortWithinPartitions("block")
             .mapInArrow(_by_document, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double")
             .select(F.when(F.col("doc_id") != no_id, F.col("doc_id")).alias("doc_id"), "held_out", "n_tokens", "n_known",
                     F.lit(sums["tokens"]).cast("long").alias("train_tokens"),

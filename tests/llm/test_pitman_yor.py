@@ -17,9 +17,9 @@ def split(text):
     return re.findall(r"[^\x20\x09-\x0D]+", lower) + [None]
 
 
-@pytest.mark.parametrize("characters", [30_000_000, 50_000])
+@pytest.mark.parametrize("characters", [20_000_000, 50_000])
 def test_counts_and_base_scores(spark, data_root, monkeypatch, characters):
-    monkeypatch.setattr(pitman_yor, "SHARD_CHARACTERS", characters)
+    monkeypatch.setattr(pitman_yor, "TASK_CHARACTERS", characters)
     found = {r.doc_id: r for r in document_scores(spark, f"{data_root}/sf0.001").collect()}
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").withColumn("fold", F.crc32(F.col("doc_id").cast("string")) % 7).collect()
     seen = Counter(w for r in docs if r.fold != 2 for w in split(r.text))
@@ -48,7 +48,7 @@ def test_probabilities_add_up_to_one():
     order = np.argsort(words, kind="stable")
     distinct, counts = np.unique(words, return_counts=True)
     # Every word occurs once more, after every context, in a text held out.
-    row = lambda w, n, p, held: dict(shard=0, words=w.astype("u8").tobytes(), counts=n.astype("u4").tobytes(), places=p.astype("u4").tobytes(),
+    row = lambda w, n, p, held: dict(slice=0, words=w.astype("u8").tobytes(), counts=n.astype("u4").tobytes(), places=p.astype("u4").tobytes(),
                                      held=held, blocks=np.array([[0], [len(w)], [2]], "i8").tobytes())
     places = [np.concatenate([contexts[order][words[order] == w] << pitman_yor.DOC_BITS, (np.arange(5) << pitman_yor.DOC_BITS) | 1]) for w in distinct]
     shard = Shard(row(distinct, counts + 5, np.concatenate(places), b"\0\1"))
