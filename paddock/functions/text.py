@@ -40,7 +40,7 @@ def race_no_from_market_name(name: Column) -> Column:
 def blank_to_null(c: Column) -> Column:
     """Trimmed text, with '' and 'NaN' read as missing."""
     t = F.trim(c)
-    return F.when(t.isin("", "NaN", "nan", "None", "null"), None).otherwise(t)
+    return F.when(t.isin("", "NaN"), None).otherwise(t)
 
 
 def strip_decimal_zeros(c: Column) -> Column:

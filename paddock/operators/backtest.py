@@ -43,6 +43,11 @@ def _as_list(arr: Column, elem: str) -> Column:
         F.array(F.lit(None).cast(elem)))
 
 
+def _top(strategy: dict) -> int:
+    """How many runners of a race a strategy may back: all of them without a top_n."""
+    return 2 ** 31 - 1 if strategy["top_n"] is None else strategy["top_n"]
+
+
 def _fmt2(c: Column) -> Column:
     return F.format_string("%.2f", c)
 
@@ -78,7 +83,7 @@ def strategy_grid(grids: DataFrame) -> DataFrame:
         F.lit("_"), kv["key"], F.coalesce(kv["value"], F.lit("None")))), "")
     sid = F.concat(
         F.lit("margin_"), _fmt2(F.col("margin")),
-        F.lit("_top"), F.col("top_n").cast("string"),
+        F.lit("_top"), F.coalesce(F.col("top_n").cast("string"), F.lit("all")),
         F.lit("_stake"), _fmt2(F.col("stake")),
         F.when(F.col("min_model_prob").isNotNull(),
                F.concat(F.lit("_minprob"), _fmt2(F.col("min_model_prob")))).otherwise(F.lit("")),
@@ -169,14 +174,14 @@ def _group_struct(g: dict) -> Column:
         F.lit(margin).cast("double").alias("margin"),
         F.lit(min_p).cast("double").alias("min_model_prob"),
         F.lit(max_o).cast("double").alias("max_win_odds"),
-        F.lit(max(m["top_n"] for m in g["members"])).cast("int").alias("max_top"),
+        F.lit(max(_top(m) for m in g["members"])).cast("int").alias("max_top"),
         F.create_map(*[x for k, v in filters for x in (F.lit(k), F.lit(v))])
         .cast("map<string,string>").alias("filters"))
 
 
 def _member_struct(r: dict) -> Column:
     return F.struct(F.lit(r["grid_id"]).alias("grid_id"), F.lit(r["strategy_id"]).alias("strategy_id"),
-                    F.lit(r["top_n"]).cast("int").alias("top_n"),
+                    F.lit(_top(r)).cast("int").alias("top_n"),
                     F.lit(r["stake"]).cast("double").alias("stake"),
                     F.lit(strategy_params(r)).alias("params"))
 

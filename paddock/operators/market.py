@@ -80,7 +80,7 @@ def favourite_features(df: DataFrame, market: str = "market_id") -> DataFrame:
     vol = Window.partitionBy(market).orderBy(F.col("matched").desc_nulls_last())
     vrank = F.when(F.col("matched").isNotNull(), F.dense_rank().over(vol)).cast("int")
     return (df.withColumn("is_favourite", F.coalesce((F.col("odds") == fav).cast("int"), F.lit(0)))
-            .withColumn("odds_vs_favourite", F.col("odds") / fav)
+            .withColumn("odds_vs_favourite", F.try_divide("odds", fav))
             .withColumn("volume_rank", vrank)
             .withColumn("is_high_volume", F.coalesce((F.col("volume_rank") <= 3).cast("int"), F.lit(0))))
 

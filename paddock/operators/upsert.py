@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.history import latest_per_key
+from paddock.session import path_exists
 
 KEEP_MODES = ("latest", "existing")
 
@@ -53,11 +54,9 @@ def _log_path(root: str) -> str:
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Newest committed version number of a versioned table, or None."""
-    try:
-        log = spark.read.parquet(_log_path(root))
-    except Exception:
+    if not path_exists(spark, _log_path(root)):
         return None
-    row = log.agg(F.max("version")).first()
+    row = spark.read.parquet(_log_path(root)).agg(F.max("version")).first()
     return None if row is None or row[0] is None else int(row[0])
 
 
@@ -69,5 +68,10 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
 def commit_version(spark: SparkSession, df: DataFrame, root: str, version: int) -> None:
     """Write version ``version`` and log it; safe to repeat after a failure."""
     df.write.mode("overwrite").parquet(f"{root}/v={version}")
+    log_version(spark, root, version)
+
+
+def log_version(spark: SparkSession, root: str, version: int) -> None:
+    """Make a written version the current one; repeating it changes nothing."""
     if current_version(spark, root) != version:
         spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(_log_path(root))

@@ -10,7 +10,6 @@ files by name and keep each row's source file.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterable
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions import text
+from paddock.session import path_exists
 
 _CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 
@@ -122,7 +122,7 @@ def read_table_any(spark: SparkSession, base: str) -> DataFrame:
     for suffix, reader in ((".parquet", lambda p: spark.read.parquet(p)),
                            (".csv.gz", lambda p: read_csv_text(spark, p)),
                            (".csv", lambda p: read_csv_text(spark, p))):
-        if os.path.exists(base + suffix):
+        if path_exists(spark, base + suffix):
             return reader(base + suffix)
     raise FileNotFoundError(f"no parquet or csv table at {base}")
 

@@ -8,8 +8,9 @@ the stored rows and the batch, so replaying a batch after a restart yields
 the same table.
 
 The table is partitioned by event month and only the months a batch touches
-are read, merged, cut from their lineage with a reliable checkpoint, and
-rewritten with dynamic partition overwrite.
+are read, merged and rewritten.  The merged months are first written to a folder
+of their own beside the table; a run that stops while it replaces partitions
+leaves them there, and the next one replaces them again before it reads the table.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions import dates, keys, odds
 from paddock.operators.history import latest_per_key
-from paddock.session import ensure_checkpoint_dir
+from paddock.operators.upsert import current_version, log_version
+from paddock.session import path_exists
 from paddock.sources.tables import MARKET_HISTORY
 
 KEY = ["runner_id"]
@@ -48,11 +50,22 @@ def keyed_rows(rows: DataFrame) -> DataFrame:
         F.coalesce(dates.month_key(start_date), F.lit("unknown")).alias("event_month"))
 
 
-def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir)
-    except Exception:
-        return None
+def _replace_months(spark: SparkSession, table_dir: str, merge: int) -> None:
+    """Put the months of a finished merge into the table and log it; safe to repeat."""
+    merges = f"{table_dir}-merges"
+    (spark.read.parquet(f"{merges}/v={merge}").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_month").parquet(table_dir))
+    log_version(spark, merges, merge)
+
+
+def _stored(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
+    """The table, if there is one, after completing an interrupted merge; and the next merge's number."""
+    merges = f"{table_dir}-merges"
+    following = (current_version(spark, merges) or 0) + 1
+    if path_exists(spark, f"{merges}/v={following}/_SUCCESS"):
+        _replace_months(spark, table_dir, following)
+        following += 1
+    return (spark.read.parquet(table_dir) if path_exists(spark, table_dir) else None), following
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
@@ -64,7 +77,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
     """
     rows = keyed_rows(batch).withColumn(
         "event_month", F.min("event_month").over(Window.partitionBy(*KEY)))
-    stored = _stored(spark, table_dir)
+    stored, merge = _stored(spark, table_dir)
     if stored is not None:
         homes = stored.select(*KEY, F.col("event_month").alias("_home")).distinct()
         rows = (rows.join(homes, KEY, "left")
@@ -77,10 +90,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
         both = stored.filter(F.col("event_month").isin(months)).select(*rows.columns).unionByName(rows)
     merged = latest_per_key(both, KEY + ["event_month"], ORDER + ["_filled"],
                             ["win_market_id", "selection_id", *BODY]).select(*rows.columns)
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_month").parquet(table_dir))
+    merged.write.mode("overwrite").parquet(f"{table_dir}-merges/v={merge}")
+    _replace_months(spark, table_dir, merge)
 
 
 def start_append_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,

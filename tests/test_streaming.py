@@ -1,8 +1,10 @@
 """Streams split into many micro-batches, restarted midway, equal their batch twins."""
 
+from pathlib import Path
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
@@ -82,3 +84,26 @@ def test_store_rerun_leaves_tables_unchanged(spark, data_root, scratch):
     assert report["runners"]["inserted"] > 0
     again = {r["table_name"]: r for r in daily.append_day_to_store(spark, mh, root).collect()}
     assert all(r["inserted"] == 0 and r["updated"] == 0 for r in again.values())
+
+
+def test_a_merge_stopped_halfway_loses_no_row(spark, data_root, scratch, monkeypatch):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/market_history.parquet")
+    first, second = rows.where("selection_id % 2 = 0"), rows.where("selection_id % 2 = 1")
+    table, whole = f"{scratch}/table", f"{scratch}/whole"
+    append.merge_batch(spark, rows, whole)
+    append.merge_batch(spark, first, table)
+    with monkeypatch.context() as m:
+        m.setattr(append, "_replace_months", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            append.merge_batch(spark, second, table)
+    append.merge_batch(spark, second, table)
+    stored, expected = (append.read_runner_table(spark, x) for x in (table, whole))
+    assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0
+
+
+def test_an_unreadable_table_fails_the_batch(spark, data_root, scratch):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/market_history.parquet").limit(5)
+    (Path(scratch) / "table").mkdir()
+    (Path(scratch) / "table" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        append.merge_batch(spark, rows, f"{scratch}/table")
