@@ -134,6 +134,14 @@ def selections_limited(scored: DataFrame, margin: float = 1.05, top: int | None
     return scored.sparkSession.range(1).select(n.alias("qualified"), (n > limit).alias("limited"))
 
 
+def selection_filters(scored: DataFrame, margin: float = 1.05, top: int | None = None) -> DataFrame:
+    """Each track of the value selections with its race numbers and months, all in order."""
+    return (value_selections(scored, margin, top).groupBy("track")
+            .agg(F.sort_array(F.collect_set("race_no")).alias("race_nos"),
+                 F.sort_array(F.collect_set(F.date_format("event_date", "yyyy-MM"))).alias("months"))
+            .orderBy("track"))
+
+
 def race_groups(sel: DataFrame) -> DataFrame:
     """Selections grouped per race, in race order."""
     g = sel.groupBy("event_date", "track", "race_no", "win_market_id").agg(

@@ -73,6 +73,13 @@ def selections_limited(spark: SparkSession, data_dir: str, start: str | None = N
     return serving.selections_limited(scored, margin, top, limit)
 
 
+def selection_filters(spark: SparkSession, data_dir: str, start: str | None = None,
+                      end: str | None = None, model_version: str = DEFAULT_MODEL_VERSION,
+                      margin: float = 1.05, top: int | None = None) -> DataFrame:
+    """Sorted choices for filtering the value selections by track, race number and month."""
+    return serving.selection_filters(model_free_score(spark, data_dir, model_version, start, end), margin, top)
+
+
 def race_groups(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return serving.race_groups(selections(spark, data_dir, **params))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import bands, dates, odds, stats, text
 from paddock.operators import horse, market, models, ranking
+from paddock.plans import scores
 
 
 def one(spark, expr, schema="x string", value=None):
@@ -151,3 +152,14 @@ def _market_rows(spark, rows):
                  ingested_at=start, win_result="LOSER", win_bsp=5.0)
         data.append(tuple(r[f.name] for f in MARKET_HISTORY.fields))
     return spark.createDataFrame(data, MARKET_HISTORY)
+
+
+def test_selection_filters_hold_every_selection(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    rows = scores.selections(spark, data_dir, limit=10 ** 6).collect()
+    found = scores.selection_filters(spark, data_dir).collect()
+    assert [r.track for r in found] == sorted({r.track for r in rows})
+    for r in found:
+        own = [x for x in rows if x.track == r.track]
+        assert r.race_nos == sorted({x.race_no for x in own if x.race_no is not None})
+        assert r.months == sorted({f"{x.event_date:%Y-%m}" for x in own if x.event_date})
