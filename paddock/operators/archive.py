@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions import text
-from paddock.operators import models
+from paddock.functions import odds, text
+from paddock.operators import history, models
 
-ARCHIVE_FEATURES = ["race_distance", "barrier", "weight", "runs_life", "wins_life", "win_rate_life"]
+ARCHIVE_FEATURES = ["race_distance", "barrier", "weight", "starting_price", "runs_life", "wins_life",
+                    "win_rate_life"]
 
 
 def career_rows(result_archive: DataFrame, cutoff_year: int) -> DataFrame:
@@ -23,6 +24,7 @@ def career_rows(result_archive: DataFrame, cutoff_year: int) -> DataFrame:
             .filter(F.year("race_date") <= cutoff_year)
             .withColumn("horse_name_norm", text.norm_name(F.col("horse")))
             .filter(F.col("horse_name_norm").isNotNull())
+            .withColumns({c: odds.nan_to_null(F.col(c)) for c in ("weight", "starting_price")})
             .withColumn("y", F.coalesce((F.col("finishing_position") == 1).cast("int"), F.lit(0))))
     w = Window.partitionBy("horse_name_norm").orderBy(
         "race_date", "venue", "race_distance", "barrier", "finishing_position")
@@ -53,3 +55,11 @@ def model_horse_ratings(result_archive: DataFrame, cutoff_year: int, num_trees:
         F.max("win_rate_life").alias("win_rate_life"), F.avg("model_prob").alias("model_prob"))
     ratings = ratings.withColumn("horse_rating", 0.6 * F.col("model_prob") + 0.4 * F.col("win_rate_life"))
     return ratings, auc
+
+
+def apply_archive_ratings(market_history: DataFrame, ratings: DataFrame, cutoff_year: int) -> DataFrame:
+    """Market runners after the cutoff year with their horse's archive rating, NULL without one."""
+    later = (history.runners(market_history).where(F.year("event_date") > cutoff_year)
+             .select("win_market_id", "selection_id", "event_date", "horse_name_norm"))
+    rated = ratings.select("horse_name_norm", "runs_life", "win_rate_life", "model_prob", "horse_rating")
+    return later.join(rated, "horse_name_norm", "left").select(*later.columns, *rated.columns[1:])

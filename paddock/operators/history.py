@@ -61,8 +61,10 @@ def current_rows(market_history: DataFrame, columns: Iterable[str] | None = None
     (most non-NULL fields), then the greatest content in column order, so
     every job sees the same current row.  That decision needs the whole
     row, so all columns are read here; jobs that only need a few columns
-    read the landed runner table instead, where pruning applies.
+    read the landed runner table instead, where pruning applies.  NaN counts
+    as NULL, in the choice as in the result.
     """
+    market_history = clean_doubles(market_history)
     body = [c for c in market_history.columns if c not in KEY and c not in ("ingested_at", "source_file")]
     filled = sum((F.col(c).isNotNull().cast("int") for c in body), F.lit(0))
     staged = market_history.withColumn("_filled", filled)
@@ -102,8 +104,8 @@ def with_runner_fields(df: DataFrame) -> DataFrame:
 
 
 def runners(market_history: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Current runner rows with NaN cleaned and the standard fields derived."""
-    return with_runner_fields(clean_doubles(current_rows(market_history, columns)))
+    """Current runner rows with the standard fields derived."""
+    return with_runner_fields(current_rows(market_history, columns))
 
 
 def not_removed(result: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import odds
 from paddock.operators import history, ranking
+from paddock.session import ensure_checkpoint_dir
 
 DEFAULT_SPLIT_DATE = "2025-01-01"
 
@@ -47,6 +48,22 @@ def horse_stats(settled: DataFrame, min_starts: int = 3) -> DataFrame:
         .filter(F.col("total_starts") >= min_starts))
 
 
+def raw_score(big_m: Column) -> Column:
+    """The unscaled rating of a row of ``horse_stats``, given the largest market score of all horses."""
+    m = F.lit(1.0) / F.col("avg_odds")
+    return (0.35 * (100.0 * F.col("win_rate"))
+            + 0.30 * (100.0 * m / big_m)
+            + 0.20 * (100.0 * F.col("place_rate"))
+            + 0.10 * (5.0 * F.log1p(F.col("total_starts").cast("double")))
+            + 0.05 * (3.0 * F.log1p(F.col("avg_volume"))))
+
+
+def scaled_rating(raw: Column, lo: Column, hi: Column) -> Column:
+    """A raw score on the scale from 20 (``lo``) to 100 (``hi``), to one decimal."""
+    scaled = F.when(hi == lo, F.lit(20.0)).otherwise(F.lit(20.0) + F.lit(80.0) * (raw - lo) / (hi - lo))
+    return F.when(raw.isNull(), None).otherwise(F.bround(scaled, 1))
+
+
 def horse_ratings(stats: DataFrame) -> DataFrame:
     """Composite 20-100 rating.
 
@@ -54,20 +71,11 @@ def horse_ratings(stats: DataFrame) -> DataFrame:
     where the market score is 1/avg_odds scaled by its largest value, then
     min-max scaled to 20..100 and rounded half-to-even to one decimal.
     """
-    m = F.lit(1.0) / F.col("avg_odds")
     big_m = stats.select(F.max(F.lit(1.0) / F.col("avg_odds"))).scalar()
-    raw = (0.35 * (100.0 * F.col("win_rate"))
-           + 0.30 * (100.0 * m / big_m)
-           + 0.20 * (100.0 * F.col("place_rate"))
-           + 0.10 * (5.0 * F.log1p(F.col("total_starts").cast("double")))
-           + 0.05 * (3.0 * F.log1p(F.col("avg_volume"))))
-    with_raw = stats.withColumn("_raw", raw)
+    with_raw = stats.withColumn("_raw", raw_score(big_m))
     lo = with_raw.select(F.min("_raw")).scalar()
     hi = with_raw.select(F.max("_raw")).scalar()
-    scaled = F.when(hi == lo, F.lit(20.0)).otherwise(
-        F.lit(20.0) + F.lit(80.0) * (F.col("_raw") - lo) / (hi - lo))
-    rating = F.when(F.col("_raw").isNull(), None).otherwise(F.bround(scaled, 1))
-    return with_raw.select("horse_name_norm", rating.alias("market_rating"), "win_rate",
+    return with_raw.select("horse_name_norm", scaled_rating(F.col("_raw"), lo, hi).alias("market_rating"), "win_rate",
                            "place_rate", "total_wins", "total_starts", "avg_odds")
 
 
@@ -134,6 +142,69 @@ def _undated_prior(settled: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("prior_avg_odds"))
 
 
+def _careers(rows: DataFrame, min_starts: int) -> DataFrame:
+    """Each horse's statistics after each of its race days, with the day it next races (``until``).
+
+    Rows are summed per horse and day first, so that the window over a horse
+    holds one row per day.
+    """
+    odds_ = F.col("odds")
+    valid = F.coalesce(odds_ > 1.0, F.lit(False))
+    placed = ((F.col("won") == 1) | (odds_ < 5.0)).cast("int")
+    daily = rows.where("horse_name_norm is not null and event_date is not null").groupBy(
+        "horse_name_norm", "event_date").agg(
+        F.count_if(valid).alias("n"), F.sum(F.when(valid, F.col("won"))).alias("w"),
+        F.sum(F.when(valid, placed)).alias("pl"), F.sum(F.when(valid, odds_)).alias("o"),
+        F.sum(F.when(valid, F.col("win_bsp_volume"))).alias("v"),
+        F.count(F.when(valid, F.col("win_bsp_volume"))).alias("vn"))
+    horse = Window.partitionBy("horse_name_norm").orderBy("event_date")
+    so_far = horse.rowsBetween(Window.unboundedPreceding, 0)
+    total = daily.select("horse_name_norm", F.col("event_date").alias("since"),
+                         F.lead("event_date").over(horse).alias("until"),
+                         *[F.sum(c).over(so_far).alias(c) for c in ("n", "w", "pl", "o", "v", "vn")])
+    return total.where(F.col("n") >= min_starts).select(
+        "horse_name_norm", "since", "until", (F.col("w") / F.col("n")).alias("win_rate"),
+        (F.col("pl") / F.col("n")).alias("place_rate"), F.col("n").alias("total_starts"),
+        (F.col("o") / F.col("n")).alias("avg_odds"), F.try_divide("v", "vn").alias("avg_volume"))
+
+
+def point_in_time_horse_ratings(market_history: DataFrame, min_starts: int = 3) -> DataFrame:
+    """The rating that ``horse_ratings`` would give each runner from the races before its day.
+
+    A rating is relative to all horses rated by that day.  A horse's figures
+    stay in force until it has raced again, so every career row is counted
+    on the racing days it covers; those are summed up per day within each task,
+    and one row per day and task is shuffled.
+    """
+    rows = history.runners(market_history, ["win_bsp_volume"]).select(
+        "win_market_id", "selection_id", "event_date", "horse_name_norm", F.col("win_bsp").alias("odds"),
+        odds.won_flag(F.col("win_result")).alias("won"), "win_bsp_volume")
+    ensure_checkpoint_dir(market_history.sparkSession)
+    rows = rows.checkpoint()
+    careers = _careers(rows, min_starts).checkpoint()
+    # One row per racing day: bounded by the calendar, whatever the number of runners.
+    days = rows.where("event_date is not null").select("event_date").distinct().select(
+        "event_date", F.row_number().over(Window.orderBy("event_date")).alias("day_no"))
+    last = days.select(F.max("day_no")).scalar()
+    start = F.broadcast(days.select(F.col("event_date").alias("since"), F.col("day_no").alias("first_no")))
+    end = F.broadcast(days.select(F.col("event_date").alias("until"), F.col("day_no").alias("last_no")))
+    in_force = (careers.join(start, "since").join(end, "until", "left")
+                .withColumn("last_no", F.coalesce("last_no", last)).where("first_no < last_no")
+                .withColumn("day_no", F.explode(F.sequence(F.col("first_no") + 1, F.col("last_no")))))
+    largest = in_force.groupBy("day_no").agg(F.max(F.lit(1.0) / F.col("avg_odds")).alias("big_m"))
+    raw = raw_score(F.col("big_m"))
+    scale = (in_force.join(F.broadcast(largest), "day_no").groupBy("day_no", "big_m")
+             .agg(F.min(raw).alias("lo"), F.max(raw).alias("hi")).join(days, "day_no"))
+    figures = ["win_rate", "place_rate", "total_starts", "avg_odds"]
+    ratings = careers.join(F.broadcast(scale), F.col("until") == F.col("event_date")).select(
+        "horse_name_norm", "event_date", scaled_rating(raw, F.col("lo"), F.col("hi")).alias("market_rating"), *figures)
+    runners = rows.select("win_market_id", "selection_id", "event_date", "horse_name_norm")
+    named = runners.where("horse_name_norm is not null").join(ratings, ["horse_name_norm", "event_date"], "left")
+    # Runners without a name match nothing and would all meet in one partition of the join.
+    return named.select(*runners.columns, "market_rating", *figures).unionByName(
+        runners.where("horse_name_norm is null"), allowMissingColumns=True)
+
+
 def _flags(starts: Column, win_rate: Column, place_rate: Column) -> list[Column]:
     return [(starts >= 10).cast("int").alias("is_experienced"),
             (starts <= 3).cast("int").alias("is_novice"),

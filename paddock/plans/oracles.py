@@ -45,8 +45,10 @@ BODY_COLUMNS = [
     "win_last_price_taken", "win_inplay_volume", "place_preplay_volume",
     "best_avail_back_at_scheduled_off", "best_avail_lay_at_scheduled_off"]
 
+DOUBLE_COLUMNS = ["distance", "win_bsp", "place_bsp", *BODY_COLUMNS[BODY_COLUMNS.index("win_bsp_volume"):]]
+
 CURRENT = f"""cur AS (
-  SELECT * FROM market_history
+  SELECT * FROM (SELECT * REPLACE ({', '.join(f'{nn(c)} AS {c}' for c in DOUBLE_COLUMNS)}) FROM market_history)
   QUALIFY row_number() OVER (PARTITION BY win_market_id, selection_id
     ORDER BY ingested_at DESC, source_file DESC,
              ({' + '.join(f'({c} IS NOT NULL)::INTEGER' for c in BODY_COLUMNS)}) DESC,

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import dates, keys, odds
-from paddock.operators.history import latest_per_key
+from paddock.operators.history import clean_doubles, latest_per_key
 from paddock.operators.upsert import current_version, log_version
 from paddock.session import path_exists
 from paddock.sources.tables import MARKET_HISTORY
@@ -44,7 +44,7 @@ def keyed_rows(rows: DataFrame) -> DataFrame:
     race_id = keys.race_key(F.col("win_market_id"))
     start_date = dates.local_date(F.col("market_start_time"))
     filled = sum((F.col(c).isNotNull().cast("int") for c in BODY), F.lit(0))
-    return rows.select(
+    return clean_doubles(rows).select(
         keys.runner_key(race_id, F.col("selection_id")).alias("runner_id"), "win_market_id",
         "selection_id", "ingested_at", "source_file", filled.alias("_filled"), *BODY,
         F.coalesce(dates.month_key(start_date), F.lit("unknown")).alias("event_month"))
