@@ -19,8 +19,8 @@ def runner_key(race_id: Column, selection_id: Column) -> Column:
 
 def meeting_key(track_name_norm: Column, event_date: Column,
                 prefix: str = MEETING_PREFIX) -> Column:
-    """prefix + first 10 hex digits of sha1(normalised track | yyyy-MM-dd)."""
-    text = F.concat(F.coalesce(track_name_norm, F.lit("None")), F.lit("|"),
+    """prefix + first 10 hex digits of sha1(normalised track | yyyy-MM-dd); a missing track is empty text."""
+    text = F.concat(F.coalesce(track_name_norm, F.lit("")), F.lit("|"),
                     F.coalesce(F.date_format(event_date, "yyyy-MM-dd"), F.lit("NaT")))
     return F.concat(F.lit(prefix), F.substring(F.sha1(text), 1, 10))
 

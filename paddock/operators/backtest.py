@@ -18,7 +18,7 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions import odds
+from paddock.functions import dates, odds
 from paddock.operators import history
 from paddock.operators.scores import latest_scores
 
@@ -281,3 +281,10 @@ def backtest_by_track(bets: DataFrame) -> DataFrame:
     return bets.groupBy("grid_id", "strategy_id", "track").agg(
         F.count(F.lit(1)).alias("bets"), F.sum("profit").alias("profit"),
         (F.avg("profit") * 100.0).alias("pot_pct"))
+
+
+def monthly_stability(bets: DataFrame) -> DataFrame:
+    """Per strategy and month with a bet: bets, profit and POT."""
+    return bets.groupBy("grid_id", "strategy_id", dates.month_key(F.col("event_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("bets"), F.sum("profit").alias("profit"),
+        (F.avg("profit") * 100.0).alias("pot_pct"))

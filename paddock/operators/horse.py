@@ -205,7 +205,7 @@ def point_in_time_horse_ratings(market_history: DataFrame, min_starts: int = 3)
         runners.where("horse_name_norm is null"), allowMissingColumns=True)
 
 
-def _flags(starts: Column, win_rate: Column, place_rate: Column) -> list[Column]:
+def rating_flags(starts: Column, win_rate: Column, place_rate: Column) -> list[Column]:
     return [(starts >= 10).cast("int").alias("is_experienced"),
             (starts <= 3).cast("int").alias("is_novice"),
             (win_rate > 0.20).cast("int").alias("is_strong_form"),
@@ -243,7 +243,7 @@ def apply_ratings(market_history: DataFrame, split_date: str = DEFAULT_SPLIT_DAT
                    rating.alias("market_rating"), wr.alias("win_rate"), pr.alias("place_rate"),
                    ts.alias("total_starts"))
     return out.select("*", (F.col("market_rating") - F.avg("market_rating").over(race)).alias("rating_advantage"),
-                      *_flags(F.col("total_starts"), F.col("win_rate"), F.col("place_rate")))
+                      *rating_flags(F.col("total_starts"), F.col("win_rate"), F.col("place_rate")))
 
 
 def rating_join_rate(applied: DataFrame) -> DataFrame:

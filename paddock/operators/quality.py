@@ -69,18 +69,19 @@ def exact_medians(values: DataFrame, columns: list[str]) -> DataFrame:
         "column_name", F.col("value").alias("median"))
 
 
-def impute_global_median(market_history: DataFrame) -> DataFrame:
-    """Every NULL of the price and volume columns replaced by its column's median.
+def fill_medians(df: DataFrame, columns: list[str]) -> DataFrame:
+    """NULLs of ``columns`` replaced by their column's exact median, computed before any filling.
 
-    Medians are computed once, before any filling, and reach the fill as one
-    scalar map; non-NULL values pass through unchanged.
+    The medians reach the fill as one scalar map; non-NULL values pass through.
     """
-    values = imputation_input(market_history)
-    medians = exact_medians(values, IMPUTED_COLUMNS)
+    medians = exact_medians(df, columns)
     m = medians.select(F.map_from_entries(F.collect_list(F.struct("column_name", "median")))).scalar()
-    return values.select("win_market_id", "selection_id",
-                         *[F.coalesce(F.col(c), F.try_element_at(m, F.lit(c))).alias(c)
-                           for c in IMPUTED_COLUMNS])
+    return df.withColumns({c: F.coalesce(F.col(c), F.try_element_at(m, F.lit(c))) for c in columns})
+
+
+def impute_global_median(market_history: DataFrame) -> DataFrame:
+    """Every NULL of the price and volume columns replaced by its column's median."""
+    return fill_medians(imputation_input(market_history), IMPUTED_COLUMNS)
 
 
 def approx_global_medians(market_history: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -121,17 +121,19 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str,
                                            * (F.col("v_hi") - F.col("v_lo"))).alias(value))
 
 
-def auc_by_group(df: DataFrame, group: list[str], score: str, label: str) -> DataFrame:
+def auc_by_group(df: DataFrame, group: list[str], score: str, label: str,
+                 bucket: Column | None = None) -> DataFrame:
     """Exact rank AUC per group: P(score of a positive > score of a negative), ties 1/2.
 
-    Scores are probabilities; positives and negatives are counted per
+    Scores are probabilities unless ``bucket`` tells how to spread others (see
+    ``prefix_sums``); positives and negatives are counted per
     distinct score, then negatives below each score come from prefix sums.
     """
     counts = (df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
               .groupBy(*group, score).agg(
                   F.sum(F.col(label).cast("long")).alias("pos"),
                   F.sum((1 - F.col(label)).cast("long")).alias("neg")))
-    ranked = prefix_sums(counts, group, score, ["neg"], unit_bucket(F.col(score)))
+    ranked = prefix_sums(counts, group, score, ["neg"], unit_bucket(F.col(score)) if bucket is None else bucket)
     auc = F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)),
                        F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("auc")
     return ranked.groupBy(*group).agg(auc) if group else ranked.agg(auc)

@@ -9,14 +9,17 @@ bounded top-k (TakeOrderedAndProject), never a full sort into one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.functions import bands, odds
+from paddock.functions import bands, dates, odds, text
 from paddock.operators import history
 from paddock.operators.scores import latest_scores
+from paddock.sources import book
 
 SCORED_COLUMNS = ["event_date", "track", "race_no", "win_market_id", "selection_id",
                   "selection_name", "model_prob", "win_odds", "implied_prob", "edge"]
@@ -97,7 +100,8 @@ def card_top3(day: DataFrame) -> DataFrame:
                     "selection_name", "model_prob", "win_odds"))
 
 
-def value_selections(scored: DataFrame, margin: float = 1.05, top: int | None = None) -> DataFrame:
+def value_selections(scored: DataFrame, margin: float = 1.05, top: int | None = None,
+                     race: Sequence[str] = ("event_date", "win_market_id")) -> DataFrame:
     """Runners whose probability beats the margin-scaled implied probability."""
     if margin < 1.0:
         raise ValueError("margin must be >= 1.0")
@@ -106,8 +110,7 @@ def value_selections(scored: DataFrame, margin: float = 1.05, top: int | None =
     if top is not None:
         if top < 1:
             raise ValueError("top must be >= 1")
-        w = Window.partitionBy("event_date", "win_market_id").orderBy(
-            F.col("edge_margin").desc(), "selection_id")
+        w = Window.partitionBy(*race).orderBy(F.col("edge_margin").desc(), "selection_id")
         rows = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top).drop("_r")
     return rows
 
@@ -188,3 +191,28 @@ def edge_variants(market_history: DataFrame, runner_scores: DataFrame, model_ver
                     odds.edge_margin(p, implied, margin).alias("edge_margin"),
                     odds.edge_odds(p, o, margin).alias("edge_odds"))
 
+
+def live_selections(latest: DataFrame, catalogue: DataFrame, runner_scores: DataFrame, model_version: str,
+                    margin: float = 1.05, top: int | None = None) -> DataFrame:
+    """Runners of catalogued live markets whose stored probability beats the latest price by ``margin``.
+
+    ``latest`` holds the latest polled odds.  Probabilities are used as stored,
+    since part of a field may be unscored.  ``top`` keeps that many per market.
+    """
+    markets = book.latest_catalogue(catalogue).select(
+        "market_id", dates.local_date(F.col("market_start_time")).alias("event_date"),
+        F.coalesce(F.nullif(F.col("event.venue"), F.lit("")), F.col("event.name")).alias("venue"),
+        text.race_no_from_market_name(F.col("market_name")).alias("race_no"))
+    names = book.catalogue_runners(catalogue).groupBy("market_id", "selection_id").agg(
+        F.max("runner_name").alias("selection_name"))
+    probs = latest_scores(runner_scores, model_version).select(
+        F.col("win_market_id").alias("market_id"), "selection_id", F.col("p").alias("model_prob"))
+    price = odds.nan_to_null(F.col("win_odds"))
+    implied = F.when(price > 0, odds.implied_prob_eps(price))
+    rows = (latest.select("market_id", "selection_id", price.alias("win_odds"), implied.alias("implied_prob"))
+            .join(markets, "market_id").join(probs, ["market_id", "selection_id"])
+            .join(names, ["market_id", "selection_id"], "left"))
+    return value_selections(rows, margin, top, race=["market_id"]).select(
+        "event_date", "venue", "race_no", "market_id", "selection_id",
+        F.coalesce("selection_name", F.col("selection_id").cast("string")).alias("selection_name"),
+        "win_odds", "model_prob", "implied_prob", "edge_margin")

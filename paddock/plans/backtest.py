@@ -46,6 +46,12 @@ def backtest_by_track(spark: SparkSession, data_dir: str,
     return bt.backtest_by_track(strategy_bets(spark, data_dir, model_version))
 
 
+def strategy_monthly_stability(spark: SparkSession, data_dir: str,
+                               model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
+    """Each strategy's back-test month by month, to see whether its edge persists."""
+    return bt.monthly_stability(strategy_bets(spark, data_dir, model_version))
+
+
 def write_bets(bets: DataFrame, path: str) -> None:
     """Store bets partitioned by event_date (dynamic overwrite of touched days)."""
     (bets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

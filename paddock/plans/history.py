@@ -64,23 +64,29 @@ def race_no_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The races table of the star schema (meetings and runners via ``write_star``)."""
+    """The races table of the star schema (meetings and runners via ``store_star``)."""
     return star.build_star_schema(_mh(spark, data_dir))
 
 
-def write_star(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
-    """Write meetings, races, runners and the manifest below ``root``."""
-    tables = star.star_tables(_mh(spark, data_dir))
-    paths = star.write_star_schema(tables, root)
-    star.row_manifest(star.read_star_schema(spark, root)).write.mode("overwrite").parquet(
-        f"{root}/manifest")
-    return paths
+def store_star(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Write meetings, races, runners and a manifest of the rows written below ``root``."""
+    written = star.write_star_schema(star.star_tables(_mh(spark, data_dir)), root)
+    counts = spark.createDataFrame(list(written.items()), "table_name string, rows long")
+    ranges = star.row_manifest(star.read_star_schema(spark, root)).drop("rows")
+    counts.join(ranges, "table_name").write.mode("overwrite").parquet(f"{root}/manifest")
+
+
+def write_star(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the star schema below ``root`` (a new work folder by default), read it back and check it."""
+    root = root or scratch_path(spark, "star")
+    store_star(spark, data_dir, root)
+    return star.check_stored(star.read_star_schema(spark, root), spark.read.parquet(f"{root}/manifest"))
 
 
 def _stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Build the star schema into a fresh folder of the shared work root and read it back."""
     root = scratch_path(spark, "star")
-    write_star(spark, data_dir, root)
+    store_star(spark, data_dir, root)
     return star.read_star_schema(spark, root)
 
 
@@ -109,6 +115,16 @@ def enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enriched_history(*_feeds(spark, data_dir))
 
 
+def tip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both outside model feeds as complete numeric features per runner."""
+    return enrich.tip_features(*_feeds(spark, data_dir))
+
+
+def tip_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an outside signal separates winners better than it could without their results."""
+    return enrich.tip_leakage_audit(*_feeds(spark, data_dir))
+
+
 def write_enriched(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Store the enriched runners partitioned by event month."""
     (enriched_history(spark, data_dir).withColumn("event_month", dates.month_key(F.col("event_date")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import horse, market
+from paddock.operators import current, horse, market
 from paddock.sources.tables import read_table
 
 
@@ -68,3 +68,13 @@ def market_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prep_market_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.prep_market_features(_mh(spark, data_dir)).select(*market.PREP_COLUMNS)
+
+
+def point_in_time_horse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each runner's horse rating from the races before its day only, for training."""
+    return horse.point_in_time_horse_ratings(_mh(spark, data_dir))
+
+
+def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market, run-cycle and prior-rating features that win models are trained on."""
+    return current.current_features(_mh(spark, data_dir))

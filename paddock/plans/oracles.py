@@ -571,7 +571,7 @@ FROM j"""
 
 STAR_CTE = UNIFIED + f""",
 st AS (
-  SELECT u.*, 'bfm_' || substr(sha1(COALESCE(track_name_norm, 'None') || '|'
+  SELECT u.*, 'bfm_' || substr(sha1(COALESCE(track_name_norm, '') || '|'
                                     || COALESCE(strftime(event_date, '%Y-%m-%d'), 'NaT')), 1, 10) AS meeting_id
   FROM u
 ),
