@@ -20,11 +20,11 @@ def strategy_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.strategy_grid(read_table(spark, data_dir, "strategy_grids"))
 
 
-def strategy_bets(spark: SparkSession, data_dir: str,
-                  model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
-    """Every bet of every strategy of the grid against the scored runners."""
+def strategy_bets(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MODEL_VERSION,
+                  runner_scores: DataFrame | None = None) -> DataFrame:
+    """Every bet of every strategy of the grid against the scored runners (by default the stored scores)."""
     mh = read_table(spark, data_dir, "market_history")
-    rs = read_table(spark, data_dir, "runner_scores")
+    rs = read_table(spark, data_dir, "runner_scores") if runner_scores is None else runner_scores
     scored = bt.require_values(bt.scored_runners(mh, rs, model_version),
                                bt.value_checks(mh, rs, model_version))
     return bt.backtest(scored, strategy_grid(spark, data_dir))
@@ -84,12 +84,13 @@ def context_insights(spark: SparkSession, data_dir: str, model_version: str = DE
     return pbk.context_insights(experience_table(spark, data_dir, model_version), min_bets)
 
 
-def playbook_parts(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MODEL_VERSION):
+def playbook_parts(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MODEL_VERSION,
+                   runner_scores: DataFrame | None = None):
     """Experiences, metrics, ROI, track and context sections of one back-test run.
 
     The bets are computed once and reused by every section.
     """
-    bets = strategy_bets(spark, data_dir, model_version).persist()
+    bets = strategy_bets(spark, data_dir, model_version, runner_scores).persist()
     strategies = strategy_grid(spark, data_dir)
     exp = pbk.experience_table(bets)
     metrics = bt.backtest_metrics(bets, strategies)
@@ -106,9 +107,10 @@ def playbook(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MO
 
 
 def publish_playbook(spark: SparkSession, data_dir: str, history_path: str,
-                     model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
+                     model_version: str = DEFAULT_MODEL_VERSION,
+                     runner_scores: DataFrame | None = None) -> DataFrame:
     """Build the snapshot, append it to the history and return the kept history."""
-    exp, metrics, roi, tracks, contexts = playbook_parts(spark, data_dir, model_version)
+    exp, metrics, roi, tracks, contexts = playbook_parts(spark, data_dir, model_version, runner_scores)
     summary = pbk.global_summary(exp, metrics, roi, tracks, contexts)
     snap = pbk.playbook_snapshot(summary, roi, tracks, contexts,
                                  {"model_version": model_version, "source": data_dir})

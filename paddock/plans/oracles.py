@@ -432,6 +432,21 @@ SELECT market_id, selection_id, runner_name,
        venue, {utc('market_start_time')} AS market_start_time
 FROM cr"""
 
+LIVE_SELECTIONS = "WITH " + BOOK_ROWS + ",\n" + CATALOGUE + ",\n" + latest_score(MODEL_VERSION) + f""",
+lo AS (SELECT market_id, selection_id, {nn('win_odds')} AS win_odds FROM br
+       QUALIFY row_number() OVER (PARTITION BY market_id, selection_id
+                                  ORDER BY fetched_at DESC, snapshot_id DESC, win_odds DESC NULLS LAST) = 1),
+nm AS (SELECT c.market_id, r.selection_id, max(r.runner_name) AS runner_name
+       FROM cat c, unnest(c.runners) AS t(r) GROUP BY ALL),
+ls AS (SELECT {local_date('c.market_start_time')} AS event_date,
+              COALESCE(NULLIF(c.event.venue, ''), c.event.name) AS venue,
+              TRY_CAST(NULLIF(regexp_extract(c.market_name, '^R(\\d+)', 1), '') AS INTEGER) AS race_no,
+              market_id, selection_id, COALESCE(nm.runner_name, CAST(selection_id AS VARCHAR)) AS selection_name,
+              win_odds, sc.p AS model_prob, CASE WHEN win_odds > 0 THEN 1 / (win_odds + 1e-9) END AS implied_prob
+       FROM lo JOIN cat c USING (market_id) LEFT JOIN nm USING (market_id, selection_id)
+       JOIN sc ON sc.win_market_id = lo.market_id AND sc.selection_id = lo.selection_id)
+SELECT *, model_prob - 1.05 * implied_prob AS edge_margin FROM ls WHERE model_prob - 1.05 * implied_prob > 0"""
+
 LINK_UNMATCHED = "WITH " + UNIFIED + f""",
 a AS (SELECT DISTINCT * FROM result_archive),
 a2 AS (SELECT *, {norm('venue')} AS venue_norm, {norm('horse')} AS hn FROM a)
@@ -689,4 +704,5 @@ def reference_sql() -> dict[str, str]:
         "row_manifest": ROW_MANIFEST,
         "flatten_market_book": FLATTEN_MARKET_BOOK,
         "source_precedence": SOURCE_PRECEDENCE,
+        "live_selections": LIVE_SELECTIONS,
     }
