@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
-from paddock.plans import daily, history, live
-from paddock.streaming import append, odds
+from paddock.plans import daily, history, linking, live
+from paddock.sources.tables import read_table
+from paddock.streaming import append, forms, odds
 
 
 def split_files(src: str, dst: str, order: str, parts: int) -> None:
@@ -107,3 +108,26 @@ def test_an_unreadable_table_fails_the_batch(spark, data_root, scratch):
     (Path(scratch) / "table" / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception):
         append.merge_batch(spark, rows, f"{scratch}/table")
+
+
+def test_form_store_keeps_the_newest_usable_fetch(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    src, table = os.path.join(scratch, "docs"), os.path.join(scratch, "store")
+    split_files(os.path.join(data_dir, "form_docs.parquet"), src, "body", 3)
+    # The first file is delivered again under another name.
+    pq.write_table(pq.read_table(os.path.join(src, "part-0000.parquet")), os.path.join(src, "again.parquet"))
+    for _ in range(2):
+        forms.start_form_store_stream(spark, src, table, os.path.join(scratch, "ckpt"), 2).awaitTermination()
+    got = [tuple(r) for r in forms.read_form_store(spark, table).collect()]
+    fetched = {r["doc_id"]: r for r in read_table(spark, data_dir, "form_docs").collect()}
+    runners = linking.ingest_form_docs(spark, data_dir).collect()
+    newest = {}
+    for doc in (fetched[i] for i in {r["doc_id"] for r in runners}):
+        newest[doc["meeting_ref"]] = max(newest.get(doc["meeting_ref"], (doc["fetched_at"], -1)),
+                                         (doc["fetched_at"], doc["doc_id"]))
+    kept = {doc_id for _, doc_id in newest.values()}
+    want = [tuple(fetched[r["doc_id"]][c] if c in ("meeting_ref", "request_month", "fetched_at") else r[c]
+                  for c in forms.COLUMNS) for r in runners if r["doc_id"] in kept]
+    assert diff(got, want) is None, diff(got, want)
+    report = forms.form_store_report(spark, table).agg(F.sum("runners"), F.sum("failed_docs")).first()
+    assert tuple(report) == (len(want), len(fetched) - len({r["doc_id"] for r in runners}))
