@@ -44,3 +44,13 @@ def local_start(d: Column, hhmmss: Column) -> Column:
 
 def midnight_ntz(d: Column) -> Column:
     return d.cast("timestamp_ntz")
+
+
+def between(day: Column, start: str | None, end: str | None) -> Column:
+    """Whether a date lies from ``start`` to ``end``, both included; None leaves a side open."""
+    out = F.lit(True)
+    if start is not None:
+        out = out & (day >= F.lit(start).cast("date"))
+    if end is not None:
+        out = out & (day <= F.lit(end).cast("date"))
+    return out

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions import dates, keys, odds, text
+from paddock.session import scratch_path
 
 KEY = ["win_market_id", "selection_id"]
 
@@ -54,24 +55,40 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str],
 
 
 def current_rows(market_history: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """The current row per runner, restricted to ``columns`` (plus the core set).
+    """The current row per runner: the core columns and ``columns`` (None: all).
 
     Copies of one delivery can share ``ingested_at`` and ``source_file`` yet
     miss different fields.  Among such copies the most complete one wins
     (most non-NULL fields), then the greatest content in column order, so
-    every job sees the same current row.  That decision needs the whole
-    row, so all columns are read here; jobs that only need a few columns
-    read the landed runner table instead, where pruning applies.  NaN counts
-    as NULL, in the choice as in the result.
+    every job sees the same current row.  Completeness is counted in the scan.
+    Columns after the last wanted one cannot change what the wanted ones hold,
+    so they are not shuffled.  NaN counts as NULL, in the choice as in the result.
     """
     market_history = clean_doubles(market_history)
-    body = [c for c in market_history.columns if c not in KEY and c not in ("ingested_at", "source_file")]
+    outer = [*KEY, "ingested_at", "source_file"]
+    body = [c for c in market_history.columns if c not in outer]
+    wanted = [c for c in dict.fromkeys([*CORE_COLUMNS, *(body if columns is None else columns)]) if c not in outer]
     filled = sum((F.col(c).isNotNull().cast("int") for c in body), F.lit(0))
     staged = market_history.withColumn("_filled", filled)
-    kept = latest_per_key(staged, KEY, ["ingested_at", "source_file", "_filled"], body)
-    wanted = list(dict.fromkeys([*CORE_COLUMNS, *(columns or market_history.columns)]))
-    return kept.select(*KEY, "ingested_at", "source_file",
-                       *[c for c in wanted if c not in KEY and c not in ("ingested_at", "source_file")])
+    compared = body[:1 + max(body.index(c) for c in wanted)]
+    return latest_per_key(staged, KEY, ["ingested_at", "source_file", "_filled"], compared).select(*outer, *wanted)
+
+
+def markets_between(market_history: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """All rows of the markets that have any row with an event date from ``start`` to ``end`` (None: open).
+
+    Every current row of those days is among them, so a view of a few days
+    reduces their markets only.  The market ids are stored first: their size
+    is then known, and Spark broadcasts them only if they are small.
+    """
+    if start is None and end is None:
+        return market_history
+    day = dates.event_date(F.col("local_meeting_date"), F.col("market_start_time"))
+    found = market_history.where(dates.between(day, start, end)).select("win_market_id").distinct()
+    spark = market_history.sparkSession
+    path = scratch_path(spark, "markets")
+    found.write.parquet(path)
+    return market_history.join(spark.read.parquet(path), "win_market_id", "left_semi")
 
 
 def clean_doubles(df: DataFrame) -> DataFrame:
@@ -103,8 +120,8 @@ def with_runner_fields(df: DataFrame) -> DataFrame:
             .withColumn("win_odds", win_odds(F.col("win_preplay_last_price_taken"), F.col("win_bsp"))))
 
 
-def runners(market_history: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Current runner rows with the standard fields derived."""
+def runners(market_history: DataFrame, columns: Iterable[str] | None = ()) -> DataFrame:
+    """Current runner rows with the standard fields derived, and the further ``columns`` (None: all)."""
     return with_runner_fields(current_rows(market_history, columns))
 
 
@@ -114,4 +131,4 @@ def not_removed(result: Column) -> Column:
 
 def unify_history(market_history: DataFrame) -> DataFrame:
     """The landed runner table: one typed, de-duplicated row per runner."""
-    return runners(market_history).select(*UNIFIED_COLUMNS)
+    return runners(market_history, None).select(*UNIFIED_COLUMNS)

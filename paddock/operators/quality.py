@@ -6,7 +6,7 @@ projection so one grouped aggregate covers every column in a single scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,8 @@ from paddock.sources.tables import PRICE_VOLUME_COLUMNS
 IMPUTED_COLUMNS = ["win_bsp", "place_bsp", "distance", *PRICE_VOLUME_COLUMNS]
 FORM_STAT_COLUMNS = ["form_score", "neural_rating", "time_rating", "ai_rank", "ai_price",
                      "prize_money"]
+# Rank error, as a share of the rows, of the approximate percentiles that bracket a median.
+BRACKET_ERROR = 1e-4
 
 
 def long_values(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -63,9 +65,25 @@ def imputation_input(market_history: DataFrame) -> DataFrame:
 
 
 def exact_medians(values: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, median) with the exact median of each column's non-NULL values."""
-    long = long_values(values, columns)
-    return ranking.exact_quantiles(long, ["column_name"], "value", [0.5]).select(
+    """(column_name, median) with the exact median of each column's non-NULL values.
+
+    Approximate percentiles on both sides of the middle bracket each median.
+    Values outside the bracket then move to its ends, which leaves the median
+    where it is, so only the few distinct values inside are shuffled and ranked.
+    """
+    sides = [0.5 - 5 * BRACKET_ERROR, 0.5 + 5 * BRACKET_ERROR]
+    brackets = values.agg(F.struct(*[
+        F.percentile_approx(F.col(c).cast("double"), sides, round(1 / BRACKET_ERROR)).alias(c)
+        for c in columns]).alias("brackets")).scalar()
+
+    def inside(c: str) -> Column:
+        low, high = brackets[c][0], brackets[c][1]
+        return F.when(F.col(c).isNotNull(), F.greatest(low, F.least(high, F.col(c).cast("double"))))
+
+    long = long_values(values.select(*[inside(c).alias(c) for c in columns]), columns)
+    # A bracket is narrow, so fine buckets still spread what it holds.
+    return ranking.exact_quantiles(long, ["column_name"], "value", [0.5],
+                                   ranking.order_bucket(F.col("value"), 2 ** 20)).select(
         "column_name", F.col("value").alias("median"))
 
 

@@ -97,16 +97,17 @@ def average_rank_pct(df: DataFrame, group: list[str], value: str) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str,
-                    quantiles: list[float]) -> DataFrame:
+                    quantiles: list[float], bucket: Column | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position q*(n-1).
 
     One row per (group, q) with columns q, n and the value; groups without
     non-NULL values are absent.  Each distinct value is checked against the
     requested positions (a constant number of quantiles), so only the two
-    order statistics around each position survive.
+    order statistics around each position survive.  ``bucket`` spreads the
+    work (see ``prefix_sums``).
     """
     counts = value_counts(df, group, value)
-    ranked = _with_group_size(prefix_sums(counts, group, value, ["cnt"]), counts, group)
+    ranked = _with_group_size(prefix_sums(counts, group, value, ["cnt"], bucket), counts, group)
     pos = F.col("q") * (F.col("n") - 1)
     staged = (ranked.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in quantiles])))
               .withColumn("pos", pos).withColumn("r_lo", F.floor("pos")).withColumn("r_hi", F.ceil("pos")))

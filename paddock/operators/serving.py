@@ -25,18 +25,12 @@ SCORED_COLUMNS = ["event_date", "track", "race_no", "win_market_id", "selection_
                   "selection_name", "model_prob", "win_odds", "implied_prob", "edge"]
 
 
-def date_range(df: DataFrame, start: str | None, end: str | None, col: str = "event_date") -> DataFrame:
-    if start is not None:
-        df = df.filter(F.col(col) >= F.lit(start).cast("date"))
-    if end is not None:
-        df = df.filter(F.col(col) <= F.lit(end).cast("date"))
-    return df
-
-
 def model_free_score(market_history: DataFrame, runner_scores: DataFrame, model_version: str,
                      start: str | None = None, end: str | None = None) -> DataFrame:
     """Serve stored probabilities: race-normalised, with implied probability and edge."""
-    rn = date_range(history.runners(market_history), start, end)
+    rows = history.runners(history.markets_between(market_history, start, end))
+    # Without a range, rows without a date stay too.
+    rn = rows.where(dates.between(F.col("event_date"), start, end))
     sc = latest_scores(runner_scores, model_version).select("win_market_id", "selection_id", "p")
     j = rn.join(sc, ["win_market_id", "selection_id"], "left")
     race = Window.partitionBy("event_date", "win_market_id")

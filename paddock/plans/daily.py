@@ -34,7 +34,7 @@ def latest_day(market_history: DataFrame) -> Column:
 
 def stored_before(market_history: DataFrame, day: Column) -> DataFrame:
     """The stored runner table as of ``day``: current rows of earlier events."""
-    rn = history.runners(market_history).filter(F.col("event_date") < day)
+    rn = history.runners(market_history, None).filter(F.col("event_date") < day)
     return rn.select(*APPEND_COLUMNS, "source_file")
 
 

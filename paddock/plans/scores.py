@@ -37,9 +37,8 @@ def latest_scored_day(scored: DataFrame) -> Column:
 def day_races(spark: SparkSession, data_dir: str, day: str | None = None,
               model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
     """All scored runners of one racing day."""
-    scored = model_free_score(spark, data_dir, model_version)
-    d = F.lit(day).cast("date") if day is not None else latest_scored_day(scored)
-    return scored.filter(F.col("event_date") == d)
+    scored = model_free_score(spark, data_dir, model_version, day, day)
+    return scored if day is not None else scored.filter(F.col("event_date") == latest_scored_day(scored))
 
 
 def day_summary(spark: SparkSession, data_dir: str, start: str | None = None,
