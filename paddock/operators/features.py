@@ -132,17 +132,15 @@ def engineer_features(market_history: DataFrame, form_runners: DataFrame, value_
 
 def impute_features(df: DataFrame) -> DataFrame:
     """Continuous NULLs take their column's exact global median; flag NULLs take 0."""
-    medians = quality.exact_medians(df, CONTINUOUS_FEATURES)
-    m = medians.select(F.map_from_entries(F.collect_list(F.struct("column_name", "median")))).scalar()
     cols = []
     for c in df.columns:
         if c in CONTINUOUS_FEATURES:
-            cols.append(F.coalesce(F.col(c).cast("double"), F.try_element_at(m, F.lit(c))).alias(c))
+            cols.append(F.coalesce(F.col(c).cast("double"), F.try_element_at("_medians", F.lit(c))).alias(c))
         elif c in FLAG_FEATURES:
             cols.append(F.coalesce(F.col(c), F.lit(0)).alias(c))
         else:
             cols.append(F.col(c))
-    return df.select(*cols)
+    return quality.with_medians(df, CONTINUOUS_FEATURES).select(*cols)
 
 
 # ---- live day --------------------------------------------------------------

@@ -77,24 +77,32 @@ def exact_medians(values: DataFrame, columns: list[str]) -> DataFrame:
         for c in columns]).alias("brackets")).scalar()
 
     def inside(c: str) -> Column:
-        low, high = brackets[c][0], brackets[c][1]
+        low, high = F.col(f"_brackets.{c}")[0], F.col(f"_brackets.{c}")[1]
         return F.when(F.col(c).isNotNull(), F.greatest(low, F.least(high, F.col(c).cast("double"))))
 
-    long = long_values(values.select(*[inside(c).alias(c) for c in columns]), columns)
+    # One column holds the subquery, however many columns read it.
+    long = long_values(values.select(*columns, brackets.alias("_brackets")).select(
+        *[inside(c).alias(c) for c in columns]), columns)
     # A bracket is narrow, so fine buckets still spread what it holds.
     return ranking.exact_quantiles(long, ["column_name"], "value", [0.5],
                                    ranking.order_bucket(F.col("value"), 2 ** 20)).select(
         "column_name", F.col("value").alias("median"))
 
 
+def with_medians(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with the map ``_medians`` from column name to exact median."""
+    medians = exact_medians(df, columns).select(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "median")))).scalar()
+    return df.withColumn("_medians", medians)
+
+
 def fill_medians(df: DataFrame, columns: list[str]) -> DataFrame:
     """NULLs of ``columns`` replaced by their column's exact median, computed before any filling.
 
     The medians reach the fill as one scalar map; non-NULL values pass through.
     """
-    medians = exact_medians(df, columns)
-    m = medians.select(F.map_from_entries(F.collect_list(F.struct("column_name", "median")))).scalar()
-    return df.withColumns({c: F.coalesce(F.col(c), F.try_element_at(m, F.lit(c))) for c in columns})
+    return with_medians(df, columns).withColumns({
+        c: F.coalesce(F.col(c), F.try_element_at("_medians", F.lit(c))) for c in columns}).drop("_medians")
 
 
 def impute_global_median(market_history: DataFrame) -> DataFrame:
