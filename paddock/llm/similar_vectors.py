@@ -1,15 +1,16 @@
-"""Near-duplicate embeddings by navigable small-world graphs.
-
-Each shard of a label's vectors becomes a hierarchy of graphs: every vector lies
-in the lowest, one in sixteen in each next one, and all link to diverse near
-neighbours.  A search goes down from the top and keeps a beam of the best
-vectors met.  Every vector searches every shard of its label.
-
-Beams widen until an audit against all vectors of the shard finds no link
-missing, and again for each query that fills its beam with links; the widest
-beam is the whole shard.  Links are confirmed by the cosine of the original
-vectors.  Tasks report a count per vector and which vectors hang together, not
-the pairs.
+"""Near-duplicate embeddings by pivots in a navigable small-world graph.
+
+Some of each shard's vectors are pivots and become a hierarchy of graphs: every
+pivot lies in the lowest, one in sixteen in each next one, and all link to diverse
+near neighbours.  A search goes down from the top and keeps a beam of the best
+pivots met, which puts every vector of the shard in the cell of a near pivot.
+
+Every vector meets every shard of its label and is compared with all vectors of
+the cells that can hold a link: by the triangle inequality for angles, a cell is
+left out only if the vector is further from its pivot than the cell's own vectors
+and a link together reach.  So no link is lost, whichever pivot a search finds, and
+both of its vectors count it.  Tasks report a count per vector and which vectors
+hang together, not the pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from paddock.llm.vectors import dealt, shards, usable
 SHARD_ROWS = 8192
 BLOCK_ROWS = 512
 LINKS = 16
-WIDTHS = (48, 192)
+VECTORS_PER_PIVOT = 16
+COMPARED_ROWS = 64
 
 
 def beam_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray,
@@ -134,53 +136,62 @@ class SmallWorld:
         return np.where(found >= 0, members[found], -1)
 
 
-def _links(graph: SmallWorld, shard: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, shard row) of every pair found with a cosine of at least ``least``."""
-    found, waiting = [], np.arange(len(queries))
-    audited = np.linspace(0, len(queries) - 1, min(32, len(queries))).astype(int)
-    true = (queries[audited] @ shard.T >= least).sum(1)
-    for width in (*WIDTHS, len(shard)):
-        if width >= len(shard):
-            for part in np.array_split(waiting, max(1, len(waiting) // 128)):
-                q, r = np.nonzero(queries[part] @ shard.T >= least - 1e-9)
-                found.append((part[q], r))
-            break
-        met = graph.search(queries[waiting].astype(np.float32), width)
-        close = np.einsum("ijk,ik->ij", shard[met], queries[waiting]) >= least - 1e-9
-        close &= met >= 0
-        counts = np.zeros(len(queries), int)
-        counts[waiting] = close.sum(1)
-        checked = np.isin(audited, waiting)
-        if (counts[audited[checked]] < true[checked]).any():
-            continue  # the audit misses a link: all search again with a wider beam
-        full = close.sum(1) > width // 2
-        q, p = np.nonzero(close & ~full[:, None])
-        found.append((waiting[q], met[q, p]))
-        waiting = waiting[full]
-        if not len(waiting):
-            break
-    return tuple(np.concatenate([x[i] for x in found]) for i in (0, 1))
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+class Cells:
+    """The vectors of a shard around their pivots."""
+
+    def __init__(self, vectors: np.ndarray, least: float):
+        # Dividing by the largest component first keeps squares of very large and small numbers finite.
+        self.vectors, self.least = vectors / np.abs(vectors).max(1, keepdims=True), least
+        self.lengths = np.linalg.norm(self.vectors, axis=1)
+        self.unit = self.vectors / self.lengths[:, None]
+        picked = np.random.default_rng(0).permutation(len(vectors))[:-(-len(vectors) // VECTORS_PER_PIVOT)]
+        self.pivots, graph = self.unit[picked], SmallWorld(self.unit[picked])
+        self.cell = np.concatenate([graph.search(self.unit[i:i + BLOCK_ROWS].astype(np.float32), 1)[:, 0]
+                                    for i in range(0, len(vectors), BLOCK_ROWS)])
+        self.radius = np.full(len(picked), -np.inf)
+        np.maximum.at(self.radius, self.cell, _angles(np.einsum("ij,ij->i", self.unit, self.pivots[self.cell])))
+
+    def links(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(query, shard row) of every pair with a cosine of at least ``least``, for some queries at a time."""
+        queries = queries / np.abs(queries).max(1, keepdims=True)
+        lengths = np.linalg.norm(queries, axis=1)
+        unit = queries / lengths[:, None]
+        away = _angles(unit @ self.pivots.T)
+        within = away <= self.radius + _angles(self.least) + 1e-6
+        order = np.argsort(away.argmin(1), kind="stable")  # queries near one pivot need the same cells
+        for start in range(0, len(order), COMPARED_ROWS):
+            part = order[start:start + COMPARED_ROWS]
+            rows = np.flatnonzero(within[part].any(0)[self.cell])
+            near = unit[part] @ self.unit[rows].T
+            q, r = np.nonzero(near >= self.least - 1e-9)
+            close = near[q, r] < self.least + 1e-9  # so close to the limit that rounding may decide
+            q, r = part[q], rows[r]
+            a, b = q[close], r[close]
+            sure = np.ones(len(q), bool)
+            sure[close] = np.einsum("ij,ij->i", queries[a], self.vectors[b]) / (lengths[a] * self.lengths[b]) >= self.least
+            yield q[sure], r[sure]
 
 
 def _linked(group: list[str], least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        graph = shard = ids = lengths = originals = None
+        cells = ids = None
         for is_shard, own, vectors in shards(batches, group):
-            # Dividing by the largest component first keeps squares of very large and small numbers finite.
-            vectors = vectors / np.abs(vectors).max(1, keepdims=True)
-            unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
             if is_shard:
-                graph, shard, ids, originals = SmallWorld(unit), unit, own, vectors
-                lengths = np.linalg.norm(vectors, axis=1)
+                cells, ids = Cells(vectors, least), own
                 continue
-            q, r = _links(graph, shard, unit, least)
-            cosine = np.einsum("ij,ij->i", vectors[q], originals[r]) / (np.linalg.norm(vectors, axis=1)[q] * lengths[r])
-            sure = (cosine >= least) & (own[q] != ids[r])
-            q, r = q[sure], r[sure]
             nodes, places = np.unique(np.concatenate([own, ids]), return_inverse=True)
-            roots = local_roots(len(nodes), places[q], places[len(own) + r])
+            counts, roots = np.zeros(len(own), int), np.arange(len(nodes))
+            for q, r in cells.links(vectors):
+                other = own[q] != ids[r]
+                q, r = q[other], r[other]
+                counts += np.bincount(q, minlength=len(own))
+                roots = local_roots(len(nodes), np.concatenate([np.arange(len(nodes)), places[q]]),
+                                    np.concatenate([roots, places[len(own) + r]]))
             hung = np.flatnonzero(roots != np.arange(len(nodes)))
-            counts = np.bincount(q, minlength=len(own))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([own, nodes[hung]]), pa.int64()),
                  pa.array(np.concatenate([own, nodes[roots[hung]]]), pa.int64()),

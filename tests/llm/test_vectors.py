@@ -80,6 +80,15 @@ def test_small_shards_copies_and_odd_vectors(spark, monkeypatch):
     assert similar_vectors(table.where("false")).count() == 0
 
 
+def test_no_link_is_lost_in_dense_clusters(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(6, 64))[rng.integers(0, 6, 4000)] + rng.normal(size=(4000, 64)) * 0.45
+    vectors[:2000] = vectors[2000:] + rng.normal(size=(2000, 64)) * 0.2
+    rows = [(i, v, 1) for i, v in enumerate(vectors.tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert as_dict(similar_vectors(table)) == plain_links(rows, 0.93)
+
+
 def test_beams_find_neighbours():
     vectors = np.random.default_rng(4).normal(size=(3000, 8))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
