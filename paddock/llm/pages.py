@@ -2,32 +2,40 @@
 
 A page becomes a stream of words in blocks, each block marked as main text, as
 template (menus, footers, adverts and the like, by their element or class) or as
-neither.  The streams of one host's pages are laid end to end and their suffixes
-sorted, which brings equal passages together.  A long passage that distinct pages
-repeat is boilerplate where a page doesn't say what its main text is.  Marked main
-text may quote and repeat others, so there it takes a passage that nearly all
-pages carry.  Blocks covered by boilerplate go, and what is unique remains.
+neither.  A passage that recurs on a tenth of a host's pages is boilerplate where a
+page doesn't say what its main text is.  Marked main text may quote and repeat
+others, so there it takes a passage that nearly all pages carry.  Only pages that
+otherwise differ count: those with half of their text or more outside such passages,
+so that versions of one article keep what they share.  Blocks covered by boilerplate
+go, and what is unique remains.
+
+A large host's pages are dealt to parts.  The streams of a part are laid end to end
+and their suffixes sorted, which brings equal passages together.  What recurs on a
+tenth of all pages does so in one part at least; these passages are then counted in
+all parts of the host, so how its pages are dealt doesn't matter.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.words import WordHashes
+from paddock.llm.words import WordHashes, mix
 
 MAIN, PLAIN, TEMPLATE = 2, 1, 0
 PASSAGE_WORDS = 8
 PAGES_TOGETHER = 512
-# Inside marked main text, boilerplate is on this share of the pages, and on so many.
-NEARLY_ALL, LEAST_PAGES = 0.9, 10
+# Boilerplate is on one page in ten and on so many at least; inside marked main text, on nine in ten and on so many.
+LEAST_PAGES, LEAST_MAIN_PAGES = 5, 10
 
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SILENT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|head|title)\b"
                      r"[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>")
@@ -110,67 +118,132 @@ def passage_ranks(words: np.ndarray, length: int) -> np.ndarray:
     return ranks
 
 
-def repeated(streams: list[np.ndarray], has_main: np.ndarray) -> list[np.ndarray]:
-    """For each page's words: whether a boilerplate passage covers them."""
-    lengths = np.array([len(s) for s in streams])
-    page = np.repeat(np.arange(len(streams)), lengths + 1)
-    words = np.concatenate([np.append(s, np.uint64(i)) for i, s in enumerate(streams)])  # a page's end is like no other
-    ranks, ends = passage_ranks(words, PASSAGE_WORDS), np.cumsum(lengths + 1) - 1
-    inside = np.arange(len(words)) + PASSAGE_WORDS <= ends[page]
-    pages = np.bincount(np.unique(ranks[inside] * len(streams) + page[inside]) // len(streams), minlength=len(words) + 1)
-    enough = np.where(has_main, max(LEAST_PAGES, NEARLY_ALL * len(streams)), 2)
-    often = inside & (pages[ranks] >= enough[page])
-    covered = np.zeros(len(words) + 1, int)
-    np.add.at(covered, np.flatnonzero(often), 1)
-    np.add.at(covered, np.flatnonzero(often) + PASSAGE_WORDS, -1)
-    return np.split((np.cumsum(covered[:-1]) > 0), ends[:-1] + 1)
-
-
-def _main_texts(pages: list[dict], hashes: WordHashes) -> list[str]:
-    split = [[t.encode("utf-8", "replace").split() for t in p["texts"]] for p in pages]
-    streams = [hashes.of([w for block in blocks for w in block]) for blocks in split]
-    has_main = np.array([MAIN in p["kinds"] for p in pages])
-    covers = repeated(streams, has_main)
-    found = []
-    for page, blocks, covered, main in zip(pages, split, covers, has_main):
-        own = [i for i, kind in enumerate(page["kinds"]) if kind == (MAIN if main else PLAIN)]
-        starts = np.concatenate([[0], np.cumsum([len(b) for b in blocks])]).astype(int)
-        unique = [i for i in own if not covered[starts[i]:starts[i + 1]].all()]
-        # A page of which nothing is unique is a copy of another, not a template.
-        found.append(" ".join(page["texts"][i] for i in unique or own))
-    return found
+def _passages(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the passage at each start."""
+    count = max(0, len(words) - PASSAGE_WORDS + 1)
+    total = np.zeros(count, np.uint64)
+    for i in range(PASSAGE_WORDS):
+        total = total * _FACTOR + words[i:i + count]
+    return mix(total[starts]).view(np.int64)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, kinds = zip(*map(page_blocks, batch.column("html").to_pylist())) if batch.num_rows else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("page_id", "url", "host", "part")),
-             pa.array(texts, pa.list_(pa.string())), pa.array(kinds, pa.list_(pa.int32()))],
-            ["page_id", "url", "host", "part", "texts", "kinds"])
+def _among(passages: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which passages are among the known ones, which are sorted."""
+    if not len(known):
+        return np.zeros(len(passages), bool)
+    return known[np.minimum(np.searchsorted(known, passages), len(known) - 1)] == passages
+
+
+@dataclass
+class Page:
+    """The words of a page's blocks, and which of them belong to its own text."""
+
+    texts: list[str]
+    own: list[int]
+    ends: np.ndarray
+    words: np.ndarray
+    is_own: np.ndarray
+    main: bool
+
+    def starts(self) -> np.ndarray:
+        """Of the passages that hold any word of the page's own text."""
+        before = np.concatenate([[0], np.cumsum(self.is_own)])
+        return np.flatnonzero(before[PASSAGE_WORDS:] > before[:-PASSAGE_WORDS])
+
+    def covered(self, starts: np.ndarray) -> np.ndarray:
+        """For each word: whether one of these passages covers it."""
+        change = np.zeros(len(self.words) + 1, int)
+        change[starts] += 1
+        change[starts + PASSAGE_WORDS] -= 1
+        return np.cumsum(change[:-1]) > 0
+
+
+def _own(kinds: list[int]) -> list[int]:
+    kind = MAIN if MAIN in kinds else PLAIN
+    return [i for i, k in enumerate(kinds) if k == kind]
+
+
+def _pages(table: pa.Table, hashes: WordHashes) -> Iterator[Page]:
+    for texts, kinds in zip(table["texts"].to_pylist(), table["kinds"].to_pylist()):
+        blocks, own = [t.encode("utf-8", "replace").split() for t in texts], _own(kinds)
+        lengths = np.array([len(b) for b in blocks], int)
+        yield Page(texts, own, np.cumsum(lengths), hashes.of([w for b in blocks for w in b]),
+                   np.repeat([k == (MAIN if MAIN in kinds else PLAIN) for k in kinds], lengths).astype(bool), MAIN in kinds)
 
 
-def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes, waiting = WordHashes(), []
+def _recurring() -> Callable[[pa.Table], pa.Table]:
+    """Passages on one in ten of a part's pages."""
+    hashes = WordHashes()
 
-    def done(pages: list[dict]) -> pa.RecordBatch:
-        texts = _main_texts(pages, hashes)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([p["page_id"] for p in pages], pa.int64()), pa.array([p["url"] for p in pages], pa.string()),
-             pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
-            ["page_id", "url", "text", "n_chars"])
+    def run(table: pa.Table) -> pa.Table:
+        least = LEAST_PAGES if table["parts"][0].as_py() == 1 else 1
+        found = np.zeros(0, np.int64)
+        if table.num_rows >= least:
+            pages = list(_pages(table, hashes))
+            lengths = np.array([len(p.words) + 1 for p in pages])
+            words = np.concatenate([np.append(p.words, np.uint64(i)) for i, p in enumerate(pages)])  # a page's end is like no other
+            starts = np.concatenate([p.starts() + at for p, at in zip(pages, np.cumsum(lengths) - lengths)])
+            page = np.repeat(np.arange(len(pages)), lengths)[starts]
+            ranks = passage_ranks(words, PASSAGE_WORDS)[starts]
+            count = np.bincount(np.unique(ranks * len(pages) + page) // len(pages), minlength=len(words))
+            often = (count[ranks] >= least) & (10 * count[ranks] >= len(pages))
+            found = np.unique(_passages(words, starts[often]))
+        return pa.table({"host": pa.array([table["host"][0].as_py()] * len(found), pa.string()), "passage": found})
+    return run
 
+
+def _counted(differing: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """On how many of a part's pages each known passage is; of those that otherwise differ, if asked."""
+    hashes = WordHashes()
+
+    def run(table: pa.Table, known: pa.Table) -> pa.Table:
+        found = [np.zeros(0, np.int64)]
+        if known.num_rows:
+            wanted = np.sort(known["passage"].to_numpy())
+            for page in _pages(table, hashes):
+                starts = page.starts()
+                passages = _passages(page.words, starts)
+                hit = _among(passages, wanted)
+                if not hit.any():
+                    continue
+                if not differing or 2 * (page.covered(starts[hit]) & page.is_own).sum() <= page.is_own.sum():
+                    found.append(np.unique(passages[hit]))
+        passages, counts = np.unique(np.concatenate(found), return_counts=True)
+        host = known["host"][0].as_py() if known.num_rows else ""
+        return pa.table({"host": pa.array([host] * len(passages), pa.string()), "passage": passages, "n": counts})
+    return run
+
+
+def _extracted() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The pages' own text without the blocks that boilerplate covers."""
+    hashes = WordHashes()
+
+    def run(table: pa.Table, known: pa.Table) -> pa.Table:
+        if known.num_rows:
+            passages, found = known["passage"].to_numpy(), []
+            in_main, passages = np.sort(passages[known["in_main"].to_numpy()]), np.sort(passages)
+            for page in _pages(table, hashes):
+                wanted = in_main if page.main else passages
+                starts = page.starts() if len(wanted) else np.zeros(0, int)
+                covered = page.covered(starts[_among(_passages(page.words, starts), wanted)] if len(starts) else starts)
+                unique = [i for i in page.own if not covered[page.ends[i - 1] if i else 0:page.ends[i]].all()]
+                # A page of which nothing is unique is a copy of another, not a template.
+                found.append(" ".join(page.texts[i] for i in unique or page.own))
+        else:
+            found = [" ".join(texts[i] for i in _own(kinds))
+                     for texts, kinds in zip(table["texts"].to_pylist(), table["kinds"].to_pylist())]
+        return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(found, pa.string()),
+                         "n_chars": pa.array([len(t) for t in found], pa.int64())})
+    return run
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for page in batch.to_pylist():
-            if waiting and (page["host"], page["part"]) != (waiting[0]["host"], waiting[0]["part"]):
-                yield done(waiting)
-                waiting = []
-            waiting.append(page)
-            if len(waiting) == 2 * PAGES_TOGETHER:  # so that no few last pages are left alone
-                yield done(waiting[:PAGES_TOGETHER])
-                waiting = waiting[PAGES_TOGETHER:]
-    if waiting:
-        yield done(waiting)
+        texts, kinds = zip(*map(page_blocks, batch.column("html").to_pylist())) if batch.num_rows else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("page_id", "url", "host", "part", "parts")),
+             pa.array(texts, pa.list_(pa.string())), pa.array(kinds, pa.list_(pa.int32()))],
+            ["page_id", "url", "host", "part", "parts", "texts", "kinds"])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -182,14 +255,28 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
-    # Hosts with a thousandth of all pages or more, of which there are at most a thousand, are dealt to several tasks.
-    counts = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    total = rows.agg(F.count("*").alias("n"))
-    large = (counts.withColumn("parts", F.floor(F.col("pages") * 1000 / total.scalar()))
-             .where((F.col("parts") >= 2) & (F.col("pages") > 2 * PAGES_TOGETHER))
-             .select("host", F.least("parts", F.floor(F.col("pages") / PAGES_TOGETHER)).alias("parts")))
-    part = F.coalesce(F.pmod(F.xxhash64("page_id"), F.col("parts")), F.lit(0)).cast("int").alias("part")
-    return (rows.join(F.broadcast(large), "host", "left").select("page_id", "url", "host", part, "html")
-            .mapInArrow(_blocks, "page_id long, url string, host string, part int, texts array<string>, kinds array<int>")
-            .repartition("host", "part").sortWithinPartitions("host", "part", "page_id")
-            .mapInArrow(_extracted, "page_id long, url string, text string, n_chars long"))
+    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
+    large = (sizes.where(F.col("pages") > 2 * PAGES_TOGETHER)
+             .select("host", F.floor(F.col("pages") / PAGES_TOGETHER).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    part = F.pmod(F.xxhash64("page_id", "url"), parts).cast("int")
+    blocks = (rows.join(F.broadcast(large), "host", "left")
+              .select("page_id", "url", "host", part.alias("part"), parts.alias("parts"), "html")
+              .mapInArrow(_blocks, "page_id long, url string, host string, part int, parts int, texts array<string>, kinds array<int>"))
+
+    def with_known(known: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Each part of a host together with the host's known passages."""
+        sent = (known.join(F.broadcast(large), "host", "left")
+                .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts"))
+        return blocks.groupBy("host", "part").cogroup(sent.groupBy("host", "part")).applyInArrow(run, schema)
+
+    def often(known: DataFrame, differing: bool) -> DataFrame:
+        counts = (with_known(known, _counted(differing), "host string, passage long, n long")
+                  .groupBy("host", "passage").agg(F.sum("n").alias("n")))
+        return counts.join(sizes, "host").where((F.col("n") >= LEAST_PAGES) & (F.col("n") * 10 >= F.col("pages")))
+
+    recurring = blocks.groupBy("host", "part").applyInArrow(_recurring(), "host string, passage long").distinct()
+    in_main = (F.col("n") >= LEAST_MAIN_PAGES) & (F.col("n") * 10 >= F.col("pages") * 9)
+    boilerplate = (often(often(recurring, False).select("host", "passage"), True)
+                   .select("host", "passage", in_main.alias("in_main")))
+    return with_known(boilerplate, _extracted(), "page_id long, url string, text string, n_chars long")

@@ -62,3 +62,27 @@ def test_templates_without_article_element(spark):
     table = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, host string")
     assert {r.page_id: r.text for r in extract_pages(table).collect()} == expected
     assert extract_pages(table.where("false")).count() == 0
+
+
+def test_versions_and_quotes_without_article_element(spark):
+    rng = random.Random(3)
+    line = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    shared, quoted = [line(30) for _ in range(4)], line(20)
+    texts = [[*shared[:2], line(25), *shared[2:]] for _ in range(6)]
+    rows = [(i, f"http://{'two' if i < 2 else 'more'}.example/{i}", t) for i, t in enumerate(texts)]
+    rows += [(i, f"http://quotes.example/{i}", [line(40), quoted]) for i in (10, 11)]
+    table = spark.createDataFrame([(i, u, "".join(f"<p>{x}</p>" for x in t)) for i, u, t in rows], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_pages(table).collect()} == {i: " ".join(t) for i, _, t in rows}
+
+
+def test_notice_on_large_host(spark, monkeypatch):
+    monkeypatch.setattr("paddock.llm.pages.PAGES_TOGETHER", 20)
+    rng = random.Random(4)
+    line = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    notice, rare, own = line(12), line(12), [line(40) for _ in range(300)]
+    # One notice is on a tenth of the pages, the other on fewer.
+    more = lambda i: notice if i % 10 == 0 else rare if i % 15 == 1 else line(10)
+    rows = [(i, f"http://large.example/{i}", text, more(i)) for i, text in enumerate(own)]
+    table = spark.createDataFrame([(i, u, f"<p>{a}</p><p>{b}</p>") for i, u, a, b in rows], "page_id long, url string, html string")
+    expected = {i: a if b == notice else f"{a} {b}" for i, _, a, b in rows}
+    assert {r.page_id: r.text for r in extract_pages(table).collect()} == expected
