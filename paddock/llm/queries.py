@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.decontamination import benchmark_overlaps
 from paddock.llm.language import fit_languages, identify_languages
 from paddock.llm.mixing import mix_sources
 from paddock.llm.near_dedup import near_duplicates
@@ -74,3 +75,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of ``documents``, learned from six of seven folds."""
     return score_texts(_table(spark, data_dir, "documents"), held_out=_fold(7) == 2)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items of ``benchmark`` occur in each row of ``documents``, by ten words in a row, and how many words they cover."""
+    found = benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
