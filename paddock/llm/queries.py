@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.decontamination import benchmark_overlaps
+from paddock.llm.hard_negatives import hard_negatives
 from paddock.llm.language import fit_languages, identify_languages
 from paddock.llm.mixing import mix_sources
 from paddock.llm.near_dedup import near_duplicates
@@ -83,3 +84,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth row of ``embeddings``, on components in whole 256ths.
+
+    Every seventh row takes the next label first, as labels in real use hold errors.
+    """
+    finite = lambda x: F.abs(x) < float("inf")
+    rows = _table(spark, data_dir, "embeddings").select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform(F.col("embedding").cast("array<double>"),
+                    lambda x: F.when(finite(x), F.floor(x * 256).cast("double")).otherwise(x)).alias("embedding"))
+    found = hard_negatives(rows, F.col("vec_id") % 100 == 0)
+    return found.withColumns({name: F.col(name).cast("long") for name in ("positive_score", "negative_score")})
