@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.alignment import align_tokenizers
 from paddock.llm.decontamination import benchmark_overlaps
 from paddock.llm.hard_negatives import hard_negatives
 from paddock.llm.language import fit_languages, identify_languages
@@ -98,3 +99,10 @@ def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
                     lambda x: F.when(finite(x), F.floor(x * 256).cast("double")).otherwise(x)).alias("embedding"))
     found = hard_negatives(rows, F.col("vec_id") % 100 == 0)
     return found.withColumns({name: F.col(name).cast("long") for name in ("positive_score", "negative_score")})
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers in $TOKENIZER_DIR meet in each row of ``documents``."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"))[0]
