@@ -30,39 +30,51 @@ BLOCK_ROWS = 1024
 
 
 class CoverTree:
-    """Nested balls over the rows of ``vectors``; node 0 holds them all."""
+    """Nested balls over ``vectors``; node 0 holds them all.
 
-    def __init__(self, vectors: np.ndarray, leaf: int = 256, fan: int = 32):
-        self.vectors, self.leaf, self.fan = vectors, leaf, fan
+    ``order`` has the rows in the order of the leaves, so that each ball is a range of it.
+    """
+
+    def __init__(self, vectors: np.ndarray, leaf: int = 512, fan: int = 32):
+        self.leaf, self.fan = leaf, fan
         squares = (vectors ** 2).sum(1)
         self.length = float(np.sqrt(squares.max()))
         self.points = np.column_stack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))])
         self.centres: list[int] = []
         self.radii: list[float] = []
         self.children: list[list[int]] = []
-        self.rows: list[np.ndarray | None] = []  # of a leaf
-        self._cover(np.arange(len(vectors)), 0, np.linalg.norm(self.points - self.points[0], axis=1))
-        self.centre_vectors = vectors[self.centres]
+        self.ranges: list[tuple[int, int]] = []
+        leaves = []
+        self._cover(np.arange(len(vectors)), 0, np.linalg.norm(self.points - self.points[0], axis=1), 0, leaves)
+        self.order = np.concatenate(leaves)
+        self.vectors, self.centre_vectors = vectors[self.order], vectors[self.centres]
         self.angles = 2 * np.arcsin(np.minimum(np.array(self.radii) / max(2 * self.length, 1e-300), 1))
 
-    def _cover(self, rows: np.ndarray, centre: int, far: np.ndarray) -> int:
+    def _cover(self, rows: np.ndarray, centre: int, far: np.ndarray, begin: int, leaves: list[np.ndarray]) -> int:
         """Adds the ball of these rows, which lie ``far`` from its centre, and all balls in it."""
         node, radius = len(self.centres), float(far.max())
         self.centres.append(centre)
         self.radii.append(radius)
         self.children.append([])
-        self.rows.append(rows if len(rows) <= self.leaf or not radius else None)
-        if self.rows[node] is None:
-            points, centres, owner, far = self.points[rows], [centre], np.zeros(len(rows), int), far.copy()
-            # The farthest row is the next centre, until all rows are within half the radius of one.
-            while len(centres) < self.fan and far.max() > radius / 2:
-                new = int(far.argmax())
-                apart = np.linalg.norm(points - points[new], axis=1)
-                closer = apart < far
-                owner[closer], far[closer] = len(centres), apart[closer]
-                centres.append(int(rows[new]))
-            self.children[node] = [self._cover(rows[owner == i], c, far[owner == i])
-                                   for i, c in enumerate(centres) if (owner == i).any()]
+        self.ranges.append((begin, begin + len(rows)))
+        if len(rows) <= self.leaf or not radius:
+            leaves.append(rows)
+            return node
+        points, centres, owner, far = self.points[rows], [centre], np.zeros(len(rows), int), far.copy()
+        # The farthest row is the next centre, until all rows are within half the radius of one or balls get too small.
+        while len(centres) < min(self.fan, 2 + len(rows) // self.leaf) and far.max() > radius / 2:
+            new = int(far.argmax())
+            apart = np.linalg.norm(points - points[new], axis=1)
+            closer = apart < far
+            owner[closer], far[closer] = len(centres), apart[closer]
+            centres.append(int(rows[new]))
+        # Balls too small to be worth a visit are one ball around the parent's centre.
+        small = (np.bincount(owner, minlength=len(centres)) < self.leaf / 8)[owner]
+        owner[small], far[small] = len(centres), np.linalg.norm(points[small] - self.points[centre], axis=1)
+        for i, new in enumerate([*centres, centre]):
+            if (own := owner == i).any():
+                self.children[node].append(self._cover(rows[own], new, far[own], begin, leaves))
+                begin += int(own.sum())
         return node
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,30 +89,37 @@ class CoverTree:
                windows: list[tuple[float, float]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """(ids, scores) of the k best allowed rows in each window of scores, ties to smaller ids.
 
-        ``least`` and ``most`` are the query's bounds.
+        ``least`` and ``most`` are the query's bounds; ``ids`` and ``allowed`` follow ``order``.
         """
         best = [(np.zeros(0, np.int64), np.zeros(0))] * len(windows)
         floors = [low if low <= high else np.inf for low, high in windows]
-        top = max((high for _, high in windows), default=-np.inf)
-        queue = [(-most[0], 0)]
-        while queue and -queue[0][0] >= min(floors, default=np.inf):
-            node = heapq.heappop(queue)[1]
-            if self.rows[node] is None:
+        queue, together = [(-most[0], 0)], 1
+        while queue:
+            # Leaves are compared 1, 2, 4 ... at a time, as few searches end early and many don't.
+            leaves, floor = [], min(floors, default=np.inf)
+            while queue and -queue[0][0] >= floor and len(leaves) < together:
+                node = heapq.heappop(queue)[1]
                 for child in self.children[node]:
-                    if least[child] <= top and any(most[child] >= f and least[child] <= high
-                                                   for f, (_, high) in zip(floors, windows)):
+                    if any(most[child] >= f and least[child] <= high for f, (_, high) in zip(floors, windows)):
                         heapq.heappush(queue, (-most[child], child))
-                continue
-            rows = self.rows[node][allowed[self.rows[node]]]
-            scores = np.einsum("ij,j->i", self.vectors[rows], query)
+                if not self.children[node]:
+                    leaves.append(self.ranges[node])
+            if not leaves:
+                break
+            together *= 2
+            scores = np.concatenate([self.vectors[begin:end] @ query for begin, end in leaves])
+            rows = np.concatenate([np.arange(begin, end) for begin, end in leaves])
+            rows, scores = rows[allowed[rows]], scores[allowed[rows]]
             for i, (_, high) in enumerate(windows):
                 fits = (scores >= floors[i]) & (scores <= high)
-                if fits.any():
-                    found, values = np.append(best[i][0], ids[rows[fits]]), np.append(best[i][1], scores[fits])
-                    order = np.lexsort((found, -values))[:k]
-                    best[i] = found[order], values[order]
-                    if len(order) == k:
-                        floors[i] = max(floors[i], float(values[order[-1]]))
+                found, values = np.append(best[i][0], ids[rows[fits]]), np.append(best[i][1], scores[fits])
+                if len(found) > 4 * k:  # sort only what can be among the best
+                    near = values >= np.partition(values, len(values) - k)[len(values) - k]
+                    found, values = found[near], values[near]
+                order = np.lexsort((found, -values))[:k]
+                best[i] = found[order], values[order]
+                if len(order) == k:
+                    floors[i] = max(floors[i], float(values[order[-1]]))
         return best
 
 
@@ -120,7 +139,8 @@ def _searched(head: int, k: int, same_label: bool, windows: Callable[[np.ndarray
         for is_shard, own, rows in shards(batches, ["size"]):
             if is_shard:
                 ids, rows = _shard(own, rows)
-                labels, tree = rows[:, 0], CoverTree(rows[:, 1:])
+                tree = CoverTree(np.ascontiguousarray(rows[:, 1:]))
+                ids, labels = ids[tree.order], rows[tree.order, 0]
                 continue
             least, most = tree.bounds(rows[:, head:])
             found = []

@@ -55,9 +55,7 @@ def test_balls_hold_their_rows_and_bounds():
     least, most = tree.bounds(queries)
     scores = queries @ vectors.T
 
-    def rows_of(node):
-        return tree.rows[node] if tree.rows[node] is not None else np.concatenate([rows_of(c) for c in tree.children[node]])
-    for node in range(len(tree.centres)):
-        inside = scores[:, rows_of(node)]
+    for node, (begin, end) in enumerate(tree.ranges):
+        inside = scores[:, tree.order[begin:end]]
         assert (least[:, node] <= inside.min(1)).all() and (inside.max(1) <= most[:, node]).all()
-    assert sorted(rows_of(0)) == list(range(3000))
+    assert sorted(tree.order) == list(range(3000)) and tree.ranges[0] == (0, 3000) and len(tree.ranges) > 100
