@@ -22,6 +22,9 @@ from paddock.session import scratch_path
 
 KEY = ["win_market_id", "selection_id"]
 
+# The partition column of landed rows, which are current already and have no copies.
+LANDED_MONTH = "event_month"
+
 # Raw columns needed to derive the standard runner fields.
 CORE_COLUMNS = [
     "local_meeting_date", "market_start_time", "track", "selection_name",
@@ -63,10 +66,13 @@ def current_rows(market_history: DataFrame, columns: Iterable[str] | None = None
     every job sees the same current row.  Completeness is counted in the scan.
     Columns after the last wanted one cannot change what the wanted ones hold,
     so they are not shuffled.  NaN counts as NULL, in the choice as in the result.
+    Landed rows are passed on as they are.
     """
-    market_history = clean_doubles(market_history)
     outer = [*KEY, "ingested_at", "source_file"]
-    body = [c for c in market_history.columns if c not in outer]
+    body = [c for c in market_history.columns if c not in outer and c != LANDED_MONTH]
+    if LANDED_MONTH in market_history.columns:
+        return market_history.select(*outer, *dict.fromkeys([*CORE_COLUMNS, *(body if columns is None else columns)]))
+    market_history = clean_doubles(market_history)
     wanted = [c for c in dict.fromkeys([*CORE_COLUMNS, *(body if columns is None else columns)]) if c not in outer]
     filled = sum((F.col(c).isNotNull().cast("int") for c in body), F.lit(0))
     staged = market_history.withColumn("_filled", filled)
@@ -78,12 +84,17 @@ def markets_between(market_history: DataFrame, start: str | None, end: str | Non
     """All rows of the markets that have any row with an event date from ``start`` to ``end`` (None: open).
 
     Every current row of those days is among them, so a view of a few days
-    reduces their markets only.  The market ids are stored first: their size
+    reduces their markets only.  Of landed rows, only those days' months are read.  The market ids are stored first: their size
     is then known, and Spark broadcasts them only if they are small.
     """
     if start is None and end is None:
         return market_history
     day = dates.event_date(F.col("local_meeting_date"), F.col("market_start_time"))
+    if LANDED_MONTH in market_history.columns:
+        months = [(F.col(LANDED_MONTH) >= start[:7]) if start else None, (F.col(LANDED_MONTH) <= end[:7]) if end else None]
+        for month in filter(lambda m: m is not None, months):
+            market_history = market_history.where(month)
+        return market_history.where(dates.between(day, start, end))
     found = market_history.where(dates.between(day, start, end)).select("win_market_id").distinct()
     spark = market_history.sparkSession
     path = scratch_path(spark, "markets")
@@ -121,7 +132,7 @@ def with_runner_fields(df: DataFrame) -> DataFrame:
 
 
 def runners(market_history: DataFrame, columns: Iterable[str] | None = ()) -> DataFrame:
-    """Current runner rows with the standard fields derived, and the further ``columns`` (None: all)."""
+    """Current runner rows, raw or landed, with the standard fields derived, and the further ``columns`` (None: all)."""
     return with_runner_fields(current_rows(market_history, columns))
 
 

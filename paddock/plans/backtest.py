@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import backtest as bt
 from paddock.operators import playbook as pbk
+from paddock.sources.landed import current_history
 from paddock.sources.tables import read_table
 
 DEFAULT_MODEL_VERSION = "wm-2023.12"
@@ -23,7 +24,7 @@ def strategy_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def strategy_bets(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MODEL_VERSION,
                   runner_scores: DataFrame | None = None) -> DataFrame:
     """Every bet of every strategy of the grid against the scored runners (by default the stored scores)."""
-    mh = read_table(spark, data_dir, "market_history")
+    mh = current_history(spark, data_dir)
     rs = read_table(spark, data_dir, "runner_scores") if runner_scores is None else runner_scores
     scored = bt.require_values(bt.scored_runners(mh, rs, model_version),
                                bt.value_checks(mh, rs, model_version))

@@ -9,68 +9,47 @@ from paddock.functions import dates
 from paddock.operators import enrich, history, market, quality, star
 from paddock.session import scratch_path
 from paddock.sources import tips
+from paddock.sources.landed import current_history
 from paddock.sources.tables import read_table
 
 
-def _mh(spark: SparkSession, data_dir: str) -> DataFrame:
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_history")
 
 
 def unify_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed, de-duplicated row per runner with keys and normalised names."""
-    return history.unify_history(_mh(spark, data_dir))
-
-
-def month_manifest(runners: DataFrame) -> DataFrame:
-    """Per event month: rows, distinct races and the date range."""
-    return runners.groupBy(dates.month_key(F.col("event_date")).alias("event_month")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("race_id").alias("distinct_races"),
-        F.min("event_date").alias("min_date"), F.max("event_date").alias("max_date"))
-
-
-def land_history(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the runner table partitioned by event month, plus a per-month manifest.
-
-    Reads the raw files with the declared schema.  Later day and range
-    queries on the landed table prune to the months they touch.
-    """
-    runners = unify_history(spark, data_dir).withColumn(
-        "event_month", dates.month_key(F.col("event_date")))
-    paths = {"runners": f"{out_dir}/runners", "manifest": f"{out_dir}/manifest"}
-    (runners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_month").parquet(paths["runners"]))
-    month_manifest(spark.read.parquet(paths["runners"])).write.mode("overwrite").parquet(paths["manifest"])
-    return paths
+    """One typed, de-duplicated row per runner with keys and normalised names, from the table landed by month."""
+    return history.unify_history(current_history(spark, data_dir))
 
 
 def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.column_coverage(_mh(spark, data_dir))
+    return quality.column_coverage(_raw(spark, data_dir))
 
 
 def track_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.track_name_variants(_mh(spark, data_dir))
+    return quality.track_name_variants(_raw(spark, data_dir))
 
 
 def impute_global_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.impute_global_median(_mh(spark, data_dir))
+    return quality.impute_global_median(current_history(spark, data_dir))
 
 
 def approx_global_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.approx_global_medians(_mh(spark, data_dir))
+    return quality.approx_global_medians(current_history(spark, data_dir))
 
 
 def race_no_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.race_no_from_time(_mh(spark, data_dir))
+    return market.race_no_from_time(current_history(spark, data_dir))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races table of the star schema (meetings and runners via ``store_star``)."""
-    return star.build_star_schema(_mh(spark, data_dir))
+    return star.build_star_schema(current_history(spark, data_dir))
 
 
 def store_star(spark: SparkSession, data_dir: str, root: str) -> None:
     """Write meetings, races, runners and a manifest of the rows written below ``root``."""
-    written = star.write_star_schema(star.star_tables(_mh(spark, data_dir)), root)
+    written = star.write_star_schema(star.star_tables(current_history(spark, data_dir)), root)
     counts = spark.createDataFrame(list(written.items()), "table_name string, rows long")
     ranges = star.row_manifest(star.read_star_schema(spark, root)).drop("rows")
     counts.join(ranges, "table_name").write.mode("overwrite").parquet(f"{root}/manifest")
@@ -95,7 +74,7 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.row_manifest(star.star_tables(_mh(spark, data_dir)))
+    return star.row_manifest(star.star_tables(current_history(spark, data_dir)))
 
 
 def canonical_value_tips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +86,7 @@ def canonical_rank_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (_mh(spark, data_dir), read_table(spark, data_dir, "value_tips"),
+    return (current_history(spark, data_dir), read_table(spark, data_dir, "value_tips"),
             read_table(spark, data_dir, "rank_tips"))
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import current, horse, market
-from paddock.sources.tables import read_table
+from paddock.sources.landed import current_history
 
 
 def _mh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "market_history")
+    return current_history(spark, data_dir)
 
 
 def horse_stats(spark: SparkSession, data_dir: str) -> DataFrame:

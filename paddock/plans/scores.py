@@ -6,19 +6,20 @@ day that has scored runners, found by a scalar subquery over the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import text
 from paddock.operators import evaluate, serving
 from paddock.plans.backtest import DEFAULT_MODEL_VERSION
+from paddock.sources.landed import MONTH, current_history, landed_months
 from paddock.sources.tables import read_table
 
 SECOND_MODEL_VERSION = "wm-2025.01"
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (read_table(spark, data_dir, "market_history"),
+    return (current_history(spark, data_dir),
             read_table(spark, data_dir, "runner_scores"))
 
 
@@ -29,16 +30,22 @@ def model_free_score(spark: SparkSession, data_dir: str, model_version: str = DE
     return serving.model_free_score(mh, rs, model_version, start, end)
 
 
-def latest_scored_day(scored: DataFrame) -> Column:
-    """The most recent event_date with at least one scored runner (lazy scalar)."""
-    return scored.filter(F.col("model_prob").isNotNull()).select(F.max("event_date")).scalar()
+def latest_scored_day(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MODEL_VERSION) -> str | None:
+    """The most recent event date with a scored runner; months are read from the latest on until one has any."""
+    runners, scores = _tables(spark, data_dir)
+    for month in landed_months(spark, data_dir):
+        scored = serving.model_free_score(runners.where(F.col(MONTH) == month), scores, model_version)
+        if (day := scored.where("model_prob is not null").agg(F.max("event_date")).first()[0]) is not None:
+            return day.isoformat()
+    return None
 
 
 def day_races(spark: SparkSession, data_dir: str, day: str | None = None,
               model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
-    """All scored runners of one racing day."""
+    """All scored runners of one racing day, by default of the latest that has any; reads that day's month only."""
+    day = day or latest_scored_day(spark, data_dir, model_version)
     scored = model_free_score(spark, data_dir, model_version, day, day)
-    return scored if day is not None else scored.filter(F.col("event_date") == latest_scored_day(scored))
+    return scored if day is not None else scored.where("false")
 
 
 def day_summary(spark: SparkSession, data_dir: str, start: str | None = None,

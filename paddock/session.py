@@ -65,10 +65,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path and the file system that it names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever store the path names; other errors are raised."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+    where, store = _file_system(spark, path)
+    return store.exists(where)
+
+
+def child_paths(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in a folder; nothing if there is no such folder."""
+    where, store = _file_system(spark, path)
+    return [f.getPath().toString() for f in store.listStatus(where)] if store.exists(where) else []
+
+
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and time of change of a file or of every file below a folder."""
+    where, store = _file_system(spark, path)
+    found, files = [], store.listFiles(where, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return found
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
