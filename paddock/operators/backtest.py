@@ -4,17 +4,14 @@ A strategy bets on the runners whose odds-unit edge over the model price is
 positive, after optional probability, odds and race-attribute filters, taking
 the ``top_n`` best edges of each race at a flat stake.
 
-The grid is configuration: a handful of rows that expand to tens of
-strategies.  Its size is counted before it is inlined into the plan, and
-strategies are applied in bounded chunks, so a large grid only adds chunks.
-Runner rows pass through a generator that emits one row per *qualifying*
-strategy, so no runner x strategy product is ever materialised.
+The grid stays a table, whatever its size.  A positive edge means a margin above
+1 / (model_prob * win_odds), so margins are dealt into bands and a runner is joined
+with the bands from its own least margin on.  Strategies that rank runners alike
+are ranked once, and read their bets off that order.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +22,8 @@ from paddock.operators.scores import latest_scores
 # Runner columns a strategy filter may name; other filter keys are ignored.
 FILTER_COLUMNS = ["track", "state_code", "racing_type", "race_type", "distance"]
 
-# Ranking groups inlined into one generator expression; larger grids are chunked.
-STRATEGY_CHUNK = 512
-# Largest grid accepted: the grid is configuration read on the driver.
-MAX_STRATEGIES = 100_000
-
-STRATEGY_COLUMNS = ["grid_id", "strategy_id", "margin", "top_n", "stake",
-                    "min_model_prob", "max_win_odds", "filters", "version"]
+# Bands of margins at most; a runner meets each of them once.
+MARGIN_BANDS = 32
 
 BET_COLUMNS = ["grid_id", "strategy_id", "win_market_id", "selection_id", "event_date",
                "track", "model_prob", "win_odds", "edge", "won_flag", "stake", "profit"]
@@ -43,11 +35,6 @@ def _as_list(arr: Column, elem: str) -> Column:
         F.array(F.lit(None).cast(elem)))
 
 
-def _top(strategy: dict) -> int:
-    """How many runners of a race a strategy may back: all of them without a top_n."""
-    return 2 ** 31 - 1 if strategy["top_n"] is None else strategy["top_n"]
-
-
 def _fmt2(c: Column) -> Column:
     return F.format_string("%.2f", c)
 
@@ -138,87 +125,40 @@ def value_checks(market_history: DataFrame, runner_scores: DataFrame, model_vers
     return {"model_prob": probs, "win_odds": prices}
 
 
-def strategy_params(row: dict) -> str:
-    """The strategy's parameters as canonical JSON (sorted keys)."""
-    filt = json.loads(row["filters"]) if row["filters"] else {}
-    params = {"filters": filt, "margin": row["margin"], "max_win_odds": row["max_win_odds"],
-              "min_model_prob": row["min_model_prob"], "stake": row["stake"],
-              "top_n": row["top_n"], "version": row["version"]}
-    return json.dumps(params, sort_keys=True)
+def _params(filters: Column) -> Column:
+    """The strategy's parameters as a JSON object with sorted keys."""
+    return F.to_json(F.struct(
+        F.map_from_entries(F.array_sort(F.map_entries(filters))).alias("filters"), "margin", "max_win_odds",
+        "min_model_prob", "stake", "top_n", "version"), {"ignoreNullFields": "false"})
 
 
-def _known_filters(row: dict) -> tuple:
-    filt = json.loads(row["filters"]) if row["filters"] else {}
-    return tuple((k, "" if v is None else str(v)) for k, v in filt.items() if k in FILTER_COLUMNS)
-
-
-def ranking_groups(rows: list[dict]) -> list[dict]:
-    """Strategies that rank runners identically, grouped.
+def with_ranking_group(strategies: DataFrame) -> DataFrame:
+    """Strategies with their wanted runner values (f_track ...), ``params`` and ranking group ``gid``.
 
     Margin, probability and odds bounds and filters decide which runners
     qualify and in what order; top_n and stake only cut and size that order.
-    So each group is ranked once and its strategies read their bets off it.
+    Strategies that share the former are one group.
     """
-    groups: dict[tuple, dict] = {}
-    for r in rows:
-        key = (r["margin"], r["min_model_prob"], r["max_win_odds"], _known_filters(r))
-        g = groups.setdefault(key, {"gid": len(groups), "key": key, "members": []})
-        g["members"].append(r)
-    return list(groups.values())
-
-
-def _group_struct(g: dict) -> Column:
-    margin, min_p, max_o, filters = g["key"]
-    return F.struct(
-        F.lit(g["gid"]).alias("gid"),
-        F.lit(margin).cast("double").alias("margin"),
-        F.lit(min_p).cast("double").alias("min_model_prob"),
-        F.lit(max_o).cast("double").alias("max_win_odds"),
-        F.lit(max(_top(m) for m in g["members"])).cast("int").alias("max_top"),
-        F.create_map(*[x for k, v in filters for x in (F.lit(k), F.lit(v))])
-        .cast("map<string,string>").alias("filters"))
-
-
-def _member_struct(r: dict) -> Column:
-    return F.struct(F.lit(r["grid_id"]).alias("grid_id"), F.lit(r["strategy_id"]).alias("strategy_id"),
-                    F.lit(_top(r)).cast("int").alias("top_n"),
-                    F.lit(r["stake"]).cast("double").alias("stake"),
-                    F.lit(strategy_params(r)).alias("params"))
-
-
-def _qualifies(g: str) -> Column:
-    """Does the runner row pass group ``g``'s bounds, filters and positive edge?"""
+    filters = F.coalesce(F.from_json("filters", "map<string,string>"), F.create_map().cast("map<string,string>"))
+    wanted = {f"f_{c}": F.when(F.map_contains_key(filters, F.lit(c)), F.coalesce(F.try_element_at(filters, F.lit(c)), F.lit("")))
+              for c in FILTER_COLUMNS}
+    group = F.to_json(F.struct("margin", "min_model_prob", "max_win_odds", *wanted), {"ignoreNullFields": "false"})
+    return strategies.withColumns(wanted).withColumns({
+        "gid": F.xxhash64(group), "params": _params(filters),
+        # Without a top_n, a strategy may back all runners of a race.
+        "top_n": F.coalesce("top_n", F.lit(2 ** 31 - 1))})
+
+
+def _qualifies() -> Column:
+    """Does the runner row pass its group's bounds, filters and positive edge?"""
     p, o = F.col("model_prob"), F.col("win_odds")
-    s = F.col(g)
-    checks = [F.coalesce(p >= s["min_model_prob"], s["min_model_prob"].isNull()),
-              F.coalesce(o <= s["max_win_odds"], s["max_win_odds"].isNull()),
-              odds.edge_odds(p, o, s["margin"]) > 0]
+    passed = (F.coalesce(p >= F.col("min_model_prob"), F.col("min_model_prob").isNull())
+              & F.coalesce(o <= F.col("max_win_odds"), F.col("max_win_odds").isNull()) & (F.col("edge") > 0))
     for c in FILTER_COLUMNS:
-        want = F.try_element_at(s["filters"], F.lit(c))
-        col = F.col(c)
-        eq = (col == want.try_cast("double")) if c == "distance" else (col == want)
-        checks.append(want.isNull() | F.coalesce(eq, F.lit(False)))
-    out = checks[0]
-    for ch in checks[1:]:
-        out = out & ch
-    return out
-
-
-def _apply_groups(base: DataFrame, groups: list[dict]) -> DataFrame:
-    """Bets of the strategies in ``groups`` (ids are local to this call)."""
-    group_arr = F.array(*[_group_struct(g) for g in groups])
-    members = F.array(*[F.array(*[_member_struct(m) for m in g["members"]]) for g in groups])
-    cand = (base.select("*", F.explode(group_arr).alias("g")).filter(_qualifies("g"))
-            .withColumn("edge", odds.edge_odds(F.col("model_prob"), F.col("win_odds"), F.col("g.margin"))))
-    w = Window.partitionBy("g.gid", "win_market_id").orderBy(F.col("edge").desc(), F.col("selection_id").asc())
-    ranked = cand.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= F.col("g.max_top"))
-    bets = (ranked.select("*", F.explode(F.element_at(members, F.col("g.gid") + 1)).alias("s"))
-            .filter(F.col("_rank") <= F.col("s.top_n")))
-    return bets.select(
-        "s.grid_id", "s.strategy_id", "win_market_id", "selection_id", "event_date", "track",
-        "model_prob", "win_odds", "edge", "won_flag", "s.stake",
-        odds.settle(F.col("won_flag"), F.col("win_odds"), F.col("s.stake")).alias("profit"),
-        "state_code", "distance", "racing_type", "race_type", "s.params")
+        want = F.col(f"f_{c}")
+        equal = F.col(c) == (want.try_cast("double") if c == "distance" else want)
+        passed = passed & (want.isNull() | F.coalesce(equal, F.lit(False)))
+    return passed
 
 
 def backtest(scored: DataFrame, strategies: DataFrame) -> DataFrame:
@@ -226,31 +166,33 @@ def backtest(scored: DataFrame, strategies: DataFrame) -> DataFrame:
 
     Besides the bet columns the rows keep the race context (state_code,
     distance, racing_type, race_type) and the strategy's ``params`` JSON.
-    The grid is configuration: its size is counted before it is read on
-    the driver, and ranking groups are inlined in bounded chunks.
     """
-    n = strategies.count()
-    if n > MAX_STRATEGIES:
-        raise ValueError(f"{n} strategies exceed the supported grid size {MAX_STRATEGIES}")
-    rows = [r.asDict() for r in
-            strategies.select(*STRATEGY_COLUMNS).orderBy("grid_id", "strategy_id").collect()]
+    members = with_ranking_group(strategies)
+    groups = members.groupBy("gid", "margin", "min_model_prob", "max_win_odds", *[f"f_{c}" for c in FILTER_COLUMNS]).agg(
+        F.max("top_n").alias("max_top"))
+    cuts = members.select(F.percentile_approx("margin", [i / MARGIN_BANDS for i in range(1, MARGIN_BANDS)])
+                          .alias("cuts")).select(F.array_distinct("cuts")).scalar()
+    band = lambda margin: F.size(F.filter(F.col("cuts"), lambda c: c <= margin))
+    # Rounding may put the least margin a little too high; the edge itself decides.
+    least = F.lit(1 - 1e-9) / (F.col("model_prob") * F.col("win_odds"))
     base = (scored.filter(F.col("model_prob").isNotNull() & F.col("win_odds").isNotNull())
-            # The per-race ranking reuses this partitioning: one shuffle of
-            # runner rows, none of runner x strategy rows.
-            .repartition("win_market_id"))
-    if not rows:
-        placeholder = {"grid_id": "", "strategy_id": "", "margin": 1.0, "top_n": 0, "stake": 0.0,
-                       "min_model_prob": None, "max_win_odds": None, "filters": "{}", "version": ""}
-        base, rows = base.filter(F.lit(False)), [placeholder]
-    groups = ranking_groups(rows)
-    parts = []
-    for i in range(0, len(groups), STRATEGY_CHUNK):
-        chunk = [dict(g, gid=j) for j, g in enumerate(groups[i:i + STRATEGY_CHUNK])]
-        parts.append(_apply_groups(base, chunk))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            .filter((F.col("model_prob") > 0) & (F.col("win_odds") > 0))
+            # The ranking reuses this partitioning as long as the groups are few enough to be sent to every task.
+            .repartition("win_market_id").withColumn("cuts", cuts)
+            .withColumn("band", F.explode(F.sequence(band(least), F.size("cuts")))).drop("cuts"))
+    edge = odds.edge_odds(F.col("model_prob"), F.col("win_odds"), F.col("margin"))
+    found = (base.join(groups.withColumn("cuts", cuts).withColumn("band", band(F.col("margin"))).drop("cuts"), "band")
+             .withColumn("edge", edge).filter(_qualifies()))
+    order = Window.partitionBy("gid", "win_market_id").orderBy(F.desc("edge"), F.asc("selection_id"))
+    ranked = (found.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= F.col("max_top"))
+              .drop("margin", "min_model_prob", "max_win_odds", "max_top"))
+    bets = (ranked.join(members.select("gid", "grid_id", "strategy_id", "top_n", "stake", "params"), "gid")
+            .filter(F.col("_rank") <= F.col("top_n")))
+    return bets.select(
+        "grid_id", "strategy_id", "win_market_id", "selection_id", "event_date", "track",
+        "model_prob", "win_odds", "edge", "won_flag", "stake",
+        odds.settle(F.col("won_flag"), F.col("win_odds"), F.col("stake")).alias("profit"),
+        "state_code", "distance", "racing_type", "race_type", "params")
 
 
 def backtest_metrics(bets: DataFrame, strategies: DataFrame) -> DataFrame:

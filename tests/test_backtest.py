@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duck
+from paddock.operators import backtest as bt
 from paddock.plans import backtest as pb
 from paddock.plans.oracles import UNIFIED, latest_score
 
@@ -157,3 +158,41 @@ def test_experience_ids_are_stable(spark, data_root):
     text = "|".join([row["strategy_id"], row["race_id"], row["runner_id"], "bet"])
     assert row["experience_id"] == hashlib.sha1(text.encode()).hexdigest()[:20]
     assert json.loads(row["params"])["top_n"] >= 1
+
+
+def made_up_runners(spark):
+    """Twelve invented runners of three races."""
+    rows = [(f"1.{r}", s, "2025-01-01", "oak", "VIC", 1200.0, "Thoroughbred", "Flat", 2.0 + s + r, int(s == r), 0.05 * (1 + (s * 7 + r) % 9))
+            for r in range(3) for s in range(4)]
+    return spark.createDataFrame(rows, "win_market_id string, selection_id long, event_date string, track string, state_code string, "
+                                       "distance double, racing_type string, race_type string, win_odds double, won_flag int, model_prob double")
+
+
+def test_more_than_a_hundred_thousand_strategies(spark):
+    margins, tops, stakes = [0.5 + i / 50 for i in range(100)], [1, 2, None], [1.0 + i for i in range(60)]
+    bounds, caps = [None, 0.1, 0.2], [None, 4.5]
+    grids = spark.createDataFrame([("g", margins, tops, stakes, bounds, caps, '{"track": ["oak", "elm"]}', "v1")], (
+        "grid_id string, margins array<double>, top_ns array<int>, stakes array<double>, min_model_probs array<double>, "
+        "max_win_odds array<double>, filters string, version string"))
+    strategies = bt.strategy_grid(grids)
+    assert strategies.count() == 100 * 3 * 60 * 3 * 2 * 2
+    runners = made_up_runners(spark)
+    bets = bt.backtest(runners, strategies).join(strategies.select("strategy_id", "margin", "top_n", "min_model_prob", "max_win_odds", "filters"),
+                                                 "strategy_id")
+    got = {tuple(r[:5]): (r["n"], r["runners"]) for r in bets.groupBy("margin", "top_n", "min_model_prob", "max_win_odds", "filters").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("selection_id").alias("runners")).collect()}
+    want, few = {}, [(r.win_market_id, r.selection_id, r.win_odds, r.model_prob) for r in runners.collect()]
+    for margin, top, bound, cap in itertools.product(margins, tops, bounds, caps):
+        chosen = []
+        for market in ("1.0", "1.1", "1.2"):
+            fits = sorted((-(o - 1 / p / margin), s) for m, s, o, p in few if m == market and o - 1 / p / margin > 0
+                          and (bound is None or p >= bound) and (cap is None or o <= cap))
+            chosen += [s for _, s in fits[:top]]
+        if chosen:
+            want[margin, top, bound, cap, '{"track":"oak"}'] = (60 * len(chosen), 60 * sum(chosen))
+    assert got == want
+
+
+def test_an_empty_grid_bets_on_nothing(spark, data_root):
+    strategies = pb.strategy_grid(spark, os.path.join(data_root, "sf0.001")).where("false")
+    assert bt.backtest(made_up_runners(spark), strategies).count() == 0
