@@ -94,13 +94,16 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
                     F.col("_q")[2].alias("q75"), "max"))
 
 
-def top_bottom(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """The k best and k worst rated horses, labelled."""
-    r = F.col("market_rating")
-    best = ratings.filter(r.isNotNull()).orderBy(r.desc(), "horse_name_norm").limit(k)
-    worst = ratings.filter(r.isNotNull()).orderBy(r.asc(), "horse_name_norm").limit(k)
-    return (best.withColumn("side", F.lit("top"))
-            .unionByName(worst.withColumn("side", F.lit("bottom"))))
+def best_worst_ratings(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The k best and the k worst rated horses, each side ranked from its extreme; ties go by name."""
+    rated, r = ratings.filter(F.col("market_rating").isNotNull()), F.col("market_rating")
+
+    def side(label: str, first: Column) -> DataFrame:
+        top = rated.orderBy(first, "horse_name_norm").limit(k)
+        place = F.row_number().over(Window.orderBy(first, "horse_name_norm"))  # over k rows
+        return top.select(F.lit(label).alias("side"), place.alias("position"), "horse_name_norm", "market_rating",
+                          "win_rate", "total_starts")
+    return side("best", r.desc()).unionByName(side("worst", r.asc()))
 
 
 def point_in_time_rating(settled: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def write_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     return paths
 
 
+def best_worst_ratings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The best and the worst rated horses, to check the rating table at a glance."""
+    return horse.best_worst_ratings(horse_ratings(spark, data_dir), k)
+
+
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return horse.rating_distribution(horse_ratings(spark, data_dir))
 

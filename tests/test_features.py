@@ -122,3 +122,13 @@ def test_the_ten_latest_snapshots_stay(spark, scratch):
     kept = playbook.playbook_history(spark, f"{scratch}/history").orderBy("rank").collect()
     assert [r["run"] for r in kept] == list(range(11, 1, -1))
     assert [r["is_latest"] for r in kept] == [True] + [False] * 9
+
+
+@pytest.mark.parametrize("k", [3, 10 ** 6])
+def test_best_and_worst_ratings(spark, small, k):
+    rated = [r for r in horses.horse_ratings(spark, small).collect() if r["market_rating"] is not None]
+    best = sorted(rated, key=lambda r: (-r["market_rating"], r["horse_name_norm"]))[:k]
+    worst = sorted(rated, key=lambda r: (r["market_rating"], r["horse_name_norm"]))[:k]
+    want = [(side, i, r["horse_name_norm"], r["market_rating"], r["win_rate"], r["total_starts"])
+            for side, rows in (("best", best), ("worst", worst)) for i, r in enumerate(rows, 1)]
+    assert sorted(map(tuple, horses.best_worst_ratings(spark, small, k).collect())) == sorted(want)
