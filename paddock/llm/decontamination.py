@@ -42,7 +42,7 @@ def item_words(text: str | None) -> list[bytes]:
 def suffix_array(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in the order of their first ``depth`` words, and each suffix's rank, which equal beginnings share.
 
-    ``words`` are numbers below len(words) + 2.  Ranks by 1, 2, 4 ... words are combined from those by half as many.
+    ``words`` are numbers from 1 to len(words) + 1; 0 stands for an end.  Ranks by 1, 2, 4 ... words are combined from those by half as many.
     """
     count, ranks, known = len(words), words.astype(np.int64), 1
     bits = (count + 2).bit_length()

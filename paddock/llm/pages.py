@@ -17,6 +17,7 @@ all parts of the host, so how its pages are dealt doesn't matter.
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from collections.abc import Callable, Iterator
@@ -24,9 +25,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.decontamination import suffix_array
 from paddock.llm.words import WordHashes, mix
 
 MAIN, PLAIN, TEMPLATE = 2, 1, 0
@@ -35,6 +38,8 @@ PAGES_TOGETHER = 512
 # Boilerplate is on one page in ten and on so many at least; inside marked main text, on nine in ten and on so many.
 LEAST_PAGES, LEAST_MAIN_PAGES = 5, 10
 
+NO_ID = -1  # stands for a null page_id when pages are named
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SILENT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|head|title)\b"
                      r"[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -45,40 +50,62 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
            "sup", "time", "tt", "u", "var", "wbr"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _TEMPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
+_COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
+# In a label with one of these, the other words say what stands beside the element.
+_BESIDE_WORDS = {"has", "with", "no", "without"}
 _TEMPLATE_WORDS = {
     "ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr",
+    "complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "gdpr",
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion",
-    "recommended", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
+    "recommended", "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget"}
 
 
-def _is_template(tag: str, attributes: str, in_main: bool) -> bool:
+@functools.lru_cache(maxsize=10_000)
+def _named(label: str) -> str:
+    """What a class, id, role or label names: a "comment", another template ("label") or nothing of the kind."""
+    words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", label).lower()))
+    if not _BESIDE_WORDS.isdisjoint(words):
+        return ""
+    return "comment" if not _COMMENT_WORDS.isdisjoint(words) else "label" if not _TEMPLATE_WORDS.isdisjoint(words) else ""
+
+
+def _why_template(tag: str, attributes: str, in_main: bool) -> str:
+    """What makes an element a template: "comment", its "tag" or its "label"; empty if nothing does."""
+    if tag in ("html", "body"):
+        return ""
+    labels = _LABELS.findall(attributes) if "=" in attributes else ()
+    found = {_named(x) for label in labels for x in label.strip("\"'").split()}
+    if "comment" in found:
+        return "comment"
     if tag in _TEMPLATE_TAGS or tag == "header" and not in_main:
-        return True
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    labels = re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(_LABELS.findall(attributes))).lower()
-    return not _TEMPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels))
+        return "tag"
+    return "label" if "label" in found and tag not in ("article", "main") else ""
 
 
 def page_blocks(source: str | None) -> tuple[list[str], list[int]]:
     """The page's visible text blocks in order, and the kind of each.
 
     Character references are decoded and white space within a block is one space.
+    Where no main text is marked and an element that only its label makes a template
+    holds most of the page's prose, the label names the page's layout, and the text
+    counts as plain.
     """
     texts, kinds, parts = [], [], []
-    main = 0
-    hidden: tuple[str, int] | None = None  # the template element around, and how deep its name is nested
+    hinted: dict[int, list[int]] = {}  # the blocks of each element that only its label makes a template
+    main = elements = 0
+    hidden: tuple[str, int, str] | None = None  # the template element around, how deep its name is nested, and why it is one
 
     def close():
         if parts:
             if text := " ".join(html.unescape("".join(parts)).split()):
+                if hidden and hidden[2] == "label":
+                    hinted.setdefault(elements, []).append(len(texts))
                 texts.append(text)
                 kinds.append(TEMPLATE if hidden else MAIN if main else PLAIN)
             parts.clear()
 
-    at, source = 0, _SILENT.sub(" ", source or "")
+    at, source = 0, _SILENT.sub("", source or "")
     for found in _TAG.finditer(source):
         if found.start() > at:
             parts.append(source[at:found.start()])
@@ -86,38 +113,34 @@ def page_blocks(source: str | None) -> tuple[list[str], list[int]]:
         if not found[2]:
             continue
         ends, tag, attributes = found[1], found[2].lower(), found[3]
-        if tag not in _INLINE or not hidden and not ends and "=" in attributes and _is_template(tag, attributes, main > 0):
+        # Within a template only comments still matter, as an article there may be one.
+        why = "" if ends or tag in _EMPTY else _why_template(tag, attributes, main > 0)
+        if hidden and (why != "comment" or tag not in ("article", "main")):
+            why = ""
+        if tag not in _INLINE or why:
             close()
-        if hidden:
+        if why and not hidden:
+            hidden, elements = (tag, 1, why), elements + 1
+        elif hidden:
             if tag == hidden[0]:
                 depth = hidden[1] + (-1 if ends else 1)
                 close()
-                hidden = (tag, depth) if depth else None
-            elif tag in ("article", "main") and not ends and not main:
+                hidden = (tag, depth, hidden[2]) if depth else None
+                continue
+            if tag in ("article", "main") and not ends and not main and not why and hidden[2] != "comment":
                 hidden = None  # an element that was never closed can't hold the main text
-        elif not ends and tag not in _EMPTY and _is_template(tag, attributes, main > 0):
-            hidden = (tag, 1)
         if tag in ("article", "main") and not hidden:
             main = max(0, main + (-1 if ends else 1))
     parts.append(source[at:])
     close()
+    if hinted and MAIN not in kinds:
+        prose = lambda blocks: sum(n for i in blocks if (n := texts[i].count(" ") + 1) >= 10)
+        largest = max(hinted.values(), key=prose)
+        if prose(largest) >= max(50, 1 + prose(i for i, k in enumerate(kinds) if k == PLAIN)):
+            kinds = [PLAIN if i in set(largest) else k for i, k in enumerate(kinds)]
     return texts, kinds
 
 
-def passage_ranks(words: np.ndarray, length: int) -> np.ndarray:
-    """The place of each suffix among all, sorted by their first ``length`` words; equal passages share it.
-
-    Ranks by 1, 2, 4 ... words are combined from those by half as many.
-    """
-    ranks, known = np.unique(words, return_inverse=True)[1], 1
-    while known < length:
-        step = min(known, length - known)
-        later = np.concatenate([ranks[step:] + 1, np.zeros(min(step, len(ranks)), ranks.dtype)])[:len(ranks)]
-        ranks = np.unique(ranks * (len(ranks) + 2) + later, return_inverse=True)[1]
-        known += step
-    return ranks
-
-
 def _passages(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of the passage at each start."""
     count = max(0, len(words) - PASSAGE_WORDS + 1)
@@ -163,6 +186,14 @@ def _own(kinds: list[int]) -> list[int]:
     return [i for i, k in enumerate(kinds) if k == kind]
 
 
+def _known(table: pa.Table, known: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The part's pages that may hold a known passage, and which rows they are."""
+    if "page_id" not in known.schema.names:
+        return table, np.ones(table.num_rows, bool)
+    named = pc.is_in(pc.fill_null(table["page_id"], NO_ID), pc.unique(known["page_id"].drop_null()))
+    return table.filter(named), named.to_numpy(zero_copy_only=False).astype(bool)
+
+
 def _pages(table: pa.Table, hashes: WordHashes) -> Iterator[Page]:
     for texts, kinds in zip(table["texts"].to_pylist(), table["kinds"].to_pylist()):
         blocks, own = [t.encode("utf-8", "replace").split() for t in texts], _own(kinds)
@@ -182,10 +213,11 @@ def _recurring() -> Callable[[pa.Table], pa.Table]:
             pages = list(_pages(table, hashes))
             lengths = np.array([len(p.words) + 1 for p in pages])
             words = np.concatenate([np.append(p.words, np.uint64(i)) for i, p in enumerate(pages)])  # a page's end is like no other
+            numbers = np.unique(words, return_inverse=True)[1] + 1
             starts = np.concatenate([p.starts() + at for p, at in zip(pages, np.cumsum(lengths) - lengths)])
             page = np.repeat(np.arange(len(pages)), lengths)[starts]
-            ranks = passage_ranks(words, PASSAGE_WORDS)[starts]
-            count = np.bincount(np.unique(ranks * len(pages) + page) // len(pages), minlength=len(words))
+            ranks = suffix_array(numbers, PASSAGE_WORDS)[1][starts]
+            count = np.bincount(np.unique(ranks * len(pages) + page) // len(pages), minlength=len(words) + 1)
             often = (count[ranks] >= least) & (10 * count[ranks] >= len(pages))
             found = np.unique(_passages(words, starts[often]))
         return pa.table({"host": pa.array([table["host"][0].as_py()] * len(found), pa.string()), "passage": found})
@@ -193,24 +225,33 @@ def _recurring() -> Callable[[pa.Table], pa.Table]:
 
 
 def _counted(differing: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """On how many of a part's pages each known passage is; of those that otherwise differ, if asked."""
+    """On how many of a part's pages each known passage is; of those that otherwise differ, if asked.
+
+    The first count also names the pages that hold any, so that later steps leave the others alone.
+    """
     hashes = WordHashes()
 
     def run(table: pa.Table, known: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64)]
-        if known.num_rows:
-            wanted = np.sort(known["passage"].to_numpy())
-            for page in _pages(table, hashes):
+        found, holding = [np.zeros(0, np.int64)], []
+        wanted = np.sort(known["passage"].drop_null().to_numpy())
+        if len(wanted) and table.num_rows:
+            pages, _ = _known(table, known)
+            for page_id, page in zip(pages["page_id"].to_pylist(), _pages(pages, hashes)):
                 starts = page.starts()
                 passages = _passages(page.words, starts)
                 hit = _among(passages, wanted)
                 if not hit.any():
                     continue
+                holding.append(NO_ID if page_id is None else page_id)
                 if not differing or 2 * (page.covered(starts[hit]) & page.is_own).sum() <= page.is_own.sum():
                     found.append(np.unique(passages[hit]))
         passages, counts = np.unique(np.concatenate(found), return_counts=True)
-        host = known["host"][0].as_py() if known.num_rows else ""
-        return pa.table({"host": pa.array([host] * len(passages), pa.string()), "passage": passages, "n": counts})
+        host, part = (known[c][0].as_py() if known.num_rows else None for c in ("host", "part"))
+        rows, none = len(passages) + len(holding), [None]
+        return pa.table({"host": pa.array([host] * rows, pa.string()), "part": pa.array([part] * rows, pa.int32()),
+                         "passage": pa.array(passages.tolist() + none * len(holding), pa.int64()),
+                         "n": pa.array(counts.tolist() + none * len(holding), pa.int64()),
+                         "page_id": pa.array(none * len(passages) + holding, pa.int64())})
     return run
 
 
@@ -219,19 +260,20 @@ def _extracted() -> Callable[[pa.Table, pa.Table], pa.Table]:
     hashes = WordHashes()
 
     def run(table: pa.Table, known: pa.Table) -> pa.Table:
-        if known.num_rows:
-            passages, found = known["passage"].to_numpy(), []
-            in_main, passages = np.sort(passages[known["in_main"].to_numpy()]), np.sort(passages)
-            for page in _pages(table, hashes):
+        found = [" ".join(texts[i] for i in _own(kinds))
+                 for texts, kinds in zip(table["texts"].to_pylist(), table["kinds"].to_pylist())]
+        boilerplate = known.filter(pc.is_valid(known["passage"]))
+        if boilerplate.num_rows and table.num_rows:
+            passages = boilerplate["passage"].to_numpy()
+            in_main, passages = np.sort(passages[boilerplate["in_main"].to_numpy()]), np.sort(passages)
+            pages, rows = _known(table, known)
+            for row, page in zip(np.flatnonzero(rows), _pages(pages, hashes)):
                 wanted = in_main if page.main else passages
                 starts = page.starts() if len(wanted) else np.zeros(0, int)
                 covered = page.covered(starts[_among(_passages(page.words, starts), wanted)] if len(starts) else starts)
                 unique = [i for i in page.own if not covered[page.ends[i - 1] if i else 0:page.ends[i]].all()]
                 # A page of which nothing is unique is a copy of another, not a template.
-                found.append(" ".join(page.texts[i] for i in unique or page.own))
-        else:
-            found = [" ".join(texts[i] for i in _own(kinds))
-                     for texts, kinds in zip(table["texts"].to_pylist(), table["kinds"].to_pylist())]
+                found[row] = " ".join(page.texts[i] for i in unique or page.own)
         return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(found, pa.string()),
                          "n_chars": pa.array([len(t) for t in found], pa.int64())})
     return run
@@ -264,19 +306,25 @@ def extract_pages(pages: DataFrame) -> DataFrame:
               .select("page_id", "url", "host", part.alias("part"), parts.alias("parts"), "html")
               .mapInArrow(_blocks, "page_id long, url string, host string, part int, parts int, texts array<string>, kinds array<int>"))
 
-    def with_known(known: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Each part of a host together with the host's known passages."""
+    def with_known(known: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
+                   named: DataFrame | None = None) -> DataFrame:
+        """Each part of a host together with the host's known passages, and the part's pages that hold any."""
         sent = (known.join(F.broadcast(large), "host", "left")
                 .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts"))
+        if named is not None:
+            sent = sent.unionByName(named, allowMissingColumns=True)
         return blocks.groupBy("host", "part").cogroup(sent.groupBy("host", "part")).applyInArrow(run, schema)
 
-    def often(known: DataFrame, differing: bool) -> DataFrame:
-        counts = (with_known(known, _counted(differing), "host string, passage long, n long")
-                  .groupBy("host", "passage").agg(F.sum("n").alias("n")))
+    def often(counts: DataFrame) -> DataFrame:
+        counts = counts.where("passage is not null").groupBy("host", "passage").agg(F.sum("n").alias("n"))
         return counts.join(sizes, "host").where((F.col("n") >= LEAST_PAGES) & (F.col("n") * 10 >= F.col("pages")))
 
     recurring = blocks.groupBy("host", "part").applyInArrow(_recurring(), "host string, passage long").distinct()
+    counted = "host string, part int, passage long, n long, page_id long"
+    # Dealt out once for both readers, the count itself isn't repeated.
+    first = with_known(recurring, _counted(False), counted).repartition("host", "part")
+    named = first.where("page_id is not null").select("host", "part", "page_id")
     in_main = (F.col("n") >= LEAST_MAIN_PAGES) & (F.col("n") * 10 >= F.col("pages") * 9)
-    boilerplate = (often(often(recurring, False).select("host", "passage"), True)
+    boilerplate = (often(with_known(often(first).select("host", "passage"), _counted(True), counted, named))
                    .select("host", "passage", in_main.alias("in_main")))
-    return with_known(boilerplate, _extracted(), "page_id long, url string, text string, n_chars long")
+    return with_known(boilerplate, _extracted(), "page_id long, url string, text string, n_chars long", named)

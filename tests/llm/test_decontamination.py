@@ -3,9 +3,10 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
-from paddock.llm.decontamination import benchmark_overlaps, without_benchmark
+from paddock.llm.decontamination import benchmark_overlaps, suffix_array, without_benchmark
 from paddock.llm.queries import benchmark_contamination
 
 
@@ -91,6 +92,15 @@ def test_affected_documents_go(spark):
     assert sorted(r.doc_id for r in left.collect()) == [i for i, _, hit, _ in plain_overlaps(docs, items) if not hit]
 
 
+@pytest.mark.parametrize("depth", [1, 2, 5])
+def test_suffixes_are_sorted(depth):
+    words = np.random.default_rng(0).integers(1, 4, 400)
+    order, ranks = suffix_array(words, depth)
+    passages = [tuple([*words[i:i + depth], *[-1] * depth][:depth]) for i in range(len(words))]
+    assert [passages[i] for i in order] == sorted(passages)
+    assert [ranks[i] for i in order] == [1 + sorted(set(passages)).index(passages[i]) for i in order]
+
+
 def test_empty_tables(spark):
     docs, benchmark = tables(spark, [(1, "a b c")], [(1, "a b c")])
     assert benchmark_overlaps(docs.where("false"), benchmark).count() == 0

@@ -3,9 +3,7 @@ import html
 import random
 import re
 
-import numpy as np
-
-from paddock.llm.pages import extract_pages, page_blocks, passage_ranks
+from paddock.llm.pages import MAIN, PLAIN, extract_pages, page_blocks
 from paddock.llm.queries import page_texts
 
 
@@ -21,16 +19,51 @@ def test_stored_pages(spark, data_root):
 
 def test_blocks():
     texts, _ = page_blocks("<p>a<b>b</b>&amp;&nbsp;c\n d<br>e<p>f<script>x<p></script>g<!-- h --><div>1 &lt; 2</div>")
-    assert texts == ["ab& c d", "e", "f g", "1 < 2"]
+    assert texts == ["ab& c d", "e", "fg", "1 < 2"]
     assert page_blocks(None) == page_blocks("<p> </p>") == ([], [])
 
 
-def test_ranks_sort_suffixes():
-    words = np.random.default_rng(0).integers(0, 3, 400)
-    ranks = passage_ranks(words, 5)
-    passages = [tuple(words[i:i + 5]) for i in range(len(words))]
-    order = {p: i for i, p in enumerate(sorted(set(passages)))}
-    assert [order[p] for p in passages] == ranks.tolist()
+PROSE = "The article has many words of its own " * 8
+
+
+def main_text(source):
+    texts, kinds = page_blocks(source)
+    return " ".join(t for t, k in zip(texts, kinds) if k == (MAIN if MAIN in kinds else PLAIN))
+
+
+def test_labels_that_name_the_layout():
+    prose = PROSE.strip()
+    assert main_text(f'<div class="content has-sidebar"><p>{PROSE}</p></div><footer>imprint</footer>') == prose
+    assert main_text(f'<div class="sidebar-right"><p>{PROSE}</p></div><footer>imprint</footer>') == prose
+    assert main_text(f'<div class="sidebar"><li>a</li><li>b</li></div><div>{PROSE}</div>') == prose
+    assert main_text('<div class="menu"><li>a b</li><li>c d</li><li>e f</li></div><div>short text</div>') == "short text"
+
+
+def test_reader_comments_go():
+    article = f"<article><p>{PROSE}</p></article>"
+    comment = '<article class="comment-body"><p>Well said.</p></article>'
+    for source in (f'{article}<div id="comments">{comment}{comment}</div>', f'{comment}{article}',
+                   f'<main>{article}<section class="user-comments"><div>{comment}</div> Me too</section></main>'):
+        assert main_text(source) == PROSE.strip()
+    assert main_text(f'<body class="comments-open"><p>{PROSE}</p>') == PROSE.strip()
+
+
+def test_markup_inside_words_adds_no_space():
+    assert main_text("<p>5<!-- -->% of <b>it</b><script>x</script>s</p>") == "5% of its"
+
+
+def test_repeated_passages_equal_a_plain_count(spark):
+    # Made-up pages without marked main text, in which some lines are on a tenth of the pages or more.
+    rng = random.Random(9)
+    line = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    shared = [line(9) for _ in range(12)]
+    pages = [[line(60), *(s for i, s in enumerate(shared) if rng.random() < i / 40), line(30)] for _ in range(80)]
+    rows = [(i, f"http://c.example/{i}", "".join(f"<p>{x}</p>" for x in p)) for i, p in enumerate(pages)]
+    often = {s for s in shared if sum(s in p for p in pages) >= 8}
+    assert 2 < len(often) < 10
+    found = extract_pages(spark.createDataFrame(rows * 2, "page_id long, url string, html string")).collect()
+    assert len(found) == 160  # repeated rows get a row each
+    assert {r.page_id: r.text for r in found} == {i: " ".join(x for x in p if x not in often) for i, p in enumerate(pages)}
 
 
 def test_notice_in_every_article(spark):
