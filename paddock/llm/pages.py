@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.decontamination import suffix_array
-from paddock.llm.words import WordHashes, mix
+from paddock.llm.words import mix
 
 MAIN, PLAIN, TEMPLATE = 2, 1, 0
 PASSAGE_WORDS = 8
@@ -38,9 +38,11 @@ PAGES_TOGETHER = 512
 # Boilerplate is on one page in ten and on so many at least; inside marked main text, on nine in ten and on so many.
 LEAST_PAGES, LEAST_MAIN_PAGES = 5, 10
 
-NO_ID = -1  # stands for a null page_id when pages are named
-
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Of the words' hashes: a random number for each byte, and an odd base with its inverse modulo 2**64.
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_BASE = np.uint64(0xD1342543DE82EF95)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SILENT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|head|title)\b"
                      r"[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>")
@@ -161,8 +163,7 @@ def _among(passages: np.ndarray, known: np.ndarray) -> np.ndarray:
 class Page:
     """The words of a page's blocks, and which of them belong to its own text."""
 
-    texts: list[str]
-    own: list[int]
+    own: np.ndarray
     ends: np.ndarray
     words: np.ndarray
     is_own: np.ndarray
@@ -186,31 +187,43 @@ def _own(kinds: list[int]) -> list[int]:
     return [i for i, k in enumerate(kinds) if k == kind]
 
 
-def _known(table: pa.Table, known: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """The part's pages that may hold a known passage, and which rows they are."""
-    if "page_id" not in known.schema.names:
-        return table, np.ones(table.num_rows, bool)
-    named = pc.is_in(pc.fill_null(table["page_id"], NO_ID), pc.unique(known["page_id"].drop_null()))
-    return table.filter(named), named.to_numpy(zero_copy_only=False).astype(bool)
-
+def word_hashes(blocks: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of the blocks in a row, and how many words each block has.
 
-def _pages(table: pa.Table, hashes: WordHashes) -> Iterator[Page]:
-    for texts, kinds in zip(table["texts"].to_pylist(), table["kinds"].to_pylist()):
-        blocks, own = [t.encode("utf-8", "replace").split() for t in texts], _own(kinds)
-        lengths = np.array([len(b) for b in blocks], int)
-        yield Page(texts, own, np.cumsum(lengths), hashes.of([w for b in blocks for w in b]),
-                   np.repeat([k == (MAIN if MAIN in kinds else PLAIN) for k in kinds], lengths).astype(bool), MAIN in kinds)
+    Blocks aren't empty, and one space stands between two words.  A word's hash is
+    a polynomial in its bytes, read off running sums over all of them.
+    """
+    size = np.asarray(pc.binary_length(blocks)).astype(np.int64)
+    text = np.frombuffer("".join(blocks.to_pylist()).encode("utf-8", "replace"), np.uint8)
+    ends = np.cumsum(size)
+    spaces = np.flatnonzero(text == 32)
+    begin, stop = np.sort(np.append(spaces + 1, ends - size)), np.sort(np.append(spaces, ends))
+    terms = _BYTES[text] * np.multiply.accumulate(np.full(len(text), _BASE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+    shift = np.multiply.accumulate(np.full(len(text), _INVERSE))
+    hashes = mix((sums[stop] - sums[begin]) * shift[begin]) if len(text) else np.zeros(0, np.uint64)
+    return hashes, np.diff(np.searchsorted(begin, ends), prepend=0)
+
+
+def _pages(table: pa.Table) -> Iterator[Page]:
+    lists, kinds = table["texts"].combine_chunks(), table["kinds"].combine_chunks().flatten().to_numpy()
+    hashes, counts = word_hashes(lists.flatten())
+    blocks = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    for low, high in zip(blocks[:-1], blocks[1:]):
+        is_main = kinds[low:high] == MAIN
+        is_own = is_main if (main := bool(is_main.any())) else kinds[low:high] == PLAIN
+        yield Page(np.flatnonzero(is_own), ends[low + 1:high + 1] - ends[low], hashes[ends[low]:ends[high]],
+                   np.repeat(is_own, counts[low:high]), main)
 
 
 def _recurring() -> Callable[[pa.Table], pa.Table]:
     """Passages on one in ten of a part's pages."""
-    hashes = WordHashes()
-
     def run(table: pa.Table) -> pa.Table:
         least = LEAST_PAGES if table["parts"][0].as_py() == 1 else 1
         found = np.zeros(0, np.int64)
         if table.num_rows >= least:
-            pages = list(_pages(table, hashes))
+            pages = list(_pages(table))
             lengths = np.array([len(p.words) + 1 for p in pages])
             words = np.concatenate([np.append(p.words, np.uint64(i)) for i, p in enumerate(pages)])  # a page's end is like no other
             numbers = np.unique(words, return_inverse=True)[1] + 1
@@ -225,55 +238,39 @@ def _recurring() -> Callable[[pa.Table], pa.Table]:
 
 
 def _counted(differing: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """On how many of a part's pages each known passage is; of those that otherwise differ, if asked.
-
-    The first count also names the pages that hold any, so that later steps leave the others alone.
-    """
-    hashes = WordHashes()
-
+    """On how many of a part's pages each known passage is; of those that otherwise differ, if asked."""
     def run(table: pa.Table, known: pa.Table) -> pa.Table:
-        found, holding = [np.zeros(0, np.int64)], []
-        wanted = np.sort(known["passage"].drop_null().to_numpy())
-        if len(wanted) and table.num_rows:
-            pages, _ = _known(table, known)
-            for page_id, page in zip(pages["page_id"].to_pylist(), _pages(pages, hashes)):
+        found = [np.zeros(0, np.int64)]
+        if known.num_rows and table.num_rows:
+            wanted = np.sort(known["passage"].to_numpy())
+            for page in _pages(table):
                 starts = page.starts()
                 passages = _passages(page.words, starts)
                 hit = _among(passages, wanted)
-                if not hit.any():
-                    continue
-                holding.append(NO_ID if page_id is None else page_id)
-                if not differing or 2 * (page.covered(starts[hit]) & page.is_own).sum() <= page.is_own.sum():
+                if hit.any() and (not differing or 2 * (page.covered(starts[hit]) & page.is_own).sum() <= page.is_own.sum()):
                     found.append(np.unique(passages[hit]))
         passages, counts = np.unique(np.concatenate(found), return_counts=True)
-        host, part = (known[c][0].as_py() if known.num_rows else None for c in ("host", "part"))
-        rows, none = len(passages) + len(holding), [None]
-        return pa.table({"host": pa.array([host] * rows, pa.string()), "part": pa.array([part] * rows, pa.int32()),
-                         "passage": pa.array(passages.tolist() + none * len(holding), pa.int64()),
-                         "n": pa.array(counts.tolist() + none * len(holding), pa.int64()),
-                         "page_id": pa.array(none * len(passages) + holding, pa.int64())})
+        host = known["host"][0].as_py() if known.num_rows else ""
+        return pa.table({"host": pa.array([host] * len(passages), pa.string()), "passage": passages, "n": counts})
     return run
 
 
 def _extracted() -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The pages' own text without the blocks that boilerplate covers."""
-    hashes = WordHashes()
-
     def run(table: pa.Table, known: pa.Table) -> pa.Table:
-        found = [" ".join(texts[i] for i in _own(kinds))
-                 for texts, kinds in zip(table["texts"].to_pylist(), table["kinds"].to_pylist())]
-        boilerplate = known.filter(pc.is_valid(known["passage"]))
-        if boilerplate.num_rows and table.num_rows:
-            passages = boilerplate["passage"].to_numpy()
-            in_main, passages = np.sort(passages[boilerplate["in_main"].to_numpy()]), np.sort(passages)
-            pages, rows = _known(table, known)
-            for row, page in zip(np.flatnonzero(rows), _pages(pages, hashes)):
+        texts, kinds = table["texts"].to_pylist(), table["kinds"].to_pylist()
+        own = list(map(_own, kinds))
+        if known.num_rows and table.num_rows:
+            passages = known["passage"].to_numpy()
+            in_main, passages = np.sort(passages[known["in_main"].to_numpy()]), np.sort(passages)
+            for row, page in enumerate(_pages(table)):
                 wanted = in_main if page.main else passages
-                starts = page.starts() if len(wanted) else np.zeros(0, int)
-                covered = page.covered(starts[_among(_passages(page.words, starts), wanted)] if len(starts) else starts)
-                unique = [i for i in page.own if not covered[page.ends[i - 1] if i else 0:page.ends[i]].all()]
-                # A page of which nothing is unique is a copy of another, not a template.
-                found[row] = " ".join(page.texts[i] for i in unique or page.own)
+                if len(wanted) and (hit := _among(_passages(page.words, starts := page.starts()), wanted)).any():
+                    covered = page.covered(starts[hit])
+                    unique = [i for i in page.own if not covered[page.ends[i - 1] if i else 0:page.ends[i]].all()]
+                    # A page of which nothing is unique is a copy of another, not a template.
+                    own[row] = unique or own[row]
+        found = [" ".join(t[i] for i in kept) for t, kept in zip(texts, own)]
         return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(found, pa.string()),
                          "n_chars": pa.array([len(t) for t in found], pa.int64())})
     return run
@@ -306,25 +303,19 @@ def extract_pages(pages: DataFrame) -> DataFrame:
               .select("page_id", "url", "host", part.alias("part"), parts.alias("parts"), "html")
               .mapInArrow(_blocks, "page_id long, url string, host string, part int, parts int, texts array<string>, kinds array<int>"))
 
-    def with_known(known: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
-                   named: DataFrame | None = None) -> DataFrame:
-        """Each part of a host together with the host's known passages, and the part's pages that hold any."""
+    def with_known(known: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Each part of a host together with the host's known passages."""
         sent = (known.join(F.broadcast(large), "host", "left")
                 .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts"))
-        if named is not None:
-            sent = sent.unionByName(named, allowMissingColumns=True)
         return blocks.groupBy("host", "part").cogroup(sent.groupBy("host", "part")).applyInArrow(run, schema)
 
-    def often(counts: DataFrame) -> DataFrame:
-        counts = counts.where("passage is not null").groupBy("host", "passage").agg(F.sum("n").alias("n"))
+    def often(known: DataFrame, differing: bool) -> DataFrame:
+        counts = (with_known(known, _counted(differing), "host string, passage long, n long")
+                  .groupBy("host", "passage").agg(F.sum("n").alias("n")))
         return counts.join(sizes, "host").where((F.col("n") >= LEAST_PAGES) & (F.col("n") * 10 >= F.col("pages")))
 
     recurring = blocks.groupBy("host", "part").applyInArrow(_recurring(), "host string, passage long").distinct()
-    counted = "host string, part int, passage long, n long, page_id long"
-    # Dealt out once for both readers, the count itself isn't repeated.
-    first = with_known(recurring, _counted(False), counted).repartition("host", "part")
-    named = first.where("page_id is not null").select("host", "part", "page_id")
     in_main = (F.col("n") >= LEAST_MAIN_PAGES) & (F.col("n") * 10 >= F.col("pages") * 9)
-    boilerplate = (often(with_known(often(first).select("host", "passage"), _counted(True), counted, named))
+    boilerplate = (often(often(recurring, False).select("host", "passage"), True)
                    .select("host", "passage", in_main.alias("in_main")))
-    return with_known(boilerplate, _extracted(), "page_id long, url string, text string, n_chars long", named)
+    return with_known(boilerplate, _extracted(), "page_id long, url string, text string, n_chars long")

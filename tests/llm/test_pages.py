@@ -3,7 +3,9 @@ import html
 import random
 import re
 
-from paddock.llm.pages import MAIN, PLAIN, extract_pages, page_blocks
+import pyarrow as pa
+
+from paddock.llm.pages import MAIN, PLAIN, extract_pages, page_blocks, word_hashes
 from paddock.llm.queries import page_texts
 
 
@@ -52,6 +54,13 @@ def test_markup_inside_words_adds_no_space():
     assert main_text("<p>5<!-- -->% of <b>it</b><script>x</script>s</p>") == "5% of its"
 
 
+def test_words_are_equal_where_their_hashes_are():
+    texts = ["a b ab ba", "b", "été e te", "a" * 3000 + " ab a", "ab"]
+    hashes, counts = word_hashes(pa.array(["skipped", *texts])[1:])
+    words = [w for t in texts for w in t.split(" ")]
+    assert counts.tolist() == [len(t.split(" ")) for t in texts] and len(set(zip(words, hashes.tolist()))) == len(set(hashes.tolist())) == len(set(words))
+
+
 def test_repeated_passages_equal_a_plain_count(spark):
     # Made-up pages without marked main text, in which some lines are on a tenth of the pages or more.
     rng = random.Random(9)
