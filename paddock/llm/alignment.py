@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from paddock.llm.groups import stage
 
-LANE_BYTES = 4096
-BATCH_CHARS = 4 << 20
+LANE_BYTES = 1024
+BATCH_CHARS = 1 << 20
 BROADCAST_PAIRS = 2_000_000
 
 # How byte-level vocabularies of this kind split a text before they merge bytes.
