@@ -90,10 +90,14 @@ def scored_runners(market_history: DataFrame, runner_scores: DataFrame,
     Columns: runner keys, event_date, track (normalised), state_code, distance,
     racing_type, race_type, win_odds, won_flag, model_prob (NULL when unscored).
     """
+    return with_probability(market_history, latest_scores(runner_scores, model_version).select(
+        "win_market_id", "selection_id", F.col("p").alias("model_prob")))
+
+
+def with_probability(market_history: DataFrame, probabilities: DataFrame) -> DataFrame:
+    """The columns of ``scored_runners`` with the given model_prob per (win_market_id, selection_id)."""
     rn = history.runners(market_history, ["state_code", "distance", "racing_type", "race_type"])
-    sc = latest_scores(runner_scores, model_version)
-    return (rn.join(sc.select("win_market_id", "selection_id", F.col("p").alias("model_prob")),
-                    ["win_market_id", "selection_id"], "left")
+    return (rn.join(probabilities, ["win_market_id", "selection_id"], "left")
             .select("win_market_id", "selection_id", "event_date",
                     F.col("track_name_norm").alias("track"), "state_code", "distance",
                     "racing_type", "race_type", "win_odds",

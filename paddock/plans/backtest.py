@@ -92,7 +92,10 @@ def playbook_parts(spark: SparkSession, data_dir: str, model_version: str = DEFA
     The bets are computed once and reused by every section.
     """
     bets = strategy_bets(spark, data_dir, model_version, runner_scores).persist()
-    strategies = strategy_grid(spark, data_dir)
+    return sections(bets, strategy_grid(spark, data_dir))
+
+
+def sections(bets: DataFrame, strategies: DataFrame):
     exp = pbk.experience_table(bets)
     metrics = bt.backtest_metrics(bets, strategies)
     roi = pbk.strategy_roi(metrics)
@@ -111,9 +114,13 @@ def publish_playbook(spark: SparkSession, data_dir: str, history_path: str,
                      model_version: str = DEFAULT_MODEL_VERSION,
                      runner_scores: DataFrame | None = None) -> DataFrame:
     """Build the snapshot, append it to the history and return the kept history."""
-    exp, metrics, roi, tracks, contexts = playbook_parts(spark, data_dir, model_version, runner_scores)
+    parts = playbook_parts(spark, data_dir, model_version, runner_scores)
+    return publish(parts, history_path, {"model_version": model_version, "source": data_dir})
+
+
+def publish(parts: tuple[DataFrame, ...], history_path: str, about: dict[str, str]) -> DataFrame:
+    """Append the snapshot of these sections to the history and return the kept history."""
+    exp, metrics, roi, tracks, contexts = parts
     summary = pbk.global_summary(exp, metrics, roi, tracks, contexts)
-    snap = pbk.playbook_snapshot(summary, roi, tracks, contexts,
-                                 {"model_version": model_version, "source": data_dir})
-    pbk.append_snapshot(snap, history_path)
-    return pbk.playbook_history(spark, history_path)
+    pbk.append_snapshot(pbk.playbook_snapshot(summary, roi, tracks, contexts, about), history_path)
+    return pbk.playbook_history(exp.sparkSession, history_path)

@@ -132,3 +132,25 @@ def test_best_and_worst_ratings(spark, small, k):
     want = [(side, i, r["horse_name_norm"], r["market_rating"], r["win_rate"], r["total_starts"])
             for side, rows in (("best", best), ("worst", worst)) for i, r in enumerate(rows, 1)]
     assert sorted(map(tuple, horses.best_worst_ratings(spark, small, k).collect())) == sorted(want)
+
+
+def test_stored_days_are_what_is_back_tested(spark, small, scratch):
+    bets = features.backtest_stored_days(spark, small, store=f"{scratch}/star", out_dir=f"{scratch}/a")
+    rows = bets.collect()
+    assert rows and min(str(r["event_date"]) for r in rows) >= "2025-01-01"
+    probability = {}
+    for r in rows:
+        assert probability.setdefault((r["win_market_id"], r["selection_id"]), r["model_prob"]) == r["model_prob"]
+        assert r["value_edge"] == pytest.approx(r["model_prob"] - 1 / (r["win_odds"] + 1e-9))
+    assert spark.read.parquet(f"{scratch}/a/metrics").agg(F.sum("bets")).first()[0] == len(rows)
+    assert spark.read.parquet(f"{scratch}/a/quality").first()["auc"] > 0.6
+
+    # Without the races of one stored winner's market, its bets are gone; all other probabilities stay.
+    gone = rows[0]["win_market_id"]
+    for name in ("meetings", "races", "runners"):
+        table = spark.read.parquet(f"{scratch}/star/{name}")
+        (table.where(F.col("win_market_id") != gone) if name == "runners" else table).write.parquet(f"{scratch}/less/{name}")
+    left = features.backtest_stored_days(spark, small, store=f"{scratch}/less", out_dir=f"{scratch}/b").collect()
+    assert gone not in {r["win_market_id"] for r in left} and {r["win_market_id"] for r in left} >= {r["win_market_id"] for r in rows} - {gone}
+    with pytest.raises(ValueError, match="no stored runners"):
+        features.backtest_stored_days(spark, small, "2031-01-01", store=f"{scratch}/star", out_dir=f"{scratch}/c")
