@@ -234,3 +234,25 @@ def monthly_stability(bets: DataFrame) -> DataFrame:
     return bets.groupBy("grid_id", "strategy_id", dates.month_key(F.col("event_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("bets"), F.sum("profit").alias("profit"),
         (F.avg("profit") * 100.0).alias("pot_pct"))
+
+
+def daily_balances(bets: DataFrame) -> DataFrame:
+    """Per strategy and betting day: the day's result, and the balance after it, which starts at 0."""
+    days = bets.groupBy("grid_id", "strategy_id", "event_date").agg(F.sum("profit").alias("result"))
+    so_far = Window.partitionBy("grid_id", "strategy_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("balance", F.sum("result").over(so_far))
+
+
+def strategy_drawdown(balances: DataFrame) -> DataFrame:
+    """How deep each strategy's balance fell from an earlier height, and the most losing days in a row."""
+    strategy = ["grid_id", "strategy_id"]
+    so_far = Window.partitionBy(*strategy).orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+    loses = F.col("result") < -1e-9
+    # Losing days in a row have the same number of other days before them.
+    days = balances.withColumns({"peak": F.greatest(F.lit(0.0), F.max("balance").over(so_far)),
+                                 "others": F.count_if(~loses).over(so_far)})
+    runs = days.groupBy(*strategy, "others").agg(F.count_if(loses).alias("losing"))
+    return (days.groupBy(*strategy).agg(
+        F.count(F.lit(1)).alias("betting_days"), F.max_by("balance", "event_date").alias("final_balance"),
+        F.max("peak").alias("peak_balance"), F.max(F.col("peak") - F.col("balance")).alias("max_drawdown"))
+        .join(runs.groupBy(*strategy).agg(F.max("losing").alias("longest_losing_run")), strategy))

@@ -133,3 +133,32 @@ def global_price_percentile(result_archive: DataFrame) -> DataFrame:
     pct = ranking.average_rank_pct(result_archive.select(
         odds.nan_to_null(F.col("starting_price")).alias("starting_price")), [], "starting_price")
     return pct.select("starting_price", "rows", "pct", (F.col("pct") < 0.1).alias("pseudo_win"))
+
+
+# Parts of names of columns that identify a runner or describe it in words.
+NO_FEATURE = ["name", "comment", "trainer", "driver", "jockey", "sire", "_horse", "selection_id", "market_id"]
+
+
+def numeric_feature_screen(market_history: DataFrame) -> DataFrame:
+    """Per numeric column: whether its name allows it as a feature, and how well it tells winners from losers.
+
+    ``auc`` and ``price_auc`` compare all winners with all losers that have both the
+    column and a starting price.  A column that beats the price may hold later knowledge.
+    """
+    rows = history.current_rows(market_history, None)
+    names = [f.name for f in rows.schema.fields if f.dataType.typeName() in ("integer", "long", "double")]
+    result = F.upper(F.trim("win_result"))
+    values = F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).cast("double").alias("value")) for n in names]))
+    long = (rows.where(result.isin("WINNER", "LOSER"))
+            .select((result == "WINNER").cast("int").alias("won"), (-F.col("win_bsp")).alias("price"), values.alias("v"))
+            .select("won", "price", "v.*").where("price is not null and value is not null"))
+    known = rows.sparkSession.createDataFrame(
+        [(n, not any(part in n for part in NO_FEATURE)) for n in names], "column_name string, selected boolean")
+    auc, price = (ranking.auc_by_group(long, ["column_name"], c, "won", ranking.order_bucket(F.col(c))).select("column_name", F.col("auc").alias(a))
+                  for c, a in (("value", "auc"), ("price", "price_auc")))
+    strength = lambda c: F.greatest(F.col(c), 1 - F.col(c))
+    return (known.join(long.groupBy("column_name").agg(F.count(F.lit(1)).alias("runners")), "column_name", "left")
+            .join(auc, "column_name", "left").join(price, "column_name", "left")
+            .select("column_name", "selected", F.coalesce("runners", F.lit(0)).alias("runners"), "auc", "price_auc",
+                    F.when(F.col("auc").isNotNull() & F.col("price_auc").isNotNull(),
+                           strength("auc") - strength("price_auc") > 1e-9).alias("beats_price")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import backtest as bt
 from paddock.operators import playbook as pbk
+from paddock.session import scratch_path
 from paddock.sources.landed import current_history
 from paddock.sources.tables import read_table
 
@@ -53,6 +54,14 @@ def strategy_monthly_stability(spark: SparkSession, data_dir: str,
     return bt.monthly_stability(strategy_bets(spark, data_dir, model_version))
 
 
+def strategy_drawdown(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MODEL_VERSION,
+                      out_dir: str | None = None) -> DataFrame:
+    """How deep each strategy's balance fell in its back-test; the daily balances are stored below ``out_dir``."""
+    out = out_dir or scratch_path(spark, "balances")
+    bt.daily_balances(strategy_bets(spark, data_dir, model_version)).write.mode("overwrite").parquet(out)
+    return bt.strategy_drawdown(spark.read.parquet(out))
+
+
 def write_bets(bets: DataFrame, path: str) -> None:
     """Store bets partitioned by event_date (dynamic overwrite of touched days)."""
     (bets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -26,6 +26,11 @@ def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_coverage(_raw(spark, data_dir))
 
 
+def numeric_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which numeric history columns may feed a win model, and which give the result away."""
+    return quality.numeric_feature_screen(current_history(spark, data_dir))
+
+
 def track_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.track_name_variants(_raw(spark, data_dir))
 

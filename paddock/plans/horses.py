@@ -21,13 +21,13 @@ def horse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the ratings table with its distribution and top/bottom reports."""
+    """Write the ratings table with its distribution and best and worst horses."""
     ratings = horse_ratings(spark, data_dir)
-    paths = {k: f"{out_dir}/{k}" for k in ("ratings", "distribution", "top_bottom")}
+    paths = {k: f"{out_dir}/{k}" for k in ("ratings", "distribution", "best_worst")}
     ratings.write.mode("overwrite").parquet(paths["ratings"])
     stored = spark.read.parquet(paths["ratings"])
     horse.rating_distribution(stored).write.mode("overwrite").parquet(paths["distribution"])
-    horse.top_bottom(stored).write.mode("overwrite").parquet(paths["top_bottom"])
+    horse.best_worst_ratings(stored).write.mode("overwrite").parquet(paths["best_worst"])
     return paths
 
 

@@ -196,3 +196,23 @@ def test_more_than_a_hundred_thousand_strategies(spark):
 def test_an_empty_grid_bets_on_nothing(spark, data_root):
     strategies = pb.strategy_grid(spark, os.path.join(data_root, "sf0.001")).where("false")
     assert bt.backtest(made_up_runners(spark), strategies).count() == 0
+
+
+def test_drawdown_follows_the_balance(spark):
+    days = {"a": [2, -3, 1, -2], "b": [-1, -1, 0, -1], "c": [1, 1], "d": [0, 5, -1, -1, -1, 9, -4]}
+    bets = [("g", s, f"2025-01-{10 + i}", part) for s, results in days.items() for i, r in enumerate(results) for part in (r + 4.0, -4.0)]
+    balances = bt.daily_balances(spark.createDataFrame(bets, "grid_id string, strategy_id string, event_date string, profit double"))
+    want = []
+    for s, results in days.items():
+        total = [0, *itertools.accumulate(results)]
+        runs = [len(x) for x in "".join("-" if r < 0 else " " for r in results).split()]
+        want.append(("g", s, len(results), total[-1], max(total), max(max(total[:i + 1]) - b for i, b in enumerate(total)), max(runs, default=0)))
+    assert sorted(map(tuple, bt.strategy_drawdown(balances).collect())) == want
+    assert want[0][3:] == (-2, 2, 4, 1)
+
+
+def test_drawdown_ends_at_the_total_profit(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    total = {(r.grid_id, r.strategy_id): r.total_profit for r in pb.backtest_metrics(spark, data_dir).collect() if r.bets}
+    got = {(r.grid_id, r.strategy_id): r.final_balance for r in pb.strategy_drawdown(spark, data_dir).collect()}
+    assert got == {k: pytest.approx(v, abs=1e-6) for k, v in total.items()}
