@@ -4,6 +4,9 @@ The vocabulary is a trie.  Where a word leaves it, the failure link of the node
 leads to the node of what remains after taking the longest pieces off the front,
 and the node knows how many pieces those are.  A word is thus counted in one
 pass over its bytes and no piece is ever built.
+
+In a vocabulary that marks word ends, a marked piece can only end a word and no
+other piece can.  A word's last byte is a symbol of its own there.
 """
 
 from __future__ import annotations
@@ -11,19 +14,20 @@ from __future__ import annotations
 import functools
 import json
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+LAST = 256  # added to a byte that ends a word
 WORDS = r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 
 class PieceCounter:
     """Counts the pieces of words; a word that the pieces can't spell counts as one."""
 
-    def __init__(self, pieces: Iterable[bytes]):
+    def __init__(self, pieces: Iterable[Sequence[int]]):
         self.next: list[dict[int, int]] = [{}]
         ends = [False]
         for piece in pieces:
@@ -52,7 +56,7 @@ class PieceCounter:
                 if at >= 0:
                     self.fail[node], self.popped[node] = self.next[at][byte], popped
 
-    def count(self, word: bytes) -> int:
+    def count(self, word: Sequence[int]) -> int:
         node, total = 0, 0
         for byte in word:
             while byte not in self.next[node]:
@@ -67,8 +71,13 @@ class PieceCounter:
         return total if node == 0 else 1
 
 
-def vocabulary_pieces(path: str) -> list[bytes]:
-    """The distinct byte strings of a byte-level vocabulary file, without its word-end marks."""
+def last_marked(text: bytes) -> tuple[int, ...]:
+    """The bytes, of which the last one is marked as a word's end."""
+    return (*text[:-1], text[-1] + LAST)
+
+
+def vocabulary_pieces(path: str) -> tuple[list[Sequence[int]], bool]:
+    """The pieces of a byte-level vocabulary file, and whether it marks word ends."""
     from tokenizers import pre_tokenizers
     with open(path, encoding="utf-8") as f:
         model = json.load(f)["model"]
@@ -83,20 +92,27 @@ def vocabulary_pieces(path: str) -> list[bytes]:
                                          0xC0000, 0x100000)
                 for shown, byte in zip(spell(chr(code))[0][0], chr(code).encode())}
     end = model.get("end_of_word_suffix") or ""
-    plain = {token.removesuffix(end) if end else token for token in model["vocab"]}
-    return sorted(bytes(byte_of[c] for c in token) for token in plain if token and all(c in byte_of for c in token))
+    found = []
+    for token in model["vocab"]:
+        ends = bool(end) and token.endswith(end)
+        plain = token.removesuffix(end) if ends else token
+        if plain and all(c in byte_of for c in plain):
+            text = bytes(byte_of[c] for c in plain)
+            found.append(last_marked(text) if ends else text)
+    return found, bool(end)
 
 
 class TextCounts(dict):
     """(words, pieces) of each white-space separated chunk met so far, up to ``most`` of them."""
 
-    def __init__(self, counter: PieceCounter, most: int = 800_000):
+    def __init__(self, counter: PieceCounter, marks_ends: bool, most: int = 800_000):
         super().__init__()
+        self.symbols = last_marked if marks_ends else bytes
         self.counter, self.most, self.split = counter, most, regex.compile(WORDS).findall
 
     def __missing__(self, chunk: bytes) -> tuple[int, int]:
         found = self.split(chunk.decode("utf-8", "replace").lower())
-        counts = len(found), sum(self.counter.count(w.encode("utf-8", "replace")) for w in found)
+        counts = len(found), sum(self.counter.count(self.symbols(w.encode("utf-8", "replace"))) for w in found)
         if len(chunk) <= 64:
             if len(self) >= self.most:
                 self.clear()
@@ -113,7 +129,8 @@ class TextCounts(dict):
 
 @functools.lru_cache(maxsize=1)
 def _text_counts(path: str) -> TextCounts:
-    return TextCounts(PieceCounter(vocabulary_pieces(path)))
+    pieces, marks_ends = vocabulary_pieces(path)
+    return TextCounts(PieceCounter(pieces), marks_ends)
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
