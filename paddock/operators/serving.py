@@ -210,3 +210,30 @@ def live_selections(latest: DataFrame, catalogue: DataFrame, runner_scores: Data
         "event_date", "venue", "race_no", "market_id", "selection_id",
         F.coalesce("selection_name", F.col("selection_id").cast("string")).alias("selection_name"),
         "win_odds", "model_prob", "implied_prob", "edge_margin")
+
+
+def settle_selections(selections: DataFrame, runners: DataFrame) -> DataFrame:
+    """Live selections with what became of them: result, profit of a unit stake, and whether they beat the starting price.
+
+    ``runners`` are current runner rows, so a re-settled result replaces the
+    earlier one.  Bets on removed runners are void.  A selection without a
+    result stays, with an open profit.
+    """
+    outcome = F.upper(F.trim(F.col("win_result")))
+    results = runners.select(F.col("win_market_id").alias("market_id"), "selection_id", outcome.alias("result"),
+                             odds.nan_to_null(F.col("win_bsp")).alias("win_bsp"))
+    price, result = F.col("win_odds"), F.col("result")
+    profit = (F.when(result == "WINNER", price - 1.0).when(result == "REMOVED", 0.0)
+              .when(result.isNotNull(), -1.0))
+    return (selections.select("event_date", "market_id", "selection_id", "win_odds")
+            .join(results, ["market_id", "selection_id"], "left")
+            .select("event_date", "market_id", "selection_id", "win_odds", "result", profit.alias("profit"), "win_bsp",
+                    (price > F.col("win_bsp")).alias("beat_price")))
+
+
+def trading_report(settled: DataFrame) -> DataFrame:
+    """Per day: bets, bets still open, profit, and the share of known starting prices that were beaten."""
+    return settled.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("bets"), F.count_if(F.col("result").isNull()).alias("open_bets"),
+        F.coalesce(F.sum("profit"), F.lit(0.0)).alias("profit"),
+        F.avg(F.col("beat_price").cast("int")).alias("beaten_share"))

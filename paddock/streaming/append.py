@@ -68,8 +68,8 @@ def _stored(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]
     return (spark.read.parquet(table_dir) if path_exists(spark, table_dir) else None), following
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
-    """Merge one batch of raw rows into the month-partitioned runner table.
+def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> list[str]:
+    """Merge one batch of raw rows into the month-partitioned runner table; returns the months it touched.
 
     A runner keeps the partition it was first stored in (looked up from the
     key column), and new keys take the earliest month among their copies, so
@@ -84,7 +84,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
                 .withColumn("event_month", F.coalesce("_home", "event_month")).drop("_home"))
     months = [r[0] for r in rows.select("event_month").distinct().collect()]
     if not months:
-        return
+        return months
     both = rows
     if stored is not None:
         both = stored.filter(F.col("event_month").isin(months)).select(*rows.columns).unionByName(rows)
@@ -92,6 +92,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
                             ["win_market_id", "selection_id", *BODY]).select(*rows.columns)
     merged.write.mode("overwrite").parquet(f"{table_dir}-merges/v={merge}")
     _replace_months(spark, table_dir, merge)
+    return months
 
 
 def start_append_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,

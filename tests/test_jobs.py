@@ -7,9 +7,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from compare import diff
 from paddock.functions import bands
-from paddock.operators import enrich, features, playbook, quality
-from paddock.plans import backtest, history, horses, scores
+from paddock.operators import enrich, features, playbook, quality, serving
+from paddock.plans import backtest, history, horses, live, scores
 from paddock.plans.features import engineer_features
 from paddock.sources import form, tips
 from paddock.sources.tables import FORM_DOCS, RANK_TIPS, read_table
@@ -188,3 +189,32 @@ def test_live_day_takes_the_latest_guide_and_the_best_known_price(spark):
         "Stays": (4.5, "form_price"), "Ranked": (6.5, "form_rank"), "Bare": (3.0, "field_size")}
     assert {(r["track"], r["race_no"]) for r in got.values()} == {("Ararat", 1)}
     assert len({r["runner_id"] for r in got.values()}) == 3 and len({r["race_id"] for r in got.values()}) == 1
+
+
+def test_paper_trades_settle_every_selection(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.01")
+    runners = {(r["win_market_id"], r["selection_id"]): r for r in history.unify_history(spark, data_dir).collect()}
+    want = []
+    for s in live.live_selections(spark, data_dir).collect():
+        r = runners.get((s["market_id"], s["selection_id"]))
+        result = r["win_result"].strip().upper() if r and r["win_result"] is not None else None
+        bsp = r["win_bsp"] if r else None
+        profit = None if result is None else {"WINNER": s["win_odds"] - 1, "REMOVED": 0.0}.get(result, -1.0)
+        want.append((s["event_date"], s["market_id"], s["selection_id"], s["win_odds"], result, profit, bsp,
+                     None if bsp is None else s["win_odds"] > bsp))
+    got = [tuple(r) for r in live.paper_trading(spark, data_dir, scratch).collect()]
+    assert want and diff(got, want) is None, diff(got, want)
+    report = spark.read.parquet(f"{scratch}/report").agg(F.sum("bets"), F.sum("open_bets"), F.sum("profit")).first()
+    assert tuple(report)[:2] == (len(want), sum(w[4] is None for w in want))
+    assert report[2] == pytest.approx(sum(w[5] or 0 for w in want))
+
+
+def test_paper_trades_without_a_result_stay_open(spark):
+    # Made-up bets and results.
+    bets = spark.sql("SELECT DATE '2024-01-01' event_date, '1.1' market_id, id selection_id, 3D win_odds FROM range(5)")
+    results = spark.createDataFrame([("1.1", 0, " winner", 2.5), ("1.1", 1, "REMOVED", float("nan")),
+                                     ("1.1", 2, "PLACED", 3.0), ("1.1", 3, None, 4.0)],
+                                    "win_market_id string, selection_id long, win_result string, win_bsp double")
+    got = {r["selection_id"]: tuple(r)[4:] for r in serving.settle_selections(bets, results).collect()}
+    assert got == {0: ("WINNER", 2.0, 2.5, True), 1: ("REMOVED", 0.0, None, None), 2: ("PLACED", -1.0, 3.0, False),
+                   3: (None, None, 4.0, False), 4: (None, None, None, None)}
