@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import types as T
 
-from paddock.sources import files
+from paddock.sources import deliveries, files
 
 SCHEMA = T.StructType([
     T.StructField("win_market_id", T.StringType()), T.StructField("selection_id", T.LongType()),
@@ -62,3 +62,31 @@ def test_table_fallback_and_gzip_sink(spark, scratch):
 def test_month_calendar(spark):
     got = [r["month"] for r in files.month_calendar(spark, "2024-11-20", "2025-02-01").collect()]
     assert got == ["2024-11", "2024-12", "2025-01", "2025-02"]
+
+
+def test_deliveries_differ_in_encoding_headers_and_columns(spark, scratch):
+    # Made-up result files.
+    def save(name, text, encoding):
+        os.makedirs(f"{scratch}/in/{name[0]}", exist_ok=True)
+        with open(f"{scratch}/in/{name[0]}/{name}", "w", encoding=encoding, newline="") as fh:
+            fh.write(text)
+
+    save("a.csv", 'Win Market Id,selectionId,Track,VENUE,Selection-Name,Win BSP,Local Meeting Date\n'
+         '1.10,7,,"Bär, ""Süd""\r\nTor", Zoë ,NaN,2024-01-02\n1.10,8.0,,,,2.5,2024-01-02\n', "latin-1")
+    save("b.csv", 'event_name,win_market_id,selection_id,selection_name,local_meeting_date,extra\n'
+         'Łódź,1.20,9,"a\\b",2025-03-04,x\n', "utf-8-sig")
+    save("c.csv", "track,venue,win_market_id\n,Elsewhere,1.30\nHere,Elsewhere,1.30\n", "utf-8")
+    got = deliveries.land_deliveries(spark, f"{scratch}/in", f"{scratch}/out")
+    assert got.columns == deliveries.COLUMNS
+    rows = {tuple(r) for r in got.select("win_market_id", "selection_id", "track", "selection_name", "win_bsp").collect()}
+    assert rows == {("1.10", 7, 'Bär, "Süd"\r\nTor', " Zoë ", None), ("1.10", 8, None, None, 2.5),
+                    ("1.20", 9, "Łódź", "a\\b", None),
+                    # The track column of the last file holds a value, so its venue never counts.
+                    ("1.30", None, None, None, None), ("1.30", None, "Here", None, None)}
+    report = {r["year"]: (r["rows"], r["distinct_races"]) for r in spark.read.parquet(f"{scratch}/out/report").collect()}
+    assert report == {2024: (2, 1), 2025: (1, 1), None: (2, 1)}
+
+
+def test_no_deliveries_give_an_empty_table(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    assert deliveries.land_deliveries(spark, f"{scratch}/in", f"{scratch}/out").count() == 0
