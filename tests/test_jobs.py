@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
-from paddock.functions import bands
-from paddock.operators import enrich, features, playbook, quality, serving
+from paddock.functions import bands, text
+from paddock.operators import enrich, features, playbook, quality, ranking, serving
 from paddock.plans import backtest, history, horses, live, scores
 from paddock.plans.features import engineer_features
 from paddock.sources import form, tips
@@ -218,3 +218,33 @@ def test_paper_trades_without_a_result_stay_open(spark):
     got = {r["selection_id"]: tuple(r)[4:] for r in serving.settle_selections(bets, results).collect()}
     assert got == {0: ("WINNER", 2.0, 2.5, True), 1: ("REMOVED", 0.0, None, None), 2: ("PLACED", -1.0, 3.0, False),
                    3: (None, None, 4.0, False), 4: (None, None, None, None)}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_form_guides_are_scored_before_prices_exist(spark, data_root, scratch, dataset):
+    data_dir = os.path.join(data_root, dataset)
+    card = live.score_form_guide(spark, data_dir, out_dir=scratch).cache()
+    guides = live.form_store_stream(spark, data_dir).where("meeting_date >= '2025-01-01'").collect()
+    races, priced = {}, {g["meeting_ref"] for g in guides if (g["ai_price"] or 0) > 0}
+    for g in guides:
+        races.setdefault((g["meeting_ref"], g["race_number"]), []).append(g)
+    want = []
+    for field in races.values():
+        for g in field:
+            by_rank = g["meeting_ref"] not in priced and g["ai_rank"] is not None
+            price = g["ai_price"] if (g["ai_price"] or 0) > 0 else 2 + 1.5 * g["ai_rank"] if by_rank else float(len(field))
+            want.append((g["meeting_ref"], g["meeting_date"], g["track"], g["race_number"], g["tab_no"], g["horse_name"],
+                         price, 1 / price))
+    got = card.select("meeting_ref", "event_date", "track", "race_number", "tab_no", "horse_name", "win_odds", "implied_prob")
+    assert diff([tuple(r) for r in got.collect()], want) is None
+    assert card.where("abs(edge - model_prob + implied_prob) > 1e-12 or model_prob is null").count() == 0
+    sums = card.groupBy("meeting_ref", "race_number").agg(F.sum("model_prob").alias("s"))
+    assert sums.where("abs(s - 1) > 1e-9").count() == 0
+    if dataset != "odd":
+        won = history.unify_history(spark, data_dir).select(
+            "event_date", "track_name_norm", "horse_name_norm", (F.upper(F.trim("win_result")) == "WINNER").cast("int").alias("won"))
+        linked = card.withColumns({"track_name_norm": text.norm_name(F.col("track")),
+                                   "horse_name_norm": text.norm_name(F.col("horse_name"))}).join(
+            won, ["event_date", "track_name_norm", "horse_name_norm"])
+        assert ranking.auc_by_group(linked.where("won is not null"), [], "model_prob", "won").first()["auc"] >= 0.68
+        assert card.where("state_code is not null").count() > 0
