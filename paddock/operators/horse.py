@@ -145,32 +145,50 @@ def _undated_prior(settled: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("prior_avg_odds"))
 
 
-def _careers(rows: DataFrame, min_starts: int) -> DataFrame:
-    """Each horse's statistics after each of its race days, with the day it next races (``until``).
+CAREER_SUMS = ["n", "w", "pl", "o", "v", "vn"]
 
-    Rows are summed per horse and day first, so that the window over a horse
-    holds one row per day.
-    """
+
+def result_rows(market_history: DataFrame) -> DataFrame:
+    """Current runners with the figures that careers are summed from."""
+    return history.runners(market_history, ["win_bsp_volume"]).select(
+        "win_market_id", "selection_id", "event_date", "horse_name_norm", F.col("win_bsp").alias("odds"),
+        odds.won_flag(F.col("win_result")).alias("won"), "win_bsp_volume")
+
+
+def career_sums(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Valid starts, wins, places, odds and volumes of dated runners with a name, summed up."""
     odds_ = F.col("odds")
     valid = F.coalesce(odds_ > 1.0, F.lit(False))
     placed = ((F.col("won") == 1) | (odds_ < 5.0)).cast("int")
-    daily = rows.where("horse_name_norm is not null and event_date is not null").groupBy(
-        "horse_name_norm", "event_date").agg(
+    return rows.where("horse_name_norm is not null and event_date is not null").groupBy(*by).agg(
         F.count_if(valid).alias("n"), F.sum(F.when(valid, F.col("won"))).alias("w"),
         F.sum(F.when(valid, placed)).alias("pl"), F.sum(F.when(valid, odds_)).alias("o"),
         F.sum(F.when(valid, F.col("win_bsp_volume"))).alias("v"),
         F.count(F.when(valid, F.col("win_bsp_volume"))).alias("vn"))
-    horse = Window.partitionBy("horse_name_norm").orderBy("event_date")
-    so_far = horse.rowsBetween(Window.unboundedPreceding, 0)
-    total = daily.select("horse_name_norm", F.col("event_date").alias("since"),
-                         F.lead("event_date").over(horse).alias("until"),
-                         *[F.sum(c).over(so_far).alias(c) for c in ("n", "w", "pl", "o", "v", "vn")])
-    return total.where(F.col("n") >= min_starts).select(
-        "horse_name_norm", "since", "until", (F.col("w") / F.col("n")).alias("win_rate"),
+
+
+def career_stats(sums: DataFrame, min_starts: int = 3, keep: list[str] = ()) -> DataFrame:
+    """Each horse's statistics, as of ``horse_stats``, from its career sums."""
+    return sums.where(F.col("n") >= min_starts).select(
+        "horse_name_norm", *keep, F.col("w").alias("total_wins"), (F.col("w") / F.col("n")).alias("win_rate"),
         (F.col("pl") / F.col("n")).alias("place_rate"), F.col("n").alias("total_starts"),
         (F.col("o") / F.col("n")).alias("avg_odds"), F.try_divide("v", "vn").alias("avg_volume"))
 
 
+def _careers(rows: DataFrame, min_starts: int) -> DataFrame:
+    """Each horse's statistics after each of its race days, with the day it next races (``until``).
+
+    Rows are summed per horse and day first, so that the window over a horse
+    holds one row per day.
+    """
+    horse = Window.partitionBy("horse_name_norm").orderBy("event_date")
+    so_far = horse.rowsBetween(Window.unboundedPreceding, 0)
+    total = career_sums(rows, ["horse_name_norm", "event_date"]).select(
+        "horse_name_norm", F.col("event_date").alias("since"), F.lead("event_date").over(horse).alias("until"),
+        *[F.sum(c).over(so_far).alias(c) for c in CAREER_SUMS])
+    return career_stats(total, min_starts, ["since", "until"])
+
+
 def point_in_time_horse_ratings(market_history: DataFrame, min_starts: int = 3) -> DataFrame:
     """The rating that ``horse_ratings`` would give each runner from the races before its day.
 
@@ -179,11 +197,8 @@ def point_in_time_horse_ratings(market_history: DataFrame, min_starts: int = 3)
     on the racing days it covers; those are summed up per day within each task,
     and one row per day and task is shuffled.
     """
-    rows = history.runners(market_history, ["win_bsp_volume"]).select(
-        "win_market_id", "selection_id", "event_date", "horse_name_norm", F.col("win_bsp").alias("odds"),
-        odds.won_flag(F.col("win_result")).alias("won"), "win_bsp_volume")
     ensure_checkpoint_dir(market_history.sparkSession)
-    rows = rows.checkpoint()
+    rows = result_rows(market_history).checkpoint()
     careers = _careers(rows, min_starts).checkpoint()
     # One row per racing day: bounded by the calendar, whatever the number of runners.
     days = rows.where("event_date is not null").select("event_date").distinct().select(

@@ -50,25 +50,29 @@ def market_features(market_history: DataFrame) -> DataFrame:
     return base.withColumn("target_win", target).drop("_win")
 
 
-def horse_cycle(df: DataFrame, horse: str, order: list[str]) -> DataFrame:
+def horse_cycle(df: DataFrame, horse: str, order: list[str], earlier: DataFrame | None = None) -> DataFrame:
     """Days since last run (999 first), spell flag and preparation counter.
 
     ``order`` starts with event_date and is unique per horse.  Running
     values come from bucketed prefix aggregates over (horse, week), so a
-    horse with a very long history is spread over many tasks.
+    horse with a very long history is spread over many tasks.  ``earlier`` may
+    hold ``last_run`` and the number of ``spells`` per horse before all of these rows.
     """
     week = F.coalesce(F.floor(F.unix_date(F.col("event_date")) / 7), F.lit(-(2 ** 40))).cast("long")
     cols = df.columns
     staged = df.withColumn("_ord", F.struct(*order)).withColumn("_one", F.lit(1))
     p1 = ranking.prefix_sums(staged, [horse], "_ord", ["_one"], week, maxes=["event_date"])
-    days = F.when(F.col("_one_below") == 0, F.lit(999)).otherwise(
-        F.date_diff(F.col("event_date"), F.col("event_date_before")))
+    p1 = (p1.withColumns({"last_run": F.lit(None).cast("date"), "spells": F.lit(0)}) if earlier is None
+          else p1.join(earlier.select(horse, "last_run", "spells"), horse, "left"))
+    days = F.when((F.col("_one_below") == 0) & F.col("last_run").isNull(), F.lit(999)).otherwise(
+        F.date_diff(F.col("event_date"), F.coalesce("event_date_before", "last_run")))
     flagged = (p1.withColumn("days_since_last_run", days.cast("int"))
                .withColumn("is_spell", F.coalesce((F.col("days_since_last_run") >= 90).cast("int"), F.lit(0)))
                .drop("_one_below", "event_date_before"))
     p2 = ranking.prefix_sums(flagged, [horse], "_ord", ["is_spell"], week)
     out = p2.select(*cols, "days_since_last_run", "is_spell",
-                    (F.col("is_spell_below") + F.col("is_spell") + 1).cast("int").alias("prep_run_number"))
+                    (F.coalesce("spells", F.lit(0)) + F.col("is_spell_below") + F.col("is_spell") + 1).cast("int")
+                    .alias("prep_run_number"))
     return out.select("*", *[(F.col("prep_run_number") == n).cast("int").alias(name)
                              for n, name in [(1, "is_first_up"), (2, "is_second_up"), (3, "is_third_up")]])
 

@@ -5,9 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.operators import enrich, horse, playbook
+from compare import diff
+from paddock.functions import dates
+from paddock.operators import current, enrich, horse, playbook, totals
 from paddock.plans import backtest, features, history, horses, models
 from paddock.plans.history import _feeds
+from paddock.sources.landed import current_history
 from paddock.sources.tables import read_table
 
 
@@ -106,12 +109,14 @@ def test_daily_job_scores_the_day_and_repeats_without_effect(spark, small, scrat
     first = features.daily_backtest(spark, small, scratch).first()
 
     def stored():
-        return [sorted(map(str, spark.read.parquet(f"{scratch}/{t}").collect())) for t in ("features", "scores")]
+        return [[tuple(r) for r in spark.read.parquet(f"{scratch}/{t}").collect()] for t in ("features", "scores")]
 
     before = stored()
     assert all(before) and first["is_latest"]
     again = features.daily_backtest(spark, small, scratch).collect()
-    assert stored() == before
+    # The repeated day is built from running totals, whose sums may differ in the last digit.
+    for now, then in zip(stored(), before):
+        assert diff(now, then) is None, diff(now, then)
     assert len(again) == 2 and again[0]["global"]["total_bets"] == first["global"]["total_bets"]
 
 
@@ -154,3 +159,20 @@ def test_stored_days_are_what_is_back_tested(spark, small, scratch):
     assert gone not in {r["win_market_id"] for r in left} and {r["win_market_id"] for r in left} >= {r["win_market_id"] for r in rows} - {gone}
     with pytest.raises(ValueError, match="no stored runners"):
         features.backtest_stored_days(spark, small, "2031-01-01", store=f"{scratch}/star", out_dir=f"{scratch}/c")
+
+
+def test_a_new_day_gives_the_features_of_a_full_build(spark, data_root, scratch):
+    rows = current_history(spark, os.path.join(data_root, "sf0.01"))
+    day = dates.event_date(F.col("local_meeting_date"), F.col("market_start_time"))
+    days = [r[0] for r in rows.select(day.alias("d")).distinct().orderBy(F.desc("d")).limit(4).collect()][::-1]
+    for last in (days[0], days[1], days[3], days[3]):  # one day is missed, one repeated
+        totals.update_features(spark, rows.where(day <= last), last.isoformat(), f"{scratch}/totals", f"{scratch}/features")
+    full = current.known_features(rows)
+    stored = spark.read.parquet(f"{scratch}/features").select(*full.columns)
+    for d in days:
+        got, want = ([tuple(r) for r in x.where(F.col("event_date") == d).collect()] for x in (stored, full))
+        assert want and diff(got, want) is None, diff(got, want)
+    # After a change to an earlier day, all days are built again.
+    totals.void(spark, f"{scratch}/totals")
+    totals.update_features(spark, rows, days[3].isoformat(), f"{scratch}/totals", f"{scratch}/features")
+    assert spark.read.parquet(f"{scratch}/features").count() == full.count()
