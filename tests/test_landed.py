@@ -53,3 +53,17 @@ def test_a_day_reads_its_month_only(spark, data_root):
     assert read and {os.path.basename(f) for f in read} <= {os.path.basename(f) for f in month}
     plan = races._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_month" in plan
+
+
+def test_only_runners_with_copies_are_reduced(spark, data_root, monkeypatch, tmp_path):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "market_history").dropDuplicates(history.KEY)
+    some = raw.where(F.col("selection_id") % 5 == 0)
+    later = some.withColumn("ingested_at", F.col("ingested_at") + F.expr("interval 1 day")).withColumn("win_result", F.lit("LATER"))
+    raw.unionByName(later).write.parquet(str(tmp_path / "rows"))
+    rows, reduced, whole = spark.read.parquet(str(tmp_path / "rows")), [], history.current_rows
+    monkeypatch.setattr(history, "current_rows", lambda found, columns: reduced.append(found) or whole(found, columns))
+    current = history.all_current_rows(rows)
+    assert reduced[0].count() == 2 * some.count() > 0
+    expected = whole(rows, None).select(*current.columns)
+    assert current.count() == raw.count() and current.exceptAll(expected).count() == 0
+    assert current.where("win_result = 'LATER'").count() == some.count()
