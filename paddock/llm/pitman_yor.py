@@ -6,8 +6,9 @@ own tables draw from a uniform choice of words.  Gibbs sweeps sample how many
 tables every (context, word) has, and the probability of a word is averaged over
 the sweeps after the first.
 
-The corpus is dealt by word: a task holds all occurrences of its words, in any
-context, and so the shared restaurant's counts for them.  What crosses words is
+The corpus is dealt by word: a task holds how often its words occur in each
+context, and so the shared restaurant's counts for them.  Where they occur is
+read once more, block by block, when the documents are scored.  What crosses words is
 a few totals of each context.  Contexts are hashed into 2**18 restaurants, which
 bounds those totals whatever the vocabulary; a sweep seats all words given the
 totals of the sweep before, and draws by seeds of its own, so a later pass (or a
@@ -16,6 +17,7 @@ task that runs again) finds the same seating.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,24 +33,51 @@ from paddock.llm.words import WordHashes, words
 CONTEXT_BITS, DOC_BITS = 18, 14
 CONTEXTS, BLOCK_DOCS = 1 << CONTEXT_BITS, 1 << 10
 CONTEXT_PART = 1 << 12
-# A task takes the words that this many characters hold, a slice after the other.
+# A task seats the words that this many characters hold, a slice after the other.
 TASK_CHARACTERS, SLICES = 20_000_000, 6
-# Documents whose sums a scoring task gathers before it passes them on.
-DOCS_GATHERED = 2_000_000
+# A scoring task gathers the sums of so many documents, and so many tasks share these documents' words.
+DOCS_GATHERED, SCORING_TASKS = 2_000_000, 64
 _END = b" end "  # no word holds a space
 
-_COLUMNS = ["words", "counts", "places", "held", "doc_ids", "tokens"]
+_DOCUMENTS = ["doc_ids", "held", "tokens"]
+_COLUMNS = ["words", "counts", "places", "times", *_DOCUMENTS]
 _MESSAGE = pa.schema([("slice", pa.int32()), ("block", pa.int64()), *((x, pa.binary()) for x in _COLUMNS)])
-_SHARD = pa.schema([("slice", pa.int32()), *((x, pa.binary()) for x in [*_COLUMNS, "blocks"])])
-_SUMMED = pa.schema([("block", pa.int64()), *((x, pa.binary()) for x in ("score", "base", "known", "doc_ids", "held", "tokens"))])
+_SUMMED = pa.schema([("block", pa.int64()), *((x, pa.binary()) for x in ("score", "base", "known", *_DOCUMENTS))])
 
 
 def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {dict(int32='int', int64='long')[str(f.type)] if f.type != pa.binary() else 'binary'}" for f in schema)
 
 
-def _dealt(slices: int):
-    """For each block of documents and each slice of the words: the words and where they occur."""
+def _added(word: np.ndarray, context: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words; and for each (word, context) cell the word's index, the context and the sum of ``times``."""
+    distinct, which = np.unique(word, return_inverse=True)
+    key, cell = np.unique((which << CONTEXT_BITS) | context.astype(np.int64), return_inverse=True)
+    return distinct, key >> CONTEXT_BITS, key & (CONTEXTS - 1), np.bincount(cell, times, len(key)).astype(np.int64)
+
+
+def _by_slice(slices: int, word: np.ndarray, place: np.ndarray, times: np.ndarray | None = None) -> list[dict[str, bytes]]:
+    """For each slice: its words, how many places each has, and these places."""
+    distinct, which, counts = np.unique(word, return_inverse=True, return_counts=True)
+    part = (distinct % np.uint64(slices)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    placed = np.argsort(rank[which], kind="stable")
+    place, times = place[placed], None if times is None else times[placed].astype(np.uint32)
+    distinct, counts = distinct[order], counts[order].astype(np.uint32)
+    ends = np.searchsorted(part[order], np.arange(slices + 1))
+    place_ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[ends]
+    return [dict(words=distinct[a:b].tobytes(), counts=counts[a:b].tobytes(), places=place[x:y].tobytes(),
+                 times=b"" if times is None else times[x:y].tobytes())
+            for a, b, x, y in zip(ends[:-1], ends[1:], place_ends[:-1], place_ends[1:])]
+
+
+def _dealt(slices: int, counted: bool):
+    """For each block of documents and each slice of the words: the words and where they occur.
+
+    If ``counted``, only how often they occur in training after each context.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, block = WordHashes(150_000), TaskContext.get().partitionId() << 24
         for whole in batches:
@@ -58,37 +87,49 @@ def _dealt(slices: int):
                 tokens = np.array([len(x) for x in found], np.int32)
                 word, doc = np.concatenate(found), np.repeat(np.arange(len(found)), tokens)
                 before = np.concatenate([word[-1:], word[:-1]])  # a text's first word follows an end
-                place = ((before >> np.uint64(64 - CONTEXT_BITS)).astype(np.uint32) << np.uint32(DOC_BITS)) | doc.astype(np.uint32)
-                distinct, which, counts = np.unique(word, return_inverse=True, return_counts=True)
-                part = (distinct % np.uint64(slices)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                rank = np.empty(len(order), np.int64)
-                rank[order] = np.arange(len(order))
-                place = place[np.argsort(rank[which], kind="stable")]
-                distinct, counts = distinct[order], counts[order].astype(np.uint32)
-                ends = np.searchsorted(part[order], np.arange(slices + 1))
-                place_ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[ends]
-                held = np.array(batch.column("held_out").to_pylist(), np.uint8).tobytes()
-                ids = np.array(batch.column("row").to_pylist(), np.int64).tobytes()
-                for k in range(slices):
-                    a, b = ends[k], ends[k + 1]
-                    yield pa.RecordBatch.from_pylist([dict(
-                        slice=k, block=block, words=distinct[a:b].tobytes(), counts=counts[a:b].tobytes(),
-                        places=place[place_ends[k]:place_ends[k + 1]].tobytes(), held=held,
-                        doc_ids=ids if k == 0 else b"", tokens=tokens.tobytes() if k == 0 else b"")], schema=_MESSAGE)
+                context = (before >> np.uint64(64 - CONTEXT_BITS)).astype(np.uint32)
+                held = np.array(batch.column("held_out").to_pylist(), np.uint8)
+                about = dict.fromkeys(_DOCUMENTS, b"")
+                if counted:
+                    distinct, which, context, times = _added(word, context, held[doc] == 0)
+                    rows = _by_slice(slices, distinct[which], context.astype(np.uint32) << np.uint32(DOC_BITS), times)
+                else:
+                    rows = _by_slice(slices, word, (context << np.uint32(DOC_BITS)) | doc.astype(np.uint32))
+                    rows[0] |= dict(doc_ids=np.array(batch.column("row").to_pylist(), np.int64).tobytes(),
+                                    held=held.tobytes(), tokens=tokens.tobytes())
+                yield pa.RecordBatch.from_pylist([{"slice": k, "block": block} | about | row for k, row in enumerate(rows)], schema=_MESSAGE)
                 block += 1
     return run
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+        pa.default_memory_pool().release_unused()
+
+
+def _places(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the place of every occurrence, or of every cell."""
+    return np.repeat(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.uint32)), np.frombuffer(row["places"], np.uint32)
+
+
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each slice, in which its blocks follow each other."""
-    for table, starts in whole_groups(batches, ["slice"]):
-        for low, high in zip(starts[:-1], starts[1:]):
-            rows = table.slice(low, high - low)
-            blocks = np.array([rows["block"].to_pylist(), [len(x) // 8 for x in rows["words"].to_pylist()],
-                               [len(x) for x in rows["held"].to_pylist()]], np.int64)
-            yield pa.RecordBatch.from_pylist([{x: b"".join(rows[x].to_pylist()) for x in _COLUMNS}
-                                              | {"slice": rows["slice"][0].as_py(), "blocks": blocks.tobytes()}], schema=_SHARD)
+    """One row for each slice, with the counts of all blocks added up; it comes before any block."""
+    for number, rows in itertools.groupby(_rows(batches), lambda row: row["slice"]):
+        waiting, size, most = [], 0, 1_000_000
+        for row in rows:
+            word, place = _places(row)
+            waiting.append((word, place >> np.uint32(DOC_BITS), np.frombuffer(row["times"], np.uint32)))
+            size += len(word)
+            if size > most:
+                distinct, which, context, times = _added(*map(np.concatenate, zip(*waiting)))
+                waiting, size = [(distinct[which], context, times)], len(which)
+                most = max(most, 2 * size)
+        distinct, which, context, times = _added(*map(np.concatenate, zip(*waiting)))
+        yield pa.RecordBatch.from_pylist([dict.fromkeys(_DOCUMENTS, b"") | dict(
+            slice=number, block=-1, words=distinct.tobytes(), counts=np.bincount(which, minlength=len(distinct)).astype(np.uint32).tobytes(),
+            places=(context.astype(np.uint32) << np.uint32(DOC_BITS)).tobytes(), times=times.tobytes())], schema=_MESSAGE)
 
 
 def seat(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -134,27 +175,26 @@ class Model:
 
 
 class Shard:
-    """All occurrences of a slice's words, as (word, context) cells."""
+    """The (word, context) cells of a slice's words.
+
+    ``row`` holds the words, their places, and how often each place was met in
+    training or, instead, which documents are held out.
+    """
 
     def __init__(self, row: dict):
         self.number = row["slice"]
-        self.blocks, per_block, docs = np.frombuffer(row["blocks"], np.int64).reshape(3, -1)
-        self.doc_ends = np.cumsum(docs)
-        counts, places = np.frombuffer(row["counts"], np.uint32), np.frombuffer(row["places"], np.uint32)
-        distinct, which = np.unique(np.frombuffer(row["words"], np.uint64), return_inverse=True)
-        block = np.repeat(np.repeat(np.arange(len(docs)), per_block), counts)
-        doc = (places & np.uint32((1 << DOC_BITS) - 1)).astype(np.int64) + (self.doc_ends - docs)[block]
-        key = (np.repeat(which, counts) << CONTEXT_BITS) | (places >> np.uint32(DOC_BITS)).astype(np.int64)
-        order = np.argsort(key, kind="stable")
-        key, self.doc = key[order], doc[order]
-        new = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.zeros(0, bool)
-        self.cell = np.cumsum(new) - 1
-        self.word, self.context = key[new] >> CONTEXT_BITS, key[new] & (CONTEXTS - 1)
-        trained = np.frombuffer(row["held"], np.uint8)[self.doc] == 0
-        self.customers = np.bincount(self.cell[trained], minlength=len(self.word))
-        self.n_words = len(distinct)
+        word, places = _places(row)
+        times = (np.frombuffer(row["times"], np.int64) if row.get("times") else
+                 np.frombuffer(row["held"], np.uint8)[places & np.uint32((1 << DOC_BITS) - 1)] == 0)
+        self.words, self.word, self.context, self.customers = _added(word, places >> np.uint32(DOC_BITS), times)
+        self.n_words = len(self.words)
         self.seen = self._by_word(self.customers)
 
+    def cells(self, word: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """Where the cells of these words and contexts are, all of which the shard has."""
+        key = (np.searchsorted(self.words, word) << CONTEXT_BITS) | context.astype(np.int64)
+        return np.searchsorted((self.word << CONTEXT_BITS) | self.context, key)
+
     def _by_word(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.word, values, self.n_words).astype(np.int64)
 
@@ -205,20 +245,13 @@ class Shard:
 _SUMS = ["shared", "shared_tables", "vocabulary", "tokens", "pairs_once", "pairs_twice", "words_once", "words_twice"]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
-            pa.default_memory_pool().release_unused()
-
-
 def _sweep(shards: DataFrame, history: list[Totals]) -> Totals:
     """Seat all words once more and add up the totals, a range of contexts at a time."""
     shared = shards.sparkSession.sparkContext.broadcast(Model(history))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts, sums = np.zeros((2, CONTEXTS), np.int64), np.zeros(len(_SUMS), np.int64)
-        for row in _slices(batches):
+        for row in _rows(batches):
             customers, tables, own = Shard(row).totals(shared.value, len(history))
             contexts += np.stack([customers, tables])
             sums += np.array([own[k] for k in _SUMS])
@@ -247,36 +280,30 @@ def _sweep(shards: DataFrame, history: list[Totals]) -> Totals:
     return Totals(both[0], both[1], dict(zip(_SUMS, rows[last].tolist())))
 
 
-def _scored(shards: DataFrame, model: Model) -> DataFrame:
-    """The documents' sums over each task's words, block by block."""
-    shared = shards.sparkSession.sparkContext.broadcast(model)
+def _scored(slices: DataFrame, model: Model) -> DataFrame:
+    """The documents' sums over each task's words, block by block; a slice's counts come before its blocks."""
+    shared = slices.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
-
-        def passed_on() -> pa.RecordBatch:
-            rows = [{"block": k} | {x: v.tobytes() for x, v in zip(("score", "base", "known"), s)}
-                    | dict.fromkeys(("doc_ids", "held", "tokens"), b"") for k, s in sums.items()]
-            sums.clear()
-            return pa.RecordBatch.from_pylist(rows, schema=_SUMMED)
-
-        for row in _slices(batches):
-            s = Shard(row)
-            seen = s.seen[s.word][s.cell]
-            own = np.stack([np.bincount(s.doc, w, s.doc_ends[-1]) for w in (
-                np.log10(s.probabilities(shared.value))[s.cell], np.log10(seen + 1), seen > 0)])
-            for block, part in zip(s.blocks.tolist(), np.split(own, s.doc_ends[:-1], axis=1)):
-                sums[block] = sums.get(block, 0) + part
-            if row["slice"] == 0:
-                split = lambda x, size: [row[x][size * a:size * b] for a, b in zip([0, *s.doc_ends[:-1]], s.doc_ends)]
-                yield pa.RecordBatch.from_pylist(
-                    [{"block": k, "doc_ids": i, "held": h, "tokens": t} | dict.fromkeys(("score", "base", "known"), b"")
-                     for k, i, h, t in zip(s.blocks.tolist(), split("doc_ids", 8), split("held", 1), split("tokens", 4))], schema=_SUMMED)
-            if sum(x.shape[1] for x in sums.values()) >= DOCS_GATHERED:
-                yield passed_on()
-        yield passed_on()
-
-    return shards.mapInArrow(run, _ddl(_SUMMED))
+        for row in _rows(batches):
+            if row["block"] < 0:
+                shard = Shard(row)
+                seen = shard.seen[shard.word]
+                values = np.log10(shard.probabilities(shared.value)), np.log10(seen + 1), seen > 0
+                continue
+            word, places = _places(row)
+            cell, doc = shard.cells(word, places >> np.uint32(DOC_BITS)), places & np.uint32((1 << DOC_BITS) - 1)
+            own = np.stack([np.bincount(doc, v[cell], BLOCK_DOCS) for v in values])
+            sums[row["block"]] = sums.get(row["block"], 0) + own
+            if row["doc_ids"]:
+                yield pa.RecordBatch.from_pylist([{k: row[k] for k in ("block", *_DOCUMENTS)}
+                                                  | dict.fromkeys(("score", "base", "known"), b"")], schema=_SUMMED)
+        for block, own in sums.items():
+            yield pa.RecordBatch.from_pylist([{"block": block} | {x: v.tobytes() for x, v in zip(("score", "base", "known"), own)}
+                                              | dict.fromkeys(_DOCUMENTS, b"")], schema=_SUMMED)
+
+    return slices.mapInArrow(run, _ddl(_SUMMED))
 
 
 def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,8 +312,8 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for low, high in zip(starts[:-1], starts[1:]):
             rows = table.slice(low, high - low)
             found = lambda name, kind: [np.frombuffer(x, kind) for x in rows[name].to_pylist() if x]
-            total = {x: np.sum(found(x, "f8"), axis=0) for x in ("score", "base", "known")}
             ids, held, tokens = found("doc_ids", "i8")[0], found("held", "u1")[0], found("tokens", "i4")[0]
+            total = {x: np.sum(found(x, "f8"), axis=0)[:len(ids)] for x in ("score", "base", "known")}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(held.astype(bool)), pa.array(tokens, pa.int64()), pa.array(total["known"].astype(np.int64)),
                  pa.array(total["base"]), pa.array(total["score"])],
@@ -306,16 +333,22 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 3) -> DataFrame
     no_id = -2 ** 63
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(no_id)).alias("row"), "text",
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    characters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_docs, characters = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
     tasks = 1 + characters // TASK_CHARACTERS
-    shards = stage(rows.mapInArrow(_dealt(tasks * SLICES), _ddl(_MESSAGE))
-                   .repartitionById(tasks, F.col("slice") % tasks).sortWithinPartitions("slice", "block")
-                   .mapInArrow(_merged, _ddl(_SHARD)), "word-slices")
+    shards = stage(rows.mapInArrow(_dealt(tasks * SLICES, True), _ddl(_MESSAGE))
+                   .repartitionById(tasks, F.col("slice") % tasks).sortWithinPartitions("slice")
+                   .mapInArrow(_merged, _ddl(_MESSAGE)), "word-counts")
     history: list[Totals] = []
     for _ in range(sweeps + 1):
         history.append(_sweep(shards, history))
     sums = history[0].sums
-    return (_scored(shards, Model(history)).repartition("block").sortWithinPartitions("block")
+    # Each group of blocks is scored by tasks of its own, so that neither a frequent word nor the documents' sums outgrow a task.
+    groups, sharing = 1 + n_docs // DOCS_GATHERED, min(tasks, SCORING_TASKS)
+    occurrences = rows.mapInArrow(_dealt(tasks * SLICES, False), _ddl(_MESSAGE)).withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)))
+    both = occurrences.unionByName(shards.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+    slices = (both.repartitionById(groups * sharing, (F.col("group") * sharing + F.col("slice") % sharing).cast("int"))
+              .sortWithinPartitions("slice", "block").drop("group"))
+    return (_scored(slices, Model(history)).repartition("block").sortWithinPartitions("block")
             .mapInArrow(_by_document, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double")
             .select(F.when(F.col("doc_id") != no_id, F.col("doc_id")).alias("doc_id"), "held_out", "n_tokens", "n_known",
                     F.lit(sums["tokens"]).cast("long").alias("train_tokens"),

@@ -75,3 +75,25 @@ def test_odd_rows_and_empty_table(spark):
     found = sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens) for r in score_texts(docs, F.col("doc_id") == 2).collect())
     assert found == [(0, 3, 3, 10), (1, 1, 1, 10), (2, 1, 1, 10), (3, 3, 3, 10), (3, 3, 3, 10)]
     assert score_texts(docs.where("false"), F.lit(False)).count() == 0
+
+
+def test_a_task_seats_counts_and_not_occurrences(spark, monkeypatch):
+    staged, stage = [], pitman_yor.stage
+    monkeypatch.setattr(pitman_yor, "stage", lambda df, label: staged.append(stage(df, label)) or staged[-1])
+    # Made up for the test: one word in a row, in more and more texts.
+    sizes = []
+    for n in (100, 4000):
+        docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("again " * 50).alias("text"))
+        one = score_texts(docs, F.lit(False)).agg(F.sum("n_tokens"), F.count_distinct(F.round("score", 6))).first()
+        assert tuple(one) == (51 * n, 1)
+        sizes.append(staged[-1].selectExpr("sum(length(places))").first()[0])
+    assert sizes[0] == sizes[1]
+
+
+def test_scores_do_not_depend_on_how_documents_are_grouped(spark, monkeypatch):
+    # Made up for the test: words drawn by a fixed rule.
+    docs = spark.range(0, 3000, 1, 3).select(F.col("id").alias("doc_id"), F.expr("concat_ws(' ', transform(sequence(1, 20), i -> concat('w', id * i % 97)))").alias("text"))
+    scores = lambda: {r.doc_id: round(r.score, 6) for r in score_texts(docs, F.col("doc_id") % 7 == 2).collect()}
+    whole = scores()
+    monkeypatch.setattr(pitman_yor, "DOCS_GATHERED", 1000)
+    assert len(whole) == 3000 and scores() == whole
