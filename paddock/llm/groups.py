@@ -17,14 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.session import scratch_path
-
-
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write a table below the shared work folder and read it back, which cuts its lineage."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from paddock.session import stage
 
 
 def _starts(table: pa.Table, keys: list[str]) -> np.ndarray:
