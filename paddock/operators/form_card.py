@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import odds, text
 from paddock.operators import features, history, horse, models
+from paddock.session import stage
 
 RECORD = ["market_rating", "win_rate", "place_rate", "total_starts"]
 FEATURES = ["price", "price_share", "relative_price", "field_size", *RECORD]
@@ -35,7 +36,8 @@ def fit(market_history: DataFrame, start: str, num_trees: int = 60) -> PipelineM
         *history.KEY, F.col("win_odds").alias("price"), odds.won_flag(F.col("win_result")).alias("won"))
     records = horse.point_in_time_horse_ratings(market_history).select(*history.KEY, *RECORD)
     data = _within_race(rows, ["win_market_id"]).join(records, history.KEY, "left")
-    return models.fit_pipeline(models.feature_rows(data, FEATURES, "won"), FEATURES, models.gbt(num_trees))
+    rows = stage(models.feature_rows(data.select("won", *FEATURES), FEATURES, "won"), "card-rows")
+    return models.fit_pipeline(models.in_fair_tasks(rows), FEATURES, models.gbt(num_trees))
 
 
 def score(model: PipelineModel, guides: DataFrame, ratings: DataFrame) -> DataFrame:
