@@ -74,7 +74,9 @@ def update_features(spark: SparkSession, market_history: DataFrame, day: str, ro
     voided = max((v for v, before in log if before is None), default=-1)
     known = [(before, v) for v, before in log if v > voided and before <= today]
     if not known:
-        current.known_features(market_history).write.mode("overwrite").partitionBy("event_date").parquet(features)
+        # Every task holds runners of all days; brought together first, a day takes few files.
+        (current.known_features(market_history).hint("rebalance", "event_date")
+         .write.mode("overwrite").partitionBy("event_date").parquet(features))
         _store(spark, add_days(between(None, today - one)), f"{root}/{version}")
         _note(spark, root, version, today)
         return

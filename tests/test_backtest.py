@@ -3,6 +3,7 @@
 import itertools
 import json
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -216,3 +217,10 @@ def test_drawdown_ends_at_the_total_profit(spark, data_root):
     total = {(r.grid_id, r.strategy_id): r.total_profit for r in pb.backtest_metrics(spark, data_dir).collect() if r.bets}
     got = {(r.grid_id, r.strategy_id): r.final_balance for r in pb.strategy_drawdown(spark, data_dir).collect()}
     assert got == {k: pytest.approx(v, abs=1e-6) for k, v in total.items()}
+
+
+def test_a_day_of_bets_takes_one_file_however_many_tasks_hold_it(spark, scratch):
+    days = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 3).cast("int"))
+    pb.write_bets(spark.range(0, 240, 1, 8).select("id", days.alias("event_date")), scratch + "/bets")
+    assert spark.read.parquet(scratch + "/bets").count() == 240
+    assert [len(list(day.glob("*.parquet"))) for day in pathlib.Path(scratch, "bets").glob("event_date=*")] == [1, 1, 1]
